@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sitegrid.functions.numbers import truncate_long
-from sitegrid.functions.text import col_, title_case, ustrip
+from sitegrid.functions.text import col_, quote_name, sql_str, title_case, title_case_sql, ustrip, ustrip_sql
 
 # Stage A format relabelling, exact and case-sensitive; other values pass through.
 FORMAT_LABELS = {
@@ -51,8 +51,25 @@ def _map_literal(d: dict) -> Column:
     return F.create_map(*[F.lit(x) for x in chain.from_iterable(d.items())])
 
 
+def _case_sql(x: str, mapping: dict, default: str) -> str:
+    whens = " ".join(f"WHEN {sql_str(k)} THEN {sql_str(v)}" for k, v in mapping.items())
+    return f"CASE {x} {whens} ELSE {default} END"
+
+
+def format_label_sql(x: str) -> str:
+    return f"replace({_case_sql(x, FORMAT_LABELS, x)}, ' ', '_')"
+
+
+def lighting_label_sql(x: str) -> str:
+    up = ustrip_sql(f"upper({x})")
+    return _case_sql(up, LIGHTING_LABELS, title_case_sql(up))
+
+
 def standardize_format(c) -> Column:
     """Exact lookup in :data:`FORMAT_LABELS`, then every space becomes '_'. No trimming."""
+    if isinstance(c, str):
+        q = quote_name(c)
+        return F.expr(f"replace({_case_sql(q, FORMAT_LABELS, q)}, ' ', '_')")
     c = col_(c)
     mapped = F.coalesce(F.try_element_at(_map_literal(FORMAT_LABELS), c), c)
     return F.translate(mapped, " ", "_")
@@ -60,6 +77,9 @@ def standardize_format(c) -> Column:
 
 def standardize_lighting(c) -> Column:
     """Stripped upper-case text looked up in :data:`LIGHTING_LABELS`, else title-cased."""
+    if isinstance(c, str):
+        up = ustrip_sql(f"upper({quote_name(c)})")
+        return F.expr(_case_sql(up, LIGHTING_LABELS, title_case_sql(up)))
     up = ustrip(F.upper(col_(c)))
     return F.coalesce(F.try_element_at(_map_literal(LIGHTING_LABELS), up), title_case(up))
 

@@ -1,11 +1,15 @@
-"""Numeric parsing of raw vendor text: whole-string numbers, prices, sizes and counts."""
+"""Numeric parsing of raw vendor text: whole-string numbers, prices, sizes and counts.
+
+Given a column name each parser compiles to one SQL expression; given a ``Column`` it is
+composed with the Column API. Both forms are the same JVM expression.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitegrid.functions.text import col_, ustrip
+from sitegrid.functions.text import col_, quote_name, sql_str, ustrip, ustrip_sql
 
 # A whole-string number: optional sign, digits, optional fraction.
 NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -22,29 +26,59 @@ LAT_LON_PAIR = r"(-?[0-9]+(?:\.[0-9]+)?)[,\s]+(-?[0-9]+(?:\.[0-9]+)?)"
 INT_MAX = 2147483647
 
 
+def number_sql(x: str) -> str:
+    s = ustrip_sql(x)
+    return f"CASE WHEN {s} RLIKE {sql_str(NUMBER)} THEN try_cast({s} AS DOUBLE) END"
+
+
 def to_number(c) -> Column:
     """Double of a whole-string number after stripping, else null."""
-    s = ustrip(col_(c))
+    if isinstance(c, str):
+        return F.expr(number_sql(quote_name(c)))
+    s = ustrip(c)
     return F.when(s.rlike(NUMBER), s.try_cast("double"))
 
 
+def int_sql(x: str) -> str:
+    d = f"({number_sql(x)})"
+    return f"CASE WHEN {d} = floor({d}) AND abs({d}) <= {INT_MAX} THEN CAST({d} AS INT) END"
+
+
 def to_int(c) -> Column:
     """Integer of a whole-string number with no fractional part, else null."""
+    if isinstance(c, str):
+        return F.expr(int_sql(quote_name(c)))
     d = to_number(c)
     return F.when((d == F.floor(d)) & (F.abs(d) <= INT_MAX), d.cast("int"))
 
 
+def _first_match_sql(x: str, pattern: str, group: int = 1) -> str:
+    m = f"regexp_extract({x}, {sql_str(pattern)}, {group})"
+    return f"CASE WHEN {m} <> '' THEN try_cast({m} AS DOUBLE) END"
+
+
+def price_sql(x: str) -> str:
+    return _first_match_sql(f"replace({x}, ',', '')", UNSIGNED)
+
+
+def marked_sql(x: str, axis: str) -> str:
+    return _first_match_sql(x, MARKED_WIDTH if axis.upper() == "W" else MARKED_HEIGHT)
+
+
 def parse_price(c) -> Column:
     """Commas removed, then the first unsigned decimal: 'Rs. 1,20,000.50' -> 120000.5."""
-    s = F.translate(col_(c), ",", "")
-    m = F.regexp_extract(s, UNSIGNED, 1)
+    if isinstance(c, str):
+        return F.expr(_first_match_sql(f"replace({quote_name(c)}, ',', '')", UNSIGNED))
+    m = F.regexp_extract(F.translate(c, ",", ""), UNSIGNED, 1)
     return F.when(m != "", m.try_cast("double"))
 
 
 def marked_dimension(c, axis: str) -> Column:
     """First number followed by W (axis 'W') or H (axis 'H'), any case: '40W x 20H'."""
     pattern = MARKED_WIDTH if axis.upper() == "W" else MARKED_HEIGHT
-    m = F.regexp_extract(col_(c), pattern, 1)
+    if isinstance(c, str):
+        return F.expr(_first_match_sql(quote_name(c), pattern))
+    m = F.regexp_extract(c, pattern, 1)
     return F.when(m != "", m.try_cast("double"))
 
 
@@ -66,25 +100,25 @@ def lat_lon_pair(c) -> tuple[Column, Column]:
     return lat, lon
 
 
-def lon_lat_text(c) -> tuple[Column, Column]:
-    """(lat, lon) from a 'lon, lat' text, as vendor sheets deliver it.
+def lon_lat_sql(x: str) -> tuple[str, str]:
+    """SQL for (lat, lon) from a 'lon, lat' text, as vendor sheets deliver it.
 
     Texts that strip to '', '0', '0,0' or 'nan', texts with fewer than two comma parts
     and texts with a non-numeric first or second part give two nulls.
     """
-    c = col_(c)
-    s = ustrip(c)
-    parts = F.split(c, ",", -1)
-    p_lon = to_number(F.get(parts, 0))
-    p_lat = to_number(F.get(parts, 1))
+    parts = f"split({x}, ',', -1)"
+    p_lon = number_sql(f"get({parts}, 0)")
+    p_lat = number_sql(f"get({parts}, 1)")
     ok = (
-        c.isNotNull()
-        & ~s.isin("", "0", "0,0", "nan")
-        & (F.size(parts) >= 2)
-        & p_lon.isNotNull()
-        & p_lat.isNotNull()
+        f"({x} IS NOT NULL AND {ustrip_sql(x)} NOT IN ('', '0', '0,0', 'nan') AND size({parts}) >= 2 "
+        f"AND ({p_lon}) IS NOT NULL AND ({p_lat}) IS NOT NULL)"
     )
-    return F.when(ok, p_lat), F.when(ok, p_lon)
+    return f"CASE WHEN {ok} THEN {p_lat} END", f"CASE WHEN {ok} THEN {p_lon} END"
+
+
+def lon_lat_text(name: str) -> tuple[Column, Column]:
+    lat, lon = lon_lat_sql(quote_name(name))
+    return F.expr(lat), F.expr(lon)
 
 
 def truncate_long(c) -> Column:

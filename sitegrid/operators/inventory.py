@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegrid.functions import labels, numbers
-from sitegrid.functions.text import null_na, title_case, ustrip
+from sitegrid.functions.frames import drop_columns, set_columns
+from sitegrid.functions.text import null_na_sql, quote_name, title_case_sql, ustrip, ustrip_sql
 from sitegrid.session import bounded_broadcast, row_bound
 
 # Target fields of a mapped vendor row, in catalogue order.
@@ -89,16 +90,16 @@ IMAGE_BLANKS = ["", "nan", "null", "none", "[]"]
 def null_na_tokens(rows: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Null every raw field cell that is exactly an NA token."""
     fields = [f for f in (fields or RAW_FIELDS) if f in rows.columns]
-    return rows.withColumns({f: null_na(f) for f in fields})
+    return set_columns(rows, {f: null_na_sql(quote_name(f)) for f in fields})
 
 
 def file_flags(files: DataFrame) -> DataFrame:
     """Per file: whether its confirmed mapping targets each field, and kept columns."""
-    targets = F.transform("rename_mapping", lambda m: m["target_field"])
-    cols = [F.col("file_id")]
-    cols += [F.coalesce(F.array_contains(targets, f), F.lit(False)).alias(f"maps_{f}") for f in FLAG_FIELDS]
-    cols.append(F.coalesce(F.array_contains("keep_columns", "locality"), F.lit(False)).alias("keeps_locality"))
-    return files.select(*cols)
+    targets = "transform(rename_mapping, m -> m.target_field)"
+    cols = ["file_id"]
+    cols += [f"coalesce(array_contains({targets}, '{f}'), false) AS maps_{f}" for f in FLAG_FIELDS]
+    cols.append("coalesce(array_contains(keep_columns, 'locality'), false) AS keeps_locality")
+    return files.selectExpr(*cols)
 
 
 def attach_file_flags(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -113,48 +114,55 @@ def dedup_first(rows: DataFrame, columns: list[str], key: str = "billboard_id",
 
     Null keys are dropped; the rest are stripped of Unicode whitespace (a blank key
     survives as ''). Identical repeated rows collapse into one. ``columns`` are the
-    other columns to carry through.
+    other columns to carry through. The minimum is taken with map-side combine, so
+    many copies of one key never meet in one task before being reduced.
     """
     others = [c for c in columns if c not in ("file_id", key, order)]
-    keyed = rows.filter(F.col(key).isNotNull()).withColumn(key, ustrip(key))
-    first = keyed.groupBy("file_id", key).agg(F.min(F.struct(order, *others)).alias("_first"))
-    return first.select("file_id", key, *[F.col("_first")[c].alias(c) for c in [order, *others]])
+    carried = ", ".join(quote_name(c) for c in [order, *others])
+    keyed = rows.where(F.col(key).isNotNull()).selectExpr(
+        "file_id", f"{ustrip_sql(quote_name(key))} AS {quote_name(key)}", f"struct({carried}) AS _row"
+    )
+    first = keyed.groupBy("file_id", key).agg(F.min("_row").alias("_first"))
+    return first.selectExpr("file_id", quote_name(key), *[f"_first.{quote_name(c)} AS {quote_name(c)}" for c in [order, *others]])
 
 
 def standardize(df: DataFrame) -> DataFrame:
     """Stage A format and lighting labels."""
-    return df.withColumns(
+    return set_columns(
+        df,
         {
-            "format_type": labels.standardize_format("format_type"),
-            "lighting_type": labels.standardize_lighting("lighting_type"),
-        }
+            "format_type": labels.format_label_sql("format_type"),
+            "lighting_type": labels.lighting_label_sql("lighting_type"),
+        },
     )
 
 
 def coordinates(df: DataFrame) -> DataFrame:
     """Numeric ``lat``, ``lon``; both come from ``coordinates`` (lon, lat) when either is null."""
-    c_lat, c_lon = numbers.lon_lat_text("coordinates")
-    replace = F.col("latitude").isNull() | F.col("longitude").isNull()
-    return df.withColumns(
+    c_lat, c_lon = numbers.lon_lat_sql("coordinates")
+    replace = "(latitude IS NULL OR longitude IS NULL)"
+    return set_columns(
+        df,
         {
-            "lat": F.when(replace, c_lat).otherwise(numbers.to_number("latitude")),
-            "lon": F.when(replace, c_lon).otherwise(numbers.to_number("longitude")),
-        }
+            "lat": f"CASE WHEN {replace} THEN {c_lat} ELSE {numbers.number_sql('latitude')} END",
+            "lon": f"CASE WHEN {replace} THEN {c_lon} ELSE {numbers.number_sql('longitude')} END",
+        },
     )
 
 
 def hierarchy(df: DataFrame) -> DataFrame:
     """City title case, district fallback, derived area and location."""
-    city = title_case("city")
-    loc = F.col("locality")
-    area_from_locality = F.when(loc.contains(","), ustrip(F.substring_index(loc, ",", 1))).otherwise(loc)
-    return df.withColumns(
+    city = title_case_sql("city")
+    head = ustrip_sql("substring_index(locality, ',', 1)")
+    area_from_locality = f"CASE WHEN contains(locality, ',') THEN {head} ELSE locality END"
+    return set_columns(
+        df,
         {
             "city": city,
-            "district": F.coalesce(F.col("district"), city),
-            "area": F.when(F.col("maps_area"), F.col("area")).otherwise(area_from_locality),
-            "location": F.when(F.col("maps_location"), F.col("location")).otherwise(F.col("address")),
-        }
+            "district": f"coalesce(district, {city})",
+            "area": f"CASE WHEN maps_area THEN area ELSE {area_from_locality} END",
+            "location": "CASE WHEN maps_location THEN location ELSE address END",
+        },
     )
 
 
@@ -164,45 +172,50 @@ def geography(df: DataFrame) -> DataFrame:
 
 def parsed_sizes(df: DataFrame) -> DataFrame:
     """Own width and height: the numeric cell, else the W/H-marked number in ``dimensions``."""
-    return df.withColumns(
+    return set_columns(
+        df,
         {
-            "width_ft": F.coalesce(numbers.to_number("width_ft"), numbers.marked_dimension("dimensions", "W")),
-            "height_ft": F.coalesce(numbers.to_number("height_ft"), numbers.marked_dimension("dimensions", "H")),
-        }
+            "width_ft": f"coalesce({numbers.number_sql('width_ft')}, {numbers.marked_sql('dimensions', 'W')})",
+            "height_ft": f"coalesce({numbers.number_sql('height_ft')}, {numbers.marked_sql('dimensions', 'H')})",
+        },
     )
 
 
 def counts(df: DataFrame) -> DataFrame:
     """Spot frequency and quantity with their defaults (needs standardized labels)."""
-    digital = (F.col("format_type") == labels.DIGITAL_FORMAT) | (F.col("lighting_type") == labels.DIGITAL_LIGHTING)
-    freq_default = F.when(F.coalesce(digital, F.lit(False)), DIGITAL_FREQUENCY).otherwise(0)
-    qty = numbers.to_int("quantity")
-    return df.withColumns(
+    digital = f"(format_type = '{labels.DIGITAL_FORMAT}' OR lighting_type = '{labels.DIGITAL_LIGHTING}')"
+    freq_default = f"CASE WHEN coalesce({digital}, false) THEN {DIGITAL_FREQUENCY} ELSE 0 END"
+    qty = f"({numbers.int_sql('quantity')})"
+    return set_columns(
+        df,
         {
-            "frequency_per_minute": F.coalesce(numbers.to_int("frequency_per_minute"), freq_default),
-            "quantity": F.when(qty.isNull() | (qty == 0), F.lit(1)).otherwise(qty),
-        }
+            "frequency_per_minute": f"coalesce({numbers.int_sql('frequency_per_minute')}, {freq_default})",
+            "quantity": f"CASE WHEN {qty} IS NULL OR {qty} = 0 THEN 1 ELSE {qty} END",
+        },
     )
 
 
 def parsed_prices(df: DataFrame) -> DataFrame:
-    return df.withColumns(
+    return set_columns(
+        df,
         {
-            "minimal_price": numbers.parse_price("minimal_price"),
-            "base_rate_per_month": numbers.parse_price("base_rate_per_month"),
-            "card_rate_per_month": numbers.parse_price("card_rate_per_month"),
-        }
+            "minimal_price": numbers.price_sql("minimal_price"),
+            "base_rate_per_month": numbers.price_sql("base_rate_per_month"),
+            "card_rate_per_month": numbers.price_sql("card_rate_per_month"),
+        },
     )
 
 
+def reject_reason_sql() -> str:
+    blanks = ", ".join(f"'{b}'" for b in IMAGE_BLANKS)
+    no_image = f"(image_urls IS NULL OR lower({ustrip_sql('image_urls')}) IN ({blanks}))"
+    no_point = "(lat IS NULL OR lon IS NULL OR (lat = 0 AND lon = 0))"
+    return f"CASE WHEN {no_image} THEN 'image' WHEN {no_point} THEN 'coordinates' END"
+
+
 def reject_reason(df: DataFrame) -> DataFrame:
     """'image' for a missing image, else 'coordinates' for a missing point or (0, 0), else null."""
-    img = F.lower(ustrip("image_urls"))
-    no_image = F.col("image_urls").isNull() | img.isin(IMAGE_BLANKS)
-    lat, lon = F.col("lat"), F.col("lon")
-    no_point = lat.isNull() | lon.isNull() | ((lat == 0) & (lon == 0))
-    reason = F.when(no_image, "image").when(no_point, "coordinates")
-    return df.withColumn("reject_reason", reason)
+    return set_columns(df, {"reject_reason": reject_reason_sql()})
 
 
 def format_means(parsed: DataFrame) -> DataFrame:
@@ -224,10 +237,10 @@ def attach_format_means(df: DataFrame, source: DataFrame, raw_rows: DataFrame) -
     standardized format is a function of the raw one.
     """
     bound = row_bound(raw_rows.select("file_id", "format_type").distinct())
-    means = format_means(source).withColumnRenamed("file_id", "_m_file").withColumnRenamed("format_type", "_m_fmt")
+    means = format_means(source).selectExpr("file_id AS _m_file", "format_type AS _m_fmt", "_mean_w", "_mean_h")
     means = bounded_broadcast(means, bound)
     cond = (df["file_id"] == means["_m_file"]) & df["format_type"].eqNullSafe(means["_m_fmt"])
-    return df.join(means, cond, "left").drop("_m_file", "_m_fmt")
+    return drop_columns(df.join(means, cond, "left"), "_m_file", "_m_fmt")
 
 
 def attach_price_medians(df: DataFrame, source: DataFrame, files: DataFrame) -> DataFrame:
@@ -242,44 +255,45 @@ def impute_sizes(df: DataFrame) -> DataFrame:
 
     Only for files that map a format; others keep their own (possibly null) sizes.
     """
-    bus = F.col("format_type") == BUS_SHELTER
 
-    def axis(own: str, mean: str, bus_default: float, default: float) -> Column:
-        filled = F.coalesce(F.col(own), F.when(bus, F.lit(bus_default)), F.col(mean), F.lit(default))
-        return F.when(F.col("maps_format_type"), filled).otherwise(F.col(own))
+    def axis(own: str, mean: str, bus_default: float, default: float) -> str:
+        filled = (
+            f"coalesce({own}, CASE WHEN format_type = '{BUS_SHELTER}' THEN {bus_default}D END, {mean}, {default}D)"
+        )
+        return f"CASE WHEN maps_format_type THEN {filled} ELSE {own} END"
 
-    return df.withColumns(
+    out = set_columns(
+        df,
         {
             "width_ft": axis("width_ft", "_mean_w", BUS_SHELTER_SIZE[0], DEFAULT_SIZE[0]),
             "height_ft": axis("height_ft", "_mean_h", BUS_SHELTER_SIZE[1], DEFAULT_SIZE[1]),
-        }
-    ).drop("_mean_w", "_mean_h")
+        },
+    )
+    return drop_columns(out, "_mean_w", "_mean_h")
 
 
 def derive_rates(df: DataFrame, fallback: float = FALLBACK_BASE_RATE, markup: float = CARD_MARKUP) -> DataFrame:
     """Base rate: own, minimal price, then the file's median price (null or 0 -> fallback)."""
-    med = F.col("_median_price")
-    median_or_fallback = F.when(med.isNull() | (med == 0), F.lit(fallback)).otherwise(med)
-    base = F.coalesce(
-        F.col("base_rate_per_month"),
-        F.col("minimal_price"),
-        F.when(F.col("maps_minimal_price"), median_or_fallback),
-    )
-    card = F.coalesce(F.col("card_rate_per_month"), base * F.lit(markup))
-    return df.withColumns(
+    median_or_fallback = f"CASE WHEN _median_price IS NULL OR _median_price = 0 THEN {fallback}D ELSE _median_price END"
+    base = f"coalesce(base_rate_per_month, minimal_price, CASE WHEN maps_minimal_price THEN {median_or_fallback} END)"
+    card = f"coalesce(card_rate_per_month, ({base}) * {markup}D)"
+    out = set_columns(
+        df,
         {
             "base_rate_per_month": base,
             "card_rate_per_month": card,
             "base_rate_per_unit": base,
             "card_rate_per_unit": card,
-        }
-    ).drop("_median_price")
+        },
+    )
+    return drop_columns(out, "_median_price")
 
 
 def clean_projection(df: DataFrame) -> DataFrame:
     """The clean-inventory columns, ``locality`` only where the file keeps it."""
-    cols = {c: F.col(c) for c in CLEAN_COLUMNS}
-    cols["locality"] = F.when(F.col("keeps_locality"), F.col("locality")).cast("string")
-    cols["frequency_per_minute"] = F.col("frequency_per_minute").cast("int")
-    cols["quantity"] = F.col("quantity").cast("int")
-    return df.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
+    special = {
+        "locality": "CAST(CASE WHEN keeps_locality THEN locality END AS STRING) AS locality",
+        "frequency_per_minute": "CAST(frequency_per_minute AS INT) AS frequency_per_minute",
+        "quantity": "CAST(quantity AS INT) AS quantity",
+    }
+    return df.selectExpr(*[special.get(c, c) for c in CLEAN_COLUMNS])

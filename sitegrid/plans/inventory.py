@@ -6,22 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegrid.operators import inventory as inv
-from sitegrid.tables import Tables
+from sitegrid.tables import Tables, tables
 
 
 def raw_rows(t: Tables) -> DataFrame:
     """Vendor rows with NA-token cells nulled."""
-    return inv.null_na_tokens(t.vendor_rows)
+    return t.memo("raw_rows", lambda: inv.null_na_tokens(t.vendor_rows))
 
 
 def kept_rows(t: Tables, fields: list[str]) -> DataFrame:
     """Rows kept by deduplication, with the given raw fields and the file flags."""
-    kept = inv.dedup_first(raw_rows(t), fields)
-    return inv.attach_file_flags(kept, t.vendor_files)
+
+    def build():
+        kept = inv.dedup_first(raw_rows(t), fields)
+        return inv.attach_file_flags(kept, t.vendor_files)
+
+    return t.memo("kept_rows:" + ",".join(fields), build)
 
 
 def parsed_rows(t: Tables) -> DataFrame:
     """Kept rows with every per-row derivation of stage A (before imputation)."""
+    return t.memo("parsed_rows", lambda: _parsed_rows(t))
+
+
+def _parsed_rows(t: Tables) -> DataFrame:
     df = kept_rows(t, inv.RAW_FIELDS)
     df = inv.standardize(df)
     df = inv.geography(df)
@@ -33,6 +41,10 @@ def parsed_rows(t: Tables) -> DataFrame:
 
 def imputed_rows(t: Tables) -> DataFrame:
     """Parsed rows with sizes and rates imputed from per-file statistics."""
+    return t.memo("imputed_rows", lambda: _imputed_rows(t))
+
+
+def _imputed_rows(t: Tables) -> DataFrame:
     base = parsed_rows(t)
     df = inv.attach_format_means(base, base, raw_rows(t))
     df = inv.attach_price_medians(df, base, t.vendor_files)
@@ -41,11 +53,17 @@ def imputed_rows(t: Tables) -> DataFrame:
 
 def clean_rows(t: Tables) -> DataFrame:
     """The clean inventory: kept, valid rows in the clean-inventory schema."""
-    return inv.clean_projection(imputed_rows(t).filter(F.col("reject_reason").isNull()))
+    return t.memo(
+        "clean_rows", lambda: inv.clean_projection(imputed_rows(t).filter(F.col("reject_reason").isNull()))
+    )
 
 
 def file_counts(t: Tables) -> DataFrame:
     """Per file with vendor rows: input rows, kept rows, eligible-for-geocoding and validation counts."""
+    return t.memo("file_counts", lambda: _file_counts(t))
+
+
+def _file_counts(t: Tables) -> DataFrame:
     inputs = t.vendor_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("input_rows"))
     k = parsed_rows(t)
     blank_loc = F.col("location").isNull() | (inv.ustrip("location") == "")
@@ -74,21 +92,21 @@ def file_counts(t: Tables) -> DataFrame:
 
 def inventory_ids_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """First row per stripped id in each vendor file."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     kept = inv.dedup_first(raw_rows(t), ["billboard_id"])
     return kept.select("file_id", "row_no", "billboard_id")
 
 
 def standardize_values(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized format and lighting labels of the kept rows."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     kept = inv.dedup_first(raw_rows(t), ["format_type", "lighting_type"])
     return inv.standardize(kept).select("file_id", "billboard_id", "format_type", "lighting_type")
 
 
 def fill_geography(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric coordinates and the city/district/area/location hierarchy of the kept rows."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     fields = ["latitude", "longitude", "coordinates", "city", "district", "area", "locality", "location", "address"]
     df = inv.geography(kept_rows(t, fields))
     return df.select("file_id", "billboard_id", "lat", "lon", "city", "district", "area", "location")
@@ -96,7 +114,7 @@ def fill_geography(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes from parsing, per-file format means and defaults; frequency and quantity defaults."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     fields = ["width_ft", "height_ft", "dimensions", "format_type", "lighting_type", "frequency_per_minute", "quantity"]
     base = inv.counts(inv.parsed_sizes(inv.standardize(kept_rows(t, fields))))
     df = inv.impute_sizes(inv.attach_format_means(base, base, raw_rows(t)))
@@ -112,7 +130,7 @@ def impute_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed prices and the four rates, with the per-file median fallback."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     base = inv.parsed_prices(kept_rows(t, ["minimal_price", "base_rate_per_month", "card_rate_per_month"]))
     df = inv.derive_rates(inv.attach_price_medians(base, base, t.vendor_files))
     return df.select(
@@ -127,14 +145,14 @@ def impute_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Reject reason ('image', 'coordinates' or null) of every kept row."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     df = inv.reject_reason(inv.coordinates(kept_rows(t, ["latitude", "longitude", "coordinates", "image_urls"])))
     return df.select("file_id", "billboard_id", "reject_reason")
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: kept rows that validation rejects, with their reason and raw cells."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     df = kept_rows(t, inv.RAW_FIELDS)
     df = inv.reject_reason(inv.coordinates(df)).filter(F.col("reject_reason").isNotNull())
     return df.select("file_id", "row_no", "billboard_id", "reject_reason", *[c for c in inv.RAW_FIELDS if c != "billboard_id"])
@@ -142,7 +160,7 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: validated rows, image drops, coordinate drops and status."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     c = file_counts(t)
     dropped = (F.col("dropped_images") + F.col("dropped_coords")) > 0
     return c.select(
@@ -156,7 +174,7 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in and out of each cleaning step per file, as (file, step, metric, value)."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     c = file_counts(t)
     triples = [
         (1, "input_rows", "input_rows"),
@@ -182,4 +200,4 @@ def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Stage A over all vendor files: the clean inventory."""
-    return clean_rows(Tables(spark, folder))
+    return clean_rows(tables(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegrid.operators import merge
-from sitegrid.tables import Tables
+from sitegrid.tables import Tables, tables
 
 # Time stamped onto merged records when the caller gives none: a fixed instant keeps
 # reruns identical (the merges are idempotent for a fixed ``now``).
@@ -26,19 +26,19 @@ def unique_results(results: DataFrame) -> DataFrame:
 
 def upsert_profiles(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The profile store after merging every run's successful results."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     return merge.upsert_profiles(t.profiles, t.profile_results, now)
 
 
 def stale_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Stored profiles that a newer successful result would replace."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     return merge.stale_profiles(t.profiles, t.profile_results)
 
 
 def profile_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Title of each stored profile from its JSON document, and whether it is listed."""
-    p = Tables(spark, folder).profiles
+    p = tables(spark, folder).profiles
     v = F.try_parse_json("profile")
     title = F.try_variant_get(v, "$.title", "variant")
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
@@ -49,7 +49,7 @@ def profile_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored profile: has a profile, its marketplace and organization ids or 'Not Set'."""
-    p = Tables(spark, folder).profiles
+    p = tables(spark, folder).profiles
     return p.select(
         "_id",
         F.col("profile").isNotNull().alias("has_profile"),
@@ -61,7 +61,7 @@ def sync_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-store counts: profiles, with a profile document, synced."""
-    p = Tables(spark, folder).profiles
+    p = tables(spark, folder).profiles
     return p.agg(
         F.count(F.lit(1)).alias("profiles"),
         F.count_if(F.col("profile").isNotNull()).alias("with_profile"),
@@ -71,25 +71,25 @@ def sync_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_listings(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The profile store after writing marketplace listing ids and organizations onto it."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     return merge.sync_listings(t.profiles, t.market_listings, now)
 
 
 def sync_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Listings whose non-empty source id has no stored profile."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     return merge.sync_unmatched(t.profiles, t.market_listings)
 
 
 def sync_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Listing counts: total, matched, updated, not found."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     return merge.sync_summary(t.profiles, t.market_listings)
 
 
 def listing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Sites listed more than once, with their listing ids and the one sync keeps."""
-    listings = merge.keyed_listings(Tables(spark, folder).market_listings)
+    listings = merge.keyed_listings(tables(spark, folder).market_listings)
     g = listings.groupBy("source_iid").agg(
         F.count(F.lit(1)).alias("n_listings"),
         F.array_sort(F.collect_list("id")).alias("listing_ids"),
@@ -100,7 +100,7 @@ def listing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per enrichment batch: successes, errors and the first three error messages."""
-    r = unique_results(Tables(spark, folder).profile_results).filter(F.col("batch_id").isNotNull())
+    r = unique_results(tables(spark, folder).profile_results).filter(F.col("batch_id").isNotNull())
     ok = F.col("status") == "success"
     msg = F.struct("seq", F.coalesce(F.col("error"), F.lit("Unknown error")).alias("msg"))
     g = r.groupBy("run_id", "batch_id").agg(
@@ -133,12 +133,12 @@ def run_summary_of(results: DataFrame) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per enrichment run: totals and success rate."""
-    return run_summary_of(Tables(spark, folder).profile_results)
+    return run_summary_of(tables(spark, folder).profile_results)
 
 
 def error_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each enrichment error message occurs, across runs and ids."""
-    r = unique_results(Tables(spark, folder).profile_results)
+    r = unique_results(tables(spark, folder).profile_results)
     errs = r.filter(~F.col("status").isin("success", "skipped")).withColumn(
         "message", F.coalesce(F.col("error"), F.lit("Unknown error"))
     )
@@ -151,4 +151,4 @@ def error_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The category catalogue after applying every entry in order."""
-    return merge.upsert_categories(Tables(spark, folder).format_categories)
+    return merge.upsert_categories(tables(spark, folder).format_categories)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitegrid.operators import inventory as inv
 from sitegrid.operators import reports as rep
 from sitegrid.plans.inventory import clean_rows, imputed_rows, kept_rows, raw_rows
-from sitegrid.tables import Tables
+from sitegrid.tables import Tables, tables
 
 
 def valid_rows(t: Tables) -> DataFrame:
@@ -18,17 +18,17 @@ def valid_rows(t: Tables) -> DataFrame:
 
 def inventory_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: clean rows, distinct localities, mean width and height."""
-    return rep.inventory_stats(valid_rows(Tables(spark, folder)))
+    return rep.inventory_stats(valid_rows(tables(spark, folder)))
 
 
 def approx_distinct_localities(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: approximate distinct localities of the clean inventory."""
-    return rep.approx_distinct_localities(valid_rows(Tables(spark, folder)))
+    return rep.approx_distinct_localities(valid_rows(tables(spark, folder)))
 
 
 def approx_median_price(spark: SparkSession, folder: str) -> DataFrame:
     """Per file with vendor rows: approximate median of the kept rows' parsed minimal prices."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     prices = inv.parsed_prices(inv.dedup_first(raw_rows(t), ["minimal_price"]))
     med = rep.approx_median(prices, "minimal_price")
     files = t.vendor_rows.select("file_id").distinct()
@@ -38,29 +38,29 @@ def approx_median_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sites per format and per lighting type."""
-    return rep.value_distribution(clean_rows(Tables(spark, folder)), ["format_type", "lighting_type"])
+    return rep.value_distribution(clean_rows(tables(spark, folder)), ["format_type", "lighting_type"])
 
 
 def cross_file_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Ids in the clean inventory of several files, with how many distinct points they carry."""
-    return rep.cross_file_duplicates(clean_rows(Tables(spark, folder)))
+    return rep.cross_file_duplicates(clean_rows(tables(spark, folder)))
 
 
 def duplicate_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Ids repeated within a file whose copies disagree."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     values = [c for c in inv.RAW_FIELDS if c != "billboard_id"]
     return rep.duplicate_id_conflicts(raw_rows(t), values)
 
 
 def price_by_city_format(spark: SparkSession, folder: str) -> DataFrame:
     """Median monthly base rate, site count and mean card rate per city and format."""
-    return rep.price_by_city_format(clean_rows(Tables(spark, folder)))
+    return rep.price_by_city_format(clean_rows(tables(spark, folder)))
 
 
 def vendor_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per vendor: rows, null ids, duplicates and validation rejects of its sheets."""
-    t = Tables(spark, folder)
+    t = tables(spark, folder)
     raw = raw_rows(t)
     per_file_raw = raw.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("billboard_id").isNull()).alias("null_ids")
@@ -96,6 +96,6 @@ def vendor_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates of clean sites for plotting; (0, 0) is kept."""
-    clean = clean_rows(Tables(spark, folder))
+    clean = clean_rows(tables(spark, folder))
     pts = clean.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return pts.select("file_id", "billboard_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))

@@ -1,7 +1,15 @@
-"""Access to the inventory tables of one folder (one Parquet dataset per table)."""
+"""Access to the inventory tables of one folder (one Parquet dataset per table).
+
+``tables(spark, folder)`` returns one ``Tables`` per session and folder, so a job that
+composes several queries reads each table's footer once and reuses derived plans
+(``memo``) instead of rebuilding them. Only plans are kept, never data.
+"""
 
 from __future__ import annotations
 
+import weakref
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -18,21 +26,39 @@ TABLE_NAMES = (
     "run_log_lines",
 )
 
+_BY_SESSION: "weakref.WeakKeyDictionary[SparkSession, dict[str, Tables]]" = weakref.WeakKeyDictionary()
+
 
 class Tables:
-    """Lazy readers for ``<folder>/<name>.parquet``."""
+    """Lazy readers for ``<folder>/<name>.parquet`` with a per-instance plan memo."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._memo: dict[str, object] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def get(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.memo(f"table:{name}", lambda: self.spark.read.parquet(self.path(name)))
+
+    def memo(self, key: str, build: Callable[[], object]):
+        """The value built for ``key`` on first use (plans and small scalars only)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
             return self.get(name)
         raise AttributeError(name)
+
+
+def tables(spark: SparkSession, folder: str) -> Tables:
+    """The shared ``Tables`` of ``folder`` for this session."""
+    per = _BY_SESSION.setdefault(spark, {})
+    key = folder.rstrip("/")
+    if key not in per:
+        per[key] = Tables(spark, key)
+    return per[key]
