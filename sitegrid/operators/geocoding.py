@@ -11,13 +11,14 @@ import datetime as dt
 from collections.abc import Callable
 
 import pandas as pd
+import sitegrid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitegrid.functions.frames import set_columns
 from sitegrid.functions.text import ustrip
-from sitegrid.session import reliable_checkpoint
+from sitegrid.session import reliable_checkpoint, ship_package
 
 RESPONSE_SCHEMA = T.StructType(
     [
@@ -210,6 +211,7 @@ def resolve_points(points: DataFrame, resolver: Resolver, fetched_at: dt.datetim
                 )
             yield out.astype({"lat": "float64", "lon": "float64", "http_status": "int32"})
 
+    ship_package(points.sparkSession, sitegrid)
     replies = points.mapInPandas(run, REPLY_SCHEMA)
     return replies.withColumn("fetched_at", F.lit(fetched_at).cast("timestamp_ntz"))
 

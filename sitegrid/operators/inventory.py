@@ -289,11 +289,11 @@ def derive_rates(df: DataFrame, fallback: float = FALLBACK_BASE_RATE, markup: fl
     return drop_columns(out, "_median_price")
 
 
-def clean_projection(df: DataFrame) -> DataFrame:
-    """The clean-inventory columns, ``locality`` only where the file keeps it."""
+def clean_projection(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The clean-inventory columns (then ``extra``), ``locality`` only where the file keeps it."""
     special = {
         "locality": "CAST(CASE WHEN keeps_locality THEN locality END AS STRING) AS locality",
         "frequency_per_minute": "CAST(frequency_per_minute AS INT) AS frequency_per_minute",
         "quantity": "CAST(quantity AS INT) AS quantity",
     }
-    return df.selectExpr(*[special.get(c, c) for c in CLEAN_COLUMNS])
+    return df.selectExpr(*[special.get(c, c) for c in CLEAN_COLUMNS], *(extra or []))

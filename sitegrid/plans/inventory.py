@@ -9,82 +9,142 @@ from sitegrid.operators import inventory as inv
 from sitegrid.tables import Tables, tables
 
 
-def raw_rows(t: Tables) -> DataFrame:
-    """Vendor rows with NA-token cells nulled."""
-    return t.memo("raw_rows", lambda: inv.null_na_tokens(t.vendor_rows))
+class StageA:
+    """Stage A over one set of mapped vendor rows and their file table.
+
+    Derived plans are built once per instance and shared by every report on it; the
+    instance holds plans, never data.
+    """
+
+    def __init__(self, rows: DataFrame, files: DataFrame):
+        self.rows = rows
+        self.files = files
+        self._memo: dict[str, DataFrame] = {}
+
+    def _get(self, key: str, build) -> DataFrame:
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
+    def raw(self) -> DataFrame:
+        """Vendor rows with NA-token cells nulled."""
+        return self._get("raw", lambda: inv.null_na_tokens(self.rows))
+
+    def kept(self, fields: list[str]) -> DataFrame:
+        """Rows kept by deduplication, with the given raw fields and the file flags."""
+
+        def build():
+            return inv.attach_file_flags(inv.dedup_first(self.raw(), fields), self.files)
+
+        return self._get("kept:" + ",".join(fields), build)
+
+    def parsed(self) -> DataFrame:
+        """Kept rows with every per-row derivation (before imputation)."""
+
+        def build():
+            df = self.kept(inv.RAW_FIELDS)
+            df = inv.standardize(df)
+            df = inv.geography(df)
+            df = inv.parsed_sizes(df)
+            df = inv.counts(df)
+            df = inv.parsed_prices(df)
+            return inv.reject_reason(df)
+
+        return self._get("parsed", build)
+
+    def imputed(self) -> DataFrame:
+        """Parsed rows with sizes and rates imputed from per-file statistics."""
+
+        def build():
+            base = self.parsed()
+            df = inv.attach_format_means(base, base, self.raw())
+            df = inv.attach_price_medians(df, base, self.files)
+            return inv.derive_rates(inv.impute_sizes(df))
+
+        return self._get("imputed", build)
+
+    def valid(self) -> DataFrame:
+        """Imputed rows that pass validation, with every derived and raw column."""
+        return self._get("valid", lambda: self.imputed().filter(F.col("reject_reason").isNull()))
+
+    def clean(self, extra: list[str] | None = None) -> DataFrame:
+        """The clean inventory (plus ``extra`` columns of the valid rows)."""
+        key = "clean:" + ",".join(extra or [])
+        return self._get(key, lambda: inv.clean_projection(self.valid(), extra=extra))
+
+    def rejected(self) -> DataFrame:
+        """Quarantine: kept rows that validation rejects, with their reason and raw cells."""
+        df = inv.reject_reason(inv.coordinates(self.kept(inv.RAW_FIELDS)))
+        df = df.filter(F.col("reject_reason").isNotNull())
+        return df.select("file_id", "row_no", "billboard_id", "reject_reason", *inv.RAW_FIELDS[1:])
+
+    def file_counts(self) -> DataFrame:
+        """Per file with rows: input rows, kept rows, eligible for geocoding, validation counts."""
+        return self._get("file_counts", self._file_counts)
+
+    def _file_counts(self) -> DataFrame:
+        inputs = self.rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("input_rows"))
+        blank_loc = F.col("location").isNull() | (inv.ustrip("location") == "")
+        eligible = blank_loc & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+        kept = self.parsed().groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("kept_rows"),
+            F.count_if(eligible).alias("eligible"),
+            F.count_if(F.col("reject_reason").isNull()).alias("validated_rows"),
+            F.count_if(F.col("reject_reason") == "image").alias("dropped_images"),
+            F.count_if(F.col("reject_reason") == "coordinates").alias("dropped_coords"),
+        )
+        zero = F.lit(0).cast("bigint")
+        counted = ["kept_rows", "eligible", "validated_rows", "dropped_images", "dropped_coords"]
+        return inputs.join(kept, "file_id", "left").select(
+            "file_id", "input_rows", *[F.coalesce(F.col(c), zero).alias(c) for c in counted]
+        )
+
+    def validation_report(self) -> DataFrame:
+        """Per file: validated rows, image drops, coordinate drops and status."""
+        c = self.file_counts()
+        dropped = (F.col("dropped_images") + F.col("dropped_coords")) > 0
+        return c.select(
+            "file_id",
+            "validated_rows",
+            "dropped_images",
+            "dropped_coords",
+            F.when(dropped, "SUCCESS_WITH_DROPS").otherwise("SUCCESS").alias("status"),
+        )
+
+
+def stage_a(t: Tables) -> StageA:
+    """The shared stage A of a folder's vendor tables."""
+    return t.memo("stage_a", lambda: StageA(t.vendor_rows, t.vendor_files))
 
 
-def kept_rows(t: Tables, fields: list[str]) -> DataFrame:
-    """Rows kept by deduplication, with the given raw fields and the file flags."""
+def raw_rows(t: Tables) -> DataFrame:
+    return stage_a(t).raw()
 
-    def build():
-        kept = inv.dedup_first(raw_rows(t), fields)
-        return inv.attach_file_flags(kept, t.vendor_files)
 
-    return t.memo("kept_rows:" + ",".join(fields), build)
+def kept_rows(t: Tables, fields: list[str]) -> DataFrame:
+    return stage_a(t).kept(fields)
 
 
 def parsed_rows(t: Tables) -> DataFrame:
-    """Kept rows with every per-row derivation of stage A (before imputation)."""
-    return t.memo("parsed_rows", lambda: _parsed_rows(t))
-
-
-def _parsed_rows(t: Tables) -> DataFrame:
-    df = kept_rows(t, inv.RAW_FIELDS)
-    df = inv.standardize(df)
-    df = inv.geography(df)
-    df = inv.parsed_sizes(df)
-    df = inv.counts(df)
-    df = inv.parsed_prices(df)
-    return inv.reject_reason(df)
+    return stage_a(t).parsed()
 
 
 def imputed_rows(t: Tables) -> DataFrame:
-    """Parsed rows with sizes and rates imputed from per-file statistics."""
-    return t.memo("imputed_rows", lambda: _imputed_rows(t))
+    return stage_a(t).imputed()
 
 
-def _imputed_rows(t: Tables) -> DataFrame:
-    base = parsed_rows(t)
-    df = inv.attach_format_means(base, base, raw_rows(t))
-    df = inv.attach_price_medians(df, base, t.vendor_files)
-    return inv.derive_rates(inv.impute_sizes(df))
+def clean_rows(t: Tables) -> DataFrame:
+    """The clean inventory of a folder."""
+    return stage_a(t).clean()
 
 
-def clean_rows(t: Tables) -> DataFrame:
-    """The clean inventory: kept, valid rows in the clean-inventory schema."""
-    return t.memo(
-        "clean_rows", lambda: inv.clean_projection(imputed_rows(t).filter(F.col("reject_reason").isNull()))
-    )
+def ordered_clean_rows(t: Tables) -> DataFrame:
+    """The clean inventory with each row's ``row_no`` (its place in the vendor file)."""
+    return stage_a(t).clean(["row_no"])
 
 
 def file_counts(t: Tables) -> DataFrame:
-    """Per file with vendor rows: input rows, kept rows, eligible-for-geocoding and validation counts."""
-    return t.memo("file_counts", lambda: _file_counts(t))
-
-
-def _file_counts(t: Tables) -> DataFrame:
-    inputs = t.vendor_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("input_rows"))
-    k = parsed_rows(t)
-    blank_loc = F.col("location").isNull() | (inv.ustrip("location") == "")
-    eligible = blank_loc & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    kept = k.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("kept_rows"),
-        F.count_if(eligible).alias("eligible"),
-        F.count_if(F.col("reject_reason").isNull()).alias("validated_rows"),
-        F.count_if(F.col("reject_reason") == "image").alias("dropped_images"),
-        F.count_if(F.col("reject_reason") == "coordinates").alias("dropped_coords"),
-    )
-    out = inputs.join(kept, "file_id", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "file_id",
-        "input_rows",
-        *[
-            F.coalesce(F.col(c), zero).alias(c)
-            for c in ["kept_rows", "eligible", "validated_rows", "dropped_images", "dropped_coords"]
-        ],
-    )
+    return stage_a(t).file_counts()
 
 
 # ---- registered queries: (spark, folder) -> DataFrame ----
@@ -152,24 +212,12 @@ def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: kept rows that validation rejects, with their reason and raw cells."""
-    t = tables(spark, folder)
-    df = kept_rows(t, inv.RAW_FIELDS)
-    df = inv.reject_reason(inv.coordinates(df)).filter(F.col("reject_reason").isNotNull())
-    return df.select("file_id", "row_no", "billboard_id", "reject_reason", *[c for c in inv.RAW_FIELDS if c != "billboard_id"])
+    return stage_a(tables(spark, folder)).rejected()
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: validated rows, image drops, coordinate drops and status."""
-    t = tables(spark, folder)
-    c = file_counts(t)
-    dropped = (F.col("dropped_images") + F.col("dropped_coords")) > 0
-    return c.select(
-        "file_id",
-        "validated_rows",
-        "dropped_images",
-        "dropped_coords",
-        F.when(dropped, "SUCCESS_WITH_DROPS").otherwise("SUCCESS").alias("status"),
-    )
+    return stage_a(tables(spark, folder)).validation_report()
 
 
 def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:

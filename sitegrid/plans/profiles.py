@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegrid.operators import merge
+from sitegrid.sources.keyed import LISTING_COLUMNS, scan_keyed_table as read_keyed
 from sitegrid.tables import Tables, tables
 
 # Time stamped onto merged records when the caller gives none: a fixed instant keeps
@@ -152,3 +153,8 @@ def error_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The category catalogue after applying every entry in order."""
     return merge.upsert_categories(tables(spark, folder).format_categories)
+
+
+def scan_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected full read of the marketplace listings for sync."""
+    return read_keyed(spark, tables(spark, folder).path("market_listings"), LISTING_COLUMNS)

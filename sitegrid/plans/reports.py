@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitegrid.functions import numbers
 from sitegrid.operators import inventory as inv
 from sitegrid.operators import reports as rep
-from sitegrid.plans.inventory import clean_rows, imputed_rows, kept_rows, raw_rows
+from sitegrid.plans.inventory import clean_rows, kept_rows, raw_rows, stage_a
 from sitegrid.tables import Tables, tables
 
 
 def valid_rows(t: Tables) -> DataFrame:
     """Kept, valid rows with every derived column and the raw locality."""
-    return imputed_rows(t).filter(F.col("reject_reason").isNull())
+    return stage_a(t).valid()
 
 
 def inventory_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,8 @@ def approx_distinct_localities(spark: SparkSession, folder: str) -> DataFrame:
 def approx_median_price(spark: SparkSession, folder: str) -> DataFrame:
     """Per file with vendor rows: approximate median of the kept rows' parsed minimal prices."""
     t = tables(spark, folder)
-    prices = inv.parsed_prices(inv.dedup_first(raw_rows(t), ["minimal_price"]))
+    kept = inv.dedup_first(raw_rows(t), ["minimal_price"])
+    prices = kept.select("file_id", numbers.parse_price("minimal_price").alias("minimal_price"))
     med = rep.approx_median(prices, "minimal_price")
     files = t.vendor_rows.select("file_id").distinct()
     out = files.join(med, "file_id", "left")
@@ -99,3 +101,11 @@ def map_points(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_rows(tables(spark, folder))
     pts = clean.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return pts.select("file_id", "billboard_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+
+
+def sites_without_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sites that no marketplace listing refers to, with how many files hold them."""
+    t = tables(spark, folder)
+    per_id = clean_rows(t).groupBy("billboard_id").agg(F.count_distinct("file_id").alias("n_files"))
+    listed = t.market_listings.select(F.col("source_iid").alias("billboard_id")).where(F.col("billboard_id").isNotNull())
+    return per_id.join(listed.distinct(), "billboard_id", "left_anti")

@@ -85,9 +85,37 @@ def local_temp_dir(prefix: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+_SHIPPED: "weakref.WeakKeyDictionary[SparkSession, set[str]]" = weakref.WeakKeyDictionary()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make ``package`` importable by a local session's Python workers.
+
+    On a cluster the library is installed on every executor; a local session started
+    from a source checkout gets a zip of the package added with ``addPyFile`` once.
+    """
+    if not is_local(spark):
+        return
+    done = _SHIPPED.setdefault(spark, set())
+    name = package.__name__.split(".")[0]
+    if name in done:
+        return
+    import importlib
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(importlib.import_module(name).__file__))
+    zpath = os.path.join(tempfile.mkdtemp(prefix="sitegrid-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(zpath, "w") as z:
+        for base, _dirs, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.join(name, os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(zpath)
+    done.add(name)
