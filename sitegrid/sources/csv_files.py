@@ -151,6 +151,8 @@ def sink_csv(clean: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
             out.write.mode("overwrite")
             .partitionBy("output_name")
             .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("quote", '"')
             .option("escape", '"')
             .option("encoding", UTF8)
@@ -171,6 +173,8 @@ def read_processed(spark: SparkSession, out_dir: str, schema: T.StructType) -> D
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
