@@ -169,7 +169,7 @@ def build_listings(
         "verification_status": F.lit(VERIFICATION_STATUS),
         "thumbnail_url": F.col("image_urls"),
         "verified_by": s,
-        "verified_at": F.lit(None).cast("timestamp"),
+        "verified_at": F.lit(None).cast("timestamp_ntz"),
         "admin_notes": s,
         "supporting_documents": s,
         "is_archived": F.lit(False),

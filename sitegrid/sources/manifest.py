@@ -39,12 +39,17 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
         ),
         upload_ms.alias("upload_timestamp"),
         F.lower(F.substring_index(name, ".", -1)).alias("file_format"),
-        F.timestamp_seconds(F.floor(upload_ms / 1000)).cast("timestamp_ntz").alias("uploaded_at"),
+        _epoch_seconds_ntz(F.floor(upload_ms / 1000)).alias("uploaded_at"),
         rel.alias("storage_path"),
         F.lit("uploaded").alias("status"),
     )
 
 
+def _epoch_seconds_ntz(seconds) -> F.Column:
+    """UTC wall-clock time of epoch ``seconds``, as a zone-free timestamp (session zone ignored)."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def _local_part(path: str) -> str:
     return path.split("://", 1)[1] if "://" in path else path
 

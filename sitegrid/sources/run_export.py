@@ -22,9 +22,7 @@ def run_summaries(records: DataFrame, runs: DataFrame, summary: DataFrame, batch
         "input_records",
         F.lit(batch_size).alias("batch_size"),
         F.ceil(F.col("input_records") / F.lit(batch_size)).cast("int").alias("total_batches"),
-        (
-            F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
-        ).alias("_us"),
+        F.expr("timestampdiff(MICROSECOND, start_time, end_time)").alias("_us"),
     )
     meta = meta.withColumn("elapsed_seconds", (F.col("_us") / 1_000_000).cast("double")).drop("_us")
     return summary.join(meta, "run_id", "left")
