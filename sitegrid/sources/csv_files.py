@@ -130,12 +130,21 @@ def processed_name(original_filename) -> F.Column:
     return F.concat(F.lit("processed_"), stem)
 
 
-def sink_csv(clean: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
+# Rows per written CSV part (by ``row_no`` block): outputs split into bounded parts.
+ROWS_PER_PART = 1_000_000
+
+
+def sink_csv(
+    clean: DataFrame, files: DataFrame, out_dir: str, order: str | None = None, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
     """Write each file's clean rows as CSV under ``<out_dir>/output_name=processed_<stem>``.
 
     Files sharing a stem write to the same name; the latest upload (then greatest file id)
     wins. Only the outputs written now are replaced (dynamic partition overwrite), in one
-    job. Returns (output_name, file_id, rows) per output.
+    job. Rows are grouped by output and, with ``order`` (an integer column such as
+    ``row_no``, dropped before writing), by blocks of ``rows_per_part`` within an output:
+    a small output becomes one part and a very large one many bounded parts, written by
+    many tasks. Returns (output_name, file_id, rows) per output.
     """
     names = files.select("file_id", "uploaded_at", processed_name(F.col("original_filename")).alias("output_name"))
     present = clean.select("file_id").distinct().join(names, "file_id")
@@ -143,6 +152,8 @@ def sink_csv(clean: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
     winner = winner.select("output_name", F.col("_w.file_id").alias("file_id"))
     winner = bounded_broadcast(winner, row_bound(files.select("file_id")))
     out = clean.join(winner, "file_id")
+    if order is not None:
+        out = out.repartition("output_name", F.floor(F.col(order) / F.lit(rows_per_part))).drop(order)
     spark = clean.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
