@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegrid.functions.frames import set_columns
-from sitegrid.functions import labels
+from sitegrid.functions import labels, numbers
 from sitegrid.functions.text import clean_text, format_token, lookup_key, nonblank, ustrip
 from sitegrid.operators.geocoding import enrich_with_lookup
 from sitegrid.session import bounded_broadcast, row_bound
@@ -188,3 +188,43 @@ def split_image_urls(clean: DataFrame) -> DataFrame:
     empty = img.isNull() | ustrip(img).isin("", "None")
     lst = F.when(empty, F.array().cast("array<string>")).otherwise(items)
     return clean.select("file_id", "billboard_id", lst.alias("image_list"), F.size(lst).cast("int").alias("n_images"))
+
+
+def normalize_listing_input(sheet: DataFrame) -> DataFrame:
+    """Stage B input clean-up for a sheet uploaded by hand (any header spelling).
+
+    Headers are stripped and lower-cased; ``latitude`` becomes ``lat`` and ``longitude`` or
+    ``lng`` becomes ``lon``; monthly rates become per-unit rates where the per-unit column is
+    absent. Absent ``width_ft``/``height_ft`` come from the first ``<w> x <h>`` in
+    ``dimensions``, absent ``lat``/``lon`` from the first two numbers of ``coordinates``
+    (lat, lon). A sheet with no way to coordinates is rejected before any job runs.
+    """
+    names = [c.strip().lower() for c in sheet.columns]
+    renamed = []
+    for n in names:
+        if n == "latitude":
+            n = "lat"
+        elif n in ("longitude", "lng"):
+            n = "lon"
+        renamed.append(n)
+    for month, unit in (("base_rate_per_month", "base_rate_per_unit"), ("card_rate_per_month", "card_rate_per_unit")):
+        if unit not in renamed:
+            renamed = [unit if n == month else n for n in renamed]
+    df = sheet.toDF(*renamed)
+    cols = {}
+    if "dimensions" in df.columns:
+        w, h = numbers.width_by_height(F.col("dimensions"))
+        if "width_ft" not in df.columns:
+            cols["width_ft"] = w
+        if "height_ft" not in df.columns:
+            cols["height_ft"] = h
+    if "coordinates" in df.columns:
+        lat, lon = numbers.lat_lon_pair(F.col("coordinates"))
+        if "lat" not in df.columns:
+            cols["lat"] = lat
+        if "lon" not in df.columns:
+            cols["lon"] = lon
+    df = set_columns(df, cols) if cols else df
+    if "lat" not in df.columns or "lon" not in df.columns:
+        raise ValueError("sheet has neither lat/lon nor coordinates columns")
+    return set_columns(df, {"lat": F.col("lat").try_cast("double"), "lon": F.col("lon").try_cast("double")})

@@ -166,3 +166,31 @@ def mapping_disagreements(files: DataFrame, aliases: DataFrame) -> DataFrame:
     return j.filter(~F.col("confirmed").eqNullSafe(F.col("suggested"))).select(
         "file_id", "field", "confirmed", "suggested"
     )
+
+
+def apply_mapping(
+    raw: DataFrame,
+    rename: dict[str, str],
+    static: dict[str, str] | None = None,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Map a raw sheet onto target fields in one projection.
+
+    ``rename`` maps source headers to target fields and is applied all at once (a swap
+    stays a swap); ``static`` adds constant columns afterwards and overwrites; ``keep``
+    names unmapped source headers to carry through unchanged. Headers are matched exactly,
+    so odd names such as ``S.No`` need no escaping by the caller.
+    """
+    static = static or {}
+    keep = keep or []
+    out: dict[str, Column] = {}
+    for src, target in rename.items():
+        if src in raw.columns:
+            out[target] = raw[f"`{src}`"]
+    for src in keep:
+        if src in raw.columns and src not in out:
+            out[src] = raw[f"`{src}`"]
+    for target, value in static.items():
+        out[target] = F.lit(value).cast("string")
+    extra = [c for c in ("_ord",) if c in raw.columns]
+    return raw.select(*[raw[c] for c in extra], *[col.alias(name) for name, col in out.items()])

@@ -180,3 +180,28 @@ def test_split_image_urls(spark):
 def test_na_tokens(spark, value, expected):
     df = one_col(spark, [value])
     assert df.select(text.null_na("v")).collect()[0][0] == expected
+
+
+def test_apply_mapping_renames_at_once(spark):
+    from sitegrid.operators.mapping import apply_mapping
+
+    raw = spark.createDataFrame([("1", "x", "y", "note")], "`S.No` string, a string, b string, Remarks string")
+    out = apply_mapping(raw, {"S.No": "billboard_id", "a": "b", "b": "a"}, {"city": "Pune"}, ["Remarks"])
+    r = out.collect()[0].asDict()
+    assert r == {"billboard_id": "1", "b": "x", "a": "y", "Remarks": "note", "city": "Pune"}
+
+
+def test_normalize_listing_input(spark):
+    import pytest
+
+    from sitegrid.operators.listings import normalize_listing_input
+
+    sheet = spark.createDataFrame(
+        [("A1", "10 X 20", "12.34 56.78", "5000")],
+        "` Billboard_ID ` string, Dimensions string, Coordinates string, Base_Rate_Per_Month string",
+    )
+    r = normalize_listing_input(sheet).collect()[0].asDict()
+    assert (r["width_ft"], r["height_ft"], r["lat"], r["lon"]) == (10.0, 20.0, 12.34, 56.78)
+    assert r["base_rate_per_unit"] == "5000" and r["billboard_id"] == "A1"
+    with pytest.raises(ValueError):
+        normalize_listing_input(spark.createDataFrame([("A1",)], "id string"))
