@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stage A queries, over tables registered as views.
+"""Cross-check SQL (DuckDB dialect) for the stage A queries, over tables registered as views.
 
 Each constant is a complete query that states the same result as its Spark job in
 ``sitegrid.plans.inventory``; the tests compare the two. They are written independently

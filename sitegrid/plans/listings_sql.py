@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for geocoding, listings, clean-inventory reports and batching.
+"""Cross-check SQL (DuckDB dialect) for geocoding, listings, clean-inventory reports and batching.
 
 The clean inventory is restated with the stage A expressions of ``inventory_sql``.
 """

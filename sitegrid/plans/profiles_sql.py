@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profile-store, sync and run-summary queries.
+"""Cross-check SQL (DuckDB dialect) for the profile-store, sync and run-summary queries.
 
 Tables are registered as views under their own names. ``now`` is the fixed merge time
 of the jobs (2026-07-01 00:00:00).

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL, as multisets of rows."""
+"""Comparison helpers: Spark results against DuckDB cross-check SQL, as multisets of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Stage A jobs against their reference SQL on every test folder."""
+"""Stage A jobs against their cross-check SQL on every test folder."""
 
 import pytest
 
