@@ -34,7 +34,9 @@ class StageA:
         """Rows kept by deduplication, with the given raw fields and the file flags."""
 
         def build():
-            return inv.attach_file_flags(inv.dedup_first(self.raw(), fields), self.files)
+            kept = inv.attach_file_flags(inv.dedup_first(self.raw(), fields), self.files)
+            # A file that maps no id field contributes no rows, whatever its cells hold.
+            return kept.filter(F.col("maps_billboard_id"))
 
         return self._get("kept:" + ",".join(fields), build)
 
@@ -153,14 +155,13 @@ def file_counts(t: Tables) -> DataFrame:
 def inventory_ids_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """First row per stripped id in each vendor file."""
     t = tables(spark, folder)
-    kept = inv.dedup_first(raw_rows(t), ["billboard_id"])
-    return kept.select("file_id", "row_no", "billboard_id")
+    return kept_rows(t, ["billboard_id"]).select("file_id", "row_no", "billboard_id")
 
 
 def standardize_values(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized format and lighting labels of the kept rows."""
     t = tables(spark, folder)
-    kept = inv.dedup_first(raw_rows(t), ["format_type", "lighting_type"])
+    kept = kept_rows(t, ["format_type", "lighting_type"])
     return inv.standardize(kept).select("file_id", "billboard_id", "format_type", "lighting_type")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitegrid.operators import geocoding as geo
 from sitegrid.operators import listings as lst
@@ -109,5 +108,5 @@ def export_listings(
 
 def geocode_lookup_snapshot(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
     """Write the lookup as a table keyed by point (failed points kept for retry) and read it back."""
-    lookup(tables(spark, folder)).repartition("lat", "lon").write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path).select(*geo.LOOKUP_COLUMNS).filter(F.lit(True))
+    lookup(tables(spark, folder)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path).select(*geo.LOOKUP_COLUMNS)
