@@ -110,3 +110,16 @@ def geocode_lookup_snapshot(spark: SparkSession, folder: str, out_path: str) ->
     """Write the lookup as a table keyed by point (failed points kept for retry) and read it back."""
     lookup(tables(spark, folder)).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path).select(*geo.LOOKUP_COLUMNS)
+
+
+def listing_export_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: whether unknown formats block the listing export, which ones, and their sites."""
+    from pyspark.sql import functions as F
+
+    t = tables(spark, folder)
+    missing = lst.missing_categories(clean_rows(t), t.format_categories)
+    return missing.agg(
+        (F.count(F.lit(1)) > 0).alias("blocked"),
+        F.array_sort(F.collect_list("format_type")).alias("missing_formats"),
+        F.coalesce(F.sum("n_sites"), F.lit(0)).cast("bigint").alias("blocked_sites"),
+    )
