@@ -34,9 +34,9 @@ class StageA:
         """Rows kept by deduplication, with the given raw fields and the file flags."""
 
         def build():
-            kept = inv.attach_file_flags(inv.dedup_first(self.raw(), fields), self.files)
-            # A file that maps no id field contributes no rows, whatever its cells hold.
-            return kept.filter(F.col("maps_billboard_id"))
+            # A field a file does not map is null on all its rows, so a file that maps no
+            # id field loses every row to the null-id rule and contributes none.
+            return inv.attach_file_flags(inv.dedup_first(self.raw(), fields), self.files)
 
         return self._get("kept:" + ",".join(fields), build)
 
