@@ -15,12 +15,12 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitegrid.functions import labels, numbers
 from sitegrid.functions.frames import drop_columns, set_columns
-from sitegrid.functions.text import null_na_sql, quote_name, title_case_sql, ustrip, ustrip_sql
+from sitegrid.functions.text import null_na_sql, quote_name, title_case_sql, ustrip_sql
 from sitegrid.session import bounded_broadcast, row_bound
 
 # Target fields of a mapped vendor row, in catalogue order.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitegrid.functions.text import ustrip
 from sitegrid.operators import inventory as inv
 from sitegrid.tables import Tables, tables
 
@@ -86,7 +87,7 @@ class StageA:
 
     def _file_counts(self) -> DataFrame:
         inputs = self.rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("input_rows"))
-        blank_loc = F.col("location").isNull() | (inv.ustrip("location") == "")
+        blank_loc = F.col("location").isNull() | (ustrip("location") == "")
         eligible = blank_loc & F.col("lat").isNotNull() & F.col("lon").isNotNull()
         kept = self.parsed().groupBy("file_id").agg(
             F.count(F.lit(1)).alias("kept_rows"),
