@@ -194,3 +194,25 @@ def apply_mapping(
         out[target] = F.lit(value).cast("string")
     extra = [c for c in ("_ord",) if c in raw.columns]
     return raw.select(*[raw[c] for c in extra], *[col.alias(name) for name, col in out.items()])
+
+
+# A copy marker browsers add to re-downloaded files: 'inventory (1).csv'.
+COPY_MARKER = r"\s*\(\d+\)(?=\.[^.]*$|$)"
+
+
+def sheet_name(original_filename: Column) -> Column:
+    """The sheet's base name: lower case, copy markers removed, outer whitespace stripped."""
+    return ustrip(F.regexp_replace(F.lower(original_filename), COPY_MARKER, ""))
+
+
+def reuploaded_sheets(files: DataFrame) -> DataFrame:
+    """Per (vendor, sheet name) uploaded at least twice: uploads, their ids, and the latest."""
+    keyed = files.select("vendor_name", sheet_name(F.col("original_filename")).alias("sheet"), "file_id", "uploaded_at")
+    g = keyed.groupBy("vendor_name", "sheet").agg(
+        F.count(F.lit(1)).alias("n_uploads"),
+        F.array_sort(F.collect_list("file_id")).alias("file_ids"),
+        F.max(F.struct("uploaded_at", "file_id")).alias("_latest"),
+    )
+    return g.filter(F.col("n_uploads") >= 2).select(
+        "vendor_name", "sheet", "n_uploads", "file_ids", F.col("_latest.file_id").alias("latest_file_id")
+    )

@@ -34,3 +34,8 @@ def mapping_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Fields whose confirmed mapping differs from the suggested header."""
     t = tables(spark, folder)
     return mapping.mapping_disagreements(t.vendor_files, t.field_aliases)
+
+
+def reuploaded_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheets a vendor uploaded more than once, and the upload whose output is kept."""
+    return mapping.reuploaded_sheets(tables(spark, folder).vendor_files)

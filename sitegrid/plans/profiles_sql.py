@@ -157,3 +157,13 @@ SELECT run_id, rank, task_run_id, name, state_name, start_time FROM (
   FROM task_runs
 ) WHERE rank <= 10
 """
+
+REUPLOADED_SHEETS_SQL = """
+SELECT vendor_name, sheet, count(*) AS n_uploads, list_sort(list(file_id)) AS file_ids,
+  arg_max(file_id, (uploaded_at, file_id)) AS latest_file_id
+FROM (
+  SELECT vendor_name, file_id, uploaded_at,
+    trim(regexp_replace(lower(original_filename), '\\s*\\(\\d+\\)(\\.[^.]*)?$', '\\1')) AS sheet
+  FROM vendor_files
+) GROUP BY vendor_name, sheet HAVING count(*) >= 2
+"""
