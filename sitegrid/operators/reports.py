@@ -87,3 +87,24 @@ def price_by_city_format(clean: DataFrame) -> DataFrame:
         F.median("base_rate_per_month").alias("median_base"),
         F.avg("card_rate_per_month").alias("mean_card"),
     )
+
+
+# Base rates below this share of their city-and-format median are flagged as unit errors.
+OUTLIER_RATIO = 0.01
+
+
+def price_unit_outliers(clean: DataFrame, ratio: float = OUTLIER_RATIO) -> DataFrame:
+    """Sites whose base rate is below ``ratio`` x the median of their (stripped city, format).
+
+    Catches unit words lost in parsing ('1.5 Lakh' read as 1.5). The medians are one small
+    aggregate per (city, format); the join back is planned by Spark from their size.
+    """
+    priced = clean.filter(F.col("base_rate_per_month").isNotNull()).withColumn("city_key", ustrip("city"))
+    med = priced.groupBy(F.col("city_key").alias("_c"), F.col("format_type").alias("_f")).agg(
+        F.median("base_rate_per_month").alias("group_median")
+    )
+    same = priced["city_key"].eqNullSafe(med["_c"]) & priced["format_type"].eqNullSafe(med["_f"])
+    j = priced.join(med, same)
+    return j.filter(F.col("base_rate_per_month") < F.col("group_median") * F.lit(ratio)).select(
+        "file_id", "billboard_id", "city_key", "format_type", "base_rate_per_month", "group_median"
+    )

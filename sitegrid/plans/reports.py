@@ -109,3 +109,8 @@ def sites_without_listing(spark: SparkSession, folder: str) -> DataFrame:
     per_id = clean_rows(t).groupBy("billboard_id").agg(F.count_distinct("file_id").alias("n_files"))
     listed = t.market_listings.select(F.col("source_iid").alias("billboard_id")).where(F.col("billboard_id").isNotNull())
     return per_id.join(listed.distinct(), "billboard_id", "left_anti")
+
+
+def price_unit_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sites priced far below their city-and-format median (likely unit errors)."""
+    return rep.price_unit_outliers(clean_rows(tables(spark, folder)))

@@ -30,3 +30,21 @@ def test_result_does_not_depend_on_partitioning(spark, folder):
         files = t.vendor_files.repartition(n)
         stage = plans.StageA(rows, files)
         assert_same_rows([tuple(r) for r in stage.clean().collect()], base)
+
+
+def test_price_unit_outliers_match_plain_python(spark, folder):
+    import statistics
+
+    clean = [r for r in plans.clean_rows(tables(spark, folder)).collect() if r["base_rate_per_month"] is not None]
+    groups = {}
+    for r in clean:
+        key = ((r["city"] or "").strip() if r["city"] is not None else None, r["format_type"])
+        groups.setdefault(key, []).append(r["base_rate_per_month"])
+    expected = []
+    for r in clean:
+        key = ((r["city"] or "").strip() if r["city"] is not None else None, r["format_type"])
+        med = statistics.median(groups[key])
+        if r["base_rate_per_month"] < med * 0.01:
+            expected.append((r["file_id"], r["billboard_id"], key[0], key[1], r["base_rate_per_month"], med))
+    got = [tuple(r) for r in reports.price_unit_outliers(spark, folder).collect()]
+    assert_same_rows(got, expected)
