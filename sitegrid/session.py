@@ -78,11 +78,6 @@ def row_bound(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
     return per[key]
 
 
-def local_temp_dir(prefix: str) -> str:
-    """A fresh folder for a local session's own scratch output."""
-    return tempfile.mkdtemp(prefix=prefix)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm

@@ -8,7 +8,7 @@ quotes and line breaks (``multiLine``), and text is kept byte for byte (no trimm
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,7 +66,7 @@ def cell(name: str):
     return F.try_element_at(hits, F.lit(1))["v"]
 
 
-def file_id_from_path(path_col) -> F.Column:
+def file_id_from_path(path_col) -> Column:
     """The integer before '.csv' (or another extension) in a file name like '<file_id>.csv'."""
     return F.regexp_extract(path_col, r"([0-9]+)\.[A-Za-z0-9]+$", 1).try_cast("long")
 
@@ -124,7 +124,7 @@ def scan_csv_fallback(
     return out, enc
 
 
-def processed_name(original_filename) -> F.Column:
+def processed_name(original_filename) -> Column:
     """'processed_<stem>' where stem drops the last '.extension' of the original name."""
     stem = F.regexp_replace(original_filename, r"\.[^.]*$", "")
     return F.concat(F.lit("processed_"), stem)

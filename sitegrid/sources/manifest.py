@@ -6,7 +6,7 @@ catalogue costs one listing, not a read of every sheet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegrid.session import path_exists
@@ -45,7 +45,7 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _epoch_seconds_ntz(seconds) -> F.Column:
+def _epoch_seconds_ntz(seconds) -> Column:
     """UTC wall-clock time of epoch ``seconds``, as a zone-free timestamp (session zone ignored)."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
