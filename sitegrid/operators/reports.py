@@ -108,3 +108,9 @@ def price_unit_outliers(clean: DataFrame, ratio: float = OUTLIER_RATIO) -> DataF
     return j.filter(F.col("base_rate_per_month") < F.col("group_median") * F.lit(ratio)).select(
         "file_id", "billboard_id", "city_key", "format_type", "base_rate_per_month", "group_median"
     )
+
+
+def top_n(df: DataFrame, order: list, n: int) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a preview), planned as one top-k per partition
+    followed by a merge of those small lists (``TakeOrderedAndProject``)."""
+    return df.orderBy(*order).limit(n)

@@ -48,3 +48,14 @@ def test_price_unit_outliers_match_plain_python(spark, folder):
             expected.append((r["file_id"], r["billboard_id"], key[0], key[1], r["base_rate_per_month"], med))
     got = [tuple(r) for r in reports.price_unit_outliers(spark, folder).collect()]
     assert_same_rows(got, expected)
+
+
+def test_top_n_is_a_top_k_plan(spark, folder):
+    from sitegrid.operators.reports import top_n
+
+    listings = tables(spark, folder).market_listings
+    unmatched = top_n(listings.select("id", "source_iid"), [F.col("id").asc()], 50)
+    plan = unmatched._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    got = [r["id"] for r in unmatched.collect()]
+    assert got == sorted(r["id"] for r in listings.select("id").collect())[:50]
