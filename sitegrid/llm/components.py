@@ -8,24 +8,41 @@ from pyspark.sql import functions as F
 from sitegrid.session import reliable_checkpoint
 
 
+def nearer(links: DataFrame, turn: int = 0) -> DataFrame:
+    """``node`` and ``to``: every node's first neighbour in an order drawn for the turn.
+
+    A node that comes before all its neighbours is left out. Where the neighbour has a first
+    neighbour itself the node goes there at once, up to four steps on.
+    """
+    place = lambda x: F.struct(F.xxhash64(F.lit(turn), x), x.alias("id"))
+    both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
+    first = both.groupBy(F.col("l.a").alias("node")).agg(F.min(place(F.col("l.b"))).alias("first"))
+    near = first.select("node", F.least(place(F.col("node")), F.col("first"))["id"].alias("to")).where("node != to")
+    for _ in range(2):
+        near = moved(near, near, "to")
+    return near
+
+
+def moved(rows: DataFrame, near: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the nodes in ``column`` replaced by where they went."""
+    steps = near.select(F.col("node").alias("_from"), F.col("to").alias("_to"))
+    return rows.join(steps, rows[column] == steps["_from"], "left").withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+
+
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for every node of ``links`` (columns ``a`` and ``b``).
+    """``node`` and ``label`` for every node of ``links`` (columns ``a`` and ``b``, both bigint).
 
-    Two nodes have the same label when links connect them. In each round every node joins the
-    neighbour that comes first in an order drawn for the round, and the links between what is
-    left are kept; a fixed share of the nodes goes each time, also in long chains. A node with
-    a link to itself only keeps its own label.
+    Two nodes have the same label when links connect them. In each round the nodes move to a
+    neighbour, and the links between what is left go on; a star is done in two rounds, a long
+    chain loses a fixed share in each.
     """
-    links = reliable_checkpoint(links.select("a", "b").distinct())
-    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
-    links, turn = links.where("a != b"), 0
+    start = links = reliable_checkpoint(links.where("a != b").select("a", "b").distinct())
+    moves: list[DataFrame] = []
     while not links.isEmpty():
-        turn += 1
-        place = lambda x: F.struct(F.xxhash64(F.lit(turn), x), x.alias("id"))
-        both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
-        near = both.groupBy(F.col("l.a").alias("from")).agg(F.min(place(F.col("l.b"))).alias("first"))
-        near = reliable_checkpoint(near.select("from", F.least(place(F.col("from")), F.col("first"))["id"].alias("to")))
-        moved = lambda df, c: df.join(near, df[c] == near["from"], "left").withColumn(c, F.coalesce("to", c)).drop("from", "to")
-        labels = reliable_checkpoint(moved(labels, "label"))
-        links = reliable_checkpoint(moved(moved(links, "a"), "b").where("a != b").distinct())
+        near = reliable_checkpoint(nearer(links, len(moves)))
+        moves.append(near)
+        links = reliable_checkpoint(moved(moved(links, near, "a"), near, "b").where("a != b").distinct())
+    labels = start.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
+    for near in moves:
+        labels = moved(labels, near, "label")
     return labels

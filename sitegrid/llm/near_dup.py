@@ -19,6 +19,7 @@ count as common to two documents, both must hold the two clashing shingles.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 from math import ceil
 
 import numpy as np
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitegrid.llm.components import components
+from sitegrid.llm.components import components, moved, nearer
 from sitegrid.llm.text import ascii_lower, bind, whole_text, words
 from sitegrid.session import reliable_checkpoint
 
@@ -141,7 +142,11 @@ def _shared(buckets: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-_PREFIXED = "ref bigint, id bigint, size bigint, shared array<bigint>, prefix array<bigint>, first int"
+_PREFIXED = "id bigint, size bigint, text bigint, shared array<bigint>, prefix array<bigint>, alone int, family bigint"
+
+
+def _digest(values: np.ndarray, *more: int) -> int:
+    return int.from_bytes(blake2b(values.tobytes() + repr(more).encode(), digest_size=8).digest(), "little", signed=True)
 
 
 def _prefixes(percent: int) -> Callable[[pa.Table], pa.Table]:
@@ -159,18 +164,26 @@ def _prefixes(percent: int) -> Callable[[pa.Table], pa.Table]:
         need = -(-percent * size // 100)
         alone = size - (end - begin)  # shingles nobody shares stand first in the order
         take = np.where(size > 0, size - need + 1 - alone, 0)
-        out = {"ref": ref, "id": pa.array(ident, mask=ident == _NULL_ID), "size": size}
-        lists = lambda ends: [hashes[a:b] if t > 0 else None for a, b, t in zip(begin, ends, take, strict=True)]
-        out["shared"] = pa.array(lists(end), pa.list_(pa.int64()))
-        out["prefix"] = pa.array(lists(begin + take), pa.list_(pa.int64()))
-        out["first"] = pa.array(alone.astype(np.int32))
+        able = take > 0
+        lists = lambda ends: [hashes[a:b] if t else None for a, b, t in zip(begin, ends, able, strict=True)]
+        shared, prefix = lists(end), lists(begin + take)
+        # Texts with equal sets get one number; a shingle of their own tells all others apart.
+        text = [_digest(x) if x is not None and len(x) == n else r for x, n, r in zip(shared, size, ref, strict=True)]
+        out = {"id": pa.array(ident, mask=ident == _NULL_ID), "size": size, "text": pa.array(text, pa.int64())}
+        out["shared"], out["prefix"] = pa.array(shared, pa.list_(pa.int64())), pa.array(prefix, pa.list_(pa.int64()))
+        out["alone"] = pa.array(alone.astype(np.int32))
+        out["family"] = pa.array([None if x is None else _digest(x, n) for x, n in zip(prefix, size, strict=True)], pa.int64())
         return pa.table(out)
 
     return run
 
 
 def _prefixed(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
-    """One row per row of ``docs``: ``ref``, ``id``, ``size`` and, where partners are possible, its shared shingles."""
+    """One row per row of ``docs`` with the size of its set and a number for its ``text``.
+
+    Where partners are possible, also its ``shared`` shingles, rarest first, their ``prefix``
+    and ``family``, a number for documents of the same prefix and size.
+    """
     ids, text = docs[id_col].cast("bigint"), whole_text(docs[text_col])
     repeated = docs.groupBy(ids.alias("id")).agg(F.count("*").alias("n")).where("n > 1 OR id IS NULL")
     # An id that names one row stands for it; otherwise id and text do.
@@ -185,12 +198,61 @@ def _prefixed(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Data
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the candidate pairs ``a``, ``b``, those that are similar enough."""
-    side = lambda x: sets.select(F.col("ref").alias(x), F.col("size").alias(f"{x}_size"), F.col("shared").alias(f"{x}_set"))
+    side = lambda x: sets.select(F.col("text").alias(x), F.col("size").alias(f"{x}_size"), F.col("shared").alias(f"{x}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.col("a_size") + F.col("b_size") - common
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def _candidates(a: DataFrame, b: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts with a common prefix shingle that may be similar, and ``n``, how many they have.
+
+    Their sizes must allow it, and what stands from the first common shingle on must suffice.
+    """
+    side = lambda df, x: df.select("hash", *[F.col(c).alias(f"{x}_{c}") for c in ("text", "part", "size", "pos")])
+    need = F.ceil(percent * (F.col("a_size") + F.col("b_size")) / (100.0 + percent) - 1e-6)
+    rest = F.least(F.col("a_size") - F.col("a_pos"), F.col("b_size") - F.col("b_pos"))
+    alike = (100 * F.col("a_size") >= percent * F.col("b_size")) & (100 * F.col("b_size") >= percent * F.col("a_size"))
+    pairs = side(a, "a").join(side(b, "b"), "hash").where((F.col("a_part") != F.col("b_part")) & alike)
+    return pairs.groupBy(F.col("a_text").alias("a"), F.col("b_text").alias("b")).agg(F.max(rest - need).alias("slack"), F.count("*").alias("n")).where("slack >= 0")
+
+
+def _with_leaders(open_: DataFrame, percent: int, turn: int, leaders: int = 3) -> DataFrame:
+    """Each text with a few texts drawn for the turn that lead the postings it stands in."""
+    who = F.struct("text", "part", "size", "pos")
+    drawn = [F.min_by(who, F.xxhash64(F.lit(turn * leaders + k), "text")) for k in range(leaders)]
+    leading = open_.groupBy("hash").agg(F.array_distinct(F.array(*drawn)).alias("who")).select("hash", F.explode("who").alias("who")).select("hash", "who.*")
+    met = _candidates(open_, leading, percent)
+    best = met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("most"), F.min_by("b", F.xxhash64(F.lit(turn), "b")).alias("x"), F.max_by("b", F.xxhash64(F.lit(turn), "b")).alias("y"))
+    return best.select("a", F.explode(F.array_distinct(F.array("most.b", "x", "y"))).alias("b"))
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect every two similar texts, directly or through others."""
+    families = sets.groupBy("family").agg(F.min(F.struct("text", "size", "prefix", "alone")).alias("head"), F.count("*").alias("members"))
+    entries = families.select("family", "members", "head.size", "head.alone", F.posexplode("head.prefix").alias("pos", "hash"))
+    busy = entries.groupBy("hash").agg(F.sum("members").alias("n")).where("n > 1").select("hash")
+    postings = entries.join(busy, "hash").select("hash", "family", "size", (F.col("pos") + F.col("alone")).alias("pos"))
+    open_ = reliable_checkpoint(postings.join(sets.select("family", "text"), "family").select("hash", "text", F.col("text").alias("part"), "size", "pos"))
+    links, turn = None, 0
+    while True:
+        more = reliable_checkpoint(_verified(_with_leaders(open_, percent, turn), sets, percent))
+        links, turn = more if links is None else links.union(more), turn + 1
+        # What the links so far connect is one part; a posting within one part is done.
+        open_ = moved(open_.drop("part").withColumn("part", F.col("text")), nearer(links), "part")
+        parted = open_.groupBy("hash").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("hash")
+        open_ = reliable_checkpoint(open_.join(parted, "hash").select("hash", "text", "part", "size", "pos"))
+        if more.count() * 10 < open_.select("text").distinct().count() or open_.isEmpty():
+            break
+    # All pairs of texts that are still in different components.
+    parts = components(links)
+    open_ = moved(open_.drop("part").withColumn("part", F.col("text")), parts.select("node", F.col("label").alias("to")), "part")
+    parted = open_.groupBy("hash").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("hash")
+    open_ = reliable_checkpoint(open_.join(parted, "hash"))
+    pairs = _candidates(open_, open_, percent).where("a < b").select("a", "b")
+    return links.union(_verified(pairs, sets, percent))
+
+
 def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The component of near duplicates of every document: one row per row of ``docs``.
 
@@ -201,45 +263,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     null where no row of the component has an id. Other columns of ``docs`` are not read.
     """
     rows = reliable_checkpoint(_prefixed(docs, id_col, text_col, percent))
-    able = rows.where("prefix IS NOT NULL")
-    # Equal sets collapse first; all their shingles are shared.
-    whole = able.where("first = 0").groupBy("size", "shared").agg(F.min("ref").alias("b"))
-    same = able.where("first = 0").join(whole, ["size", "shared"]).select(F.col("ref").alias("a"), "b").distinct()
-    same = reliable_checkpoint(same)
-    sets = able.join(same.where("a != b"), F.col("ref") == F.col("a"), "left_anti").dropDuplicates(["ref"]).select("ref", "size", "shared", "prefix", "first")
-    sets = reliable_checkpoint(sets)
-    groups = sets.groupBy("size", "prefix").agg(F.min("ref").alias("group"), F.count("*").alias("members"))
-    members = reliable_checkpoint(sets.join(groups, ["size", "prefix"]).select("ref", "group"))
-    heads = groups.join(sets.select(F.col("ref").alias("group"), "first"), "group")
-    entries = heads.select("group", "members", "size", F.posexplode("prefix").alias("pos", "hash"), "first")
-    postings = entries.select("hash", "group", "members", "size", (F.col("pos") + F.col("first")).alias("pos"))
-    busy = postings.groupBy("hash").agg(F.sum("members").alias("n"), F.min_by("group", F.xxhash64("group", "hash")).alias("leader")).where("n > 1")
-    postings = reliable_checkpoint(postings.join(busy.select("hash", "leader"), "hash"))
-
-    # Each group meets the two leaders it shares most of its prefix with, each member its group's head.
-    ties = postings.where("group != leader").groupBy("group", "leader").agg(F.count("*").alias("n"))
-    best = ties.groupBy("group").agg(F.max(F.struct("n", "leader")).alias("x"), F.max_by("leader", F.xxhash64("leader")).alias("y"))
-    tries = best.select("group", F.explode(F.array("x.leader", "y")).alias("leader")).select(F.col("group").alias("a"), F.col("leader").alias("b"))
-    tries = tries.union(members.where("ref != group").select("ref", "group")).distinct()
-    links = reliable_checkpoint(_verified(tries, sets, percent))
-    near = components(links)
-
-    # Everything the leaders did not connect: pairs of members from different components.
-    placed = members.join(near, F.col("ref") == F.col("node"), "left").select("ref", "group", F.coalesce("label", "ref").alias("label"))
-    placed = reliable_checkpoint(placed)
-    spread = postings.select("hash", "group", "size", "pos").join(placed, "group")
-    mixed = spread.groupBy("hash").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("hash")
-    open_ = reliable_checkpoint(spread.join(mixed, "hash").select("hash", "ref", "label", "size", "pos"))
-    side = lambda x: open_.select("hash", *[F.col(c).alias(f"{x}_{c}") for c in ("ref", "label", "size", "pos")])
-    need = F.ceil(percent * (F.col("a_size") + F.col("b_size")) / (100.0 + percent) - 1e-6)
-    # No more can be common than what stands from the first common shingle on.
-    rest = F.least(F.col("a_size") - F.col("a_pos"), F.col("b_size") - F.col("b_pos"))
-    alike = (100 * F.col("a_size") >= percent * F.col("b_size")) & (100 * F.col("b_size") >= percent * F.col("a_size"))
-    pairs = side("a").join(side("b"), "hash").where((F.col("a_ref") < F.col("b_ref")) & (F.col("a_label") != F.col("b_label")) & alike)
-    pairs = pairs.groupBy(F.col("a_ref").alias("a"), F.col("b_ref").alias("b")).agg(F.max(rest - need).alias("slack")).where("slack >= 0").select("a", "b")
-    links = links.union(_verified(pairs, sets, percent)).union(same)
-    found = components(links)
-
-    labelled = rows.select("ref", "id", "size").join(found, F.col("ref") == F.col("node"), "left").withColumn("label", F.coalesce("label", "ref"))
+    sets = rows.where("prefix IS NOT NULL").dropDuplicates(["text"]).select("text", "size", "shared", "prefix", "alone", "family")
+    parts = components(_links(sets, percent)).withColumnRenamed("node", "text")
+    labelled = rows.select("id", "size", "text").join(parts, "text", "left").withColumn("label", F.coalesce("label", "text"))
     smallest = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
     return labelled.join(smallest, "label").select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id")
