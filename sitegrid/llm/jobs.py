@@ -8,10 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import sitegrid
-from sitegrid.llm import byte_bpe, exact_dedup, mixing, near_dup, quality, toxicity
-from sitegrid.session import ship_package
+from sitegrid.llm import byte_bpe, chat, exact_dedup, language, mixing, near_dup, quality, token_files, toxicity, urls
+from sitegrid.session import scratch_path, ship_package
 
 
 def tokenizer_file(name: str) -> str:
@@ -56,3 +57,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     ship_package(spark, sitegrid)
     return toxicity.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training text of each of its participants."""
+    return chat.perspectives(_table(spark, folder, "conversations"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep by their URL."""
+    return urls.judge(_table(spark, folder, "pages"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that state one."""
+    ship_package(spark, sitegrid)
+    docs = _table(spark, folder, "documents")
+    return language.identify(docs, language.train(docs))
+
+
+def written_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of every document's token ids, read back from written files."""
+    ship_package(spark, sitegrid)
+    path = scratch_path(spark, "token-files")
+    tokenizer = token_files.load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
+    token_files.write(_table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

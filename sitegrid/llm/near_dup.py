@@ -31,7 +31,8 @@ from sitegrid.llm.components import components, moved, nearer
 from sitegrid.llm.text import ascii_lower, bind, whole_text, words
 from sitegrid.session import reliable_checkpoint
 
-BUCKET_BYTES = 24_000_000  # text per bucket of shingles
+BUCKET_BYTES = 16_000_000  # text per bucket of shingles
+LEADER_ROUNDS = 2
 _NULL_ID = -(2**63)
 
 
@@ -106,7 +107,7 @@ def _deal(buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Reco
             for mine, values in zip(held, new, strict=True):
                 mine.append(values)
             count += len(new[3]) + len(new[0])
-            if count > 3_000_000:
+            if count > 1_500_000:
                 yield flush(*held)
                 held, count = ([], [], [], []), 0
         if count:
@@ -227,6 +228,13 @@ def _with_leaders(open_: DataFrame, percent: int, turn: int, leaders: int = 3) -
     return best.select("a", F.explode(F.array_distinct(F.array("most.b", "x", "y"))).alias("b"))
 
 
+def _still_open(postings: DataFrame, near: DataFrame) -> DataFrame:
+    """The postings that hold texts of different parts, with ``part`` as ``near`` has it."""
+    placed = moved(postings.withColumn("part", F.col("text")), near, "part")
+    parted = placed.groupBy("hash").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("hash")
+    return placed.join(parted, "hash").select("hash", "text", "part", "size", "pos")
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every two similar texts, directly or through others."""
     families = sets.groupBy("family").agg(F.min(F.struct("text", "size", "prefix", "alone")).alias("head"), F.count("*").alias("members"))
@@ -234,21 +242,16 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     busy = entries.groupBy("hash").agg(F.sum("members").alias("n")).where("n > 1").select("hash")
     postings = entries.join(busy, "hash").select("hash", "family", "size", (F.col("pos") + F.col("alone")).alias("pos"))
     open_ = reliable_checkpoint(postings.join(sets.select("family", "text"), "family").select("hash", "text", F.col("text").alias("part"), "size", "pos"))
-    links, turn = None, 0
-    while True:
+    links = None
+    for turn in range(LEADER_ROUNDS):
         more = reliable_checkpoint(_verified(_with_leaders(open_, percent, turn), sets, percent))
-        links, turn = more if links is None else links.union(more), turn + 1
-        # What the links so far connect is one part; a posting within one part is done.
-        open_ = moved(open_.drop("part").withColumn("part", F.col("text")), nearer(links), "part")
-        parted = open_.groupBy("hash").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("hash")
-        open_ = reliable_checkpoint(open_.join(parted, "hash").select("hash", "text", "part", "size", "pos"))
-        if more.count() * 10 < open_.select("text").distinct().count() or open_.isEmpty():
-            break
+        links = more if links is None else links.union(more)
+        if turn < LEADER_ROUNDS - 1:
+            # What the links so far connect is one part; a posting within one part is done.
+            open_ = reliable_checkpoint(_still_open(open_, nearer(links)))
     # All pairs of texts that are still in different components.
     parts = components(links)
-    open_ = moved(open_.drop("part").withColumn("part", F.col("text")), parts.select("node", F.col("label").alias("to")), "part")
-    parted = open_.groupBy("hash").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("hash")
-    open_ = reliable_checkpoint(open_.join(parted, "hash"))
+    open_ = reliable_checkpoint(_still_open(open_, parts.select("node", F.col("label").alias("to"))))
     pairs = _candidates(open_, open_, percent).where("a < b").select("a", "b")
     return links.union(_verified(pairs, sets, percent))
 
