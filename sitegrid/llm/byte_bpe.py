@@ -182,6 +182,8 @@ class ByteBpe:
         owners, counts, pieces, size = [], [], [], 0
         for i, text in enumerate(texts):
             if len(text) > _BATCH_CHARS:
+                yield owners, counts, pieces
+                owners, counts, pieces, size = [], [], [], 0
                 found = (m.group() for m in self.split.finditer(text))
                 while part := list(islice(found, _BATCH_CHARS // 4)):
                     yield [i], [len(part)], part
@@ -218,7 +220,8 @@ class ByteBpe:
             sizes = self.sizes[at]
             upto = np.concatenate([[0], np.cumsum(sizes)])
             ids.append(self.flat[np.repeat(self.starts[at] - upto[:-1], sizes) + np.arange(upto[-1])])
-            ends = np.cumsum(counts, dtype=np.int64)
+            counts = np.array(counts, np.int64)
+            ends = np.cumsum(counts)
             totals[owners] += upto[ends] - upto[ends - counts]
         return np.concatenate(ids), totals
 

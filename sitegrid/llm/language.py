@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,10 +182,11 @@ def identify(docs: DataFrame, tagger: Tagger) -> DataFrame:
     found = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
-    @F.pandas_udf(found)
-    def of(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(found)
+    def of(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            yield pd.DataFrame(list(shared.value.predict(part)), columns=["lang_pred", "score"])
+            names, shares = zip(*shared.value.predict(part.to_pylist()), strict=True) if len(part) else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(shares, pa.float64())], ["lang_pred", "score"])
 
     scored = docs.select(docs["doc_id"], of(docs["text"]).alias("found"))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "found.lang_pred", "found.score")

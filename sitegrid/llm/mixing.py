@@ -153,7 +153,7 @@ class Mix:
     def select(self, docs: DataFrame) -> DataFrame:
         """Adds ``used_by``: the source of every copy the mix takes of a row of ``sized``."""
         cuts = docs.sparkSession.createDataFrame([(list(p), c) for p, c in self.cuts.items()], _CUTS)
-        mine = F.filter("cuts", lambda c: F.col("_at").between(c["first"], c["last"]))
+        mine = F.filter("cuts", lambda c: (F.col("_size") > 0) & F.col("_at").between(c["first"], c["last"]))
         used = F.coalesce(F.transform(mine, lambda c: c["source"]), F.array().cast("array<string>"))
         return docs.join(F.broadcast(cuts), "_pattern", "left").withColumn("used_by", used).drop("cuts")
 

@@ -27,12 +27,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitegrid.llm.components import components, moved, nearer
+from sitegrid.llm.components import components, moved
 from sitegrid.llm.text import ascii_lower, bind, whole_text, words
 from sitegrid.session import reliable_checkpoint
 
 BUCKET_BYTES = 16_000_000  # text per bucket of shingles
-LEADER_ROUNDS = 2
 _NULL_ID = -(2**63)
 
 
@@ -218,13 +217,13 @@ def _candidates(a: DataFrame, b: DataFrame, percent: int) -> DataFrame:
     return pairs.groupBy(F.col("a_text").alias("a"), F.col("b_text").alias("b")).agg(F.max(rest - need).alias("slack"), F.count("*").alias("n")).where("slack >= 0")
 
 
-def _with_leaders(open_: DataFrame, percent: int, turn: int, leaders: int = 3) -> DataFrame:
-    """Each text with a few texts drawn for the turn that lead the postings it stands in."""
+def _with_leaders(open_: DataFrame, percent: int, leaders: int = 4) -> DataFrame:
+    """Each text with a few texts that lead the postings it stands in."""
     who = F.struct("text", "part", "size", "pos")
-    drawn = [F.min_by(who, F.xxhash64(F.lit(turn * leaders + k), "text")) for k in range(leaders)]
+    drawn = [F.min_by(who, F.xxhash64(F.lit(k), "text")) for k in range(leaders)]
     leading = open_.groupBy("hash").agg(F.array_distinct(F.array(*drawn)).alias("who")).select("hash", F.explode("who").alias("who")).select("hash", "who.*")
     met = _candidates(open_, leading, percent)
-    best = met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("most"), F.min_by("b", F.xxhash64(F.lit(turn), "b")).alias("x"), F.max_by("b", F.xxhash64(F.lit(turn), "b")).alias("y"))
+    best = met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("most"), F.min_by("b", F.xxhash64("b")).alias("x"), F.max_by("b", F.xxhash64("b")).alias("y"))
     return best.select("a", F.explode(F.array_distinct(F.array("most.b", "x", "y"))).alias("b"))
 
 
@@ -242,13 +241,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     busy = entries.groupBy("hash").agg(F.sum("members").alias("n")).where("n > 1").select("hash")
     postings = entries.join(busy, "hash").select("hash", "family", "size", (F.col("pos") + F.col("alone")).alias("pos"))
     open_ = reliable_checkpoint(postings.join(sets.select("family", "text"), "family").select("hash", "text", F.col("text").alias("part"), "size", "pos"))
-    links = None
-    for turn in range(LEADER_ROUNDS):
-        more = reliable_checkpoint(_verified(_with_leaders(open_, percent, turn), sets, percent))
-        links = more if links is None else links.union(more)
-        if turn < LEADER_ROUNDS - 1:
-            # What the links so far connect is one part; a posting within one part is done.
-            open_ = reliable_checkpoint(_still_open(open_, nearer(links)))
+    links = reliable_checkpoint(_verified(_with_leaders(open_, percent), sets, percent))
     # All pairs of texts that are still in different components.
     parts = components(links)
     open_ = reliable_checkpoint(_still_open(open_, parts.select("node", F.col("label").alias("to"))))

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +91,8 @@ def _swaps(texts: Sequence[str], groups: Sequence[Sequence[str]]) -> Counter:
 def fit(texts: Sequence[str], labels: Sequence[int], penalty: float = 1.0, groups: Sequence[Sequence[str]] = IDENTITY_TERMS, rounds: int = 400) -> Model:
     """A model for labels 1 (toxic) and 0; ``penalty`` weighs the squared score changes of swaps.
 
-    Both labels count alike, however rare one is. Without examples of both, every text gets
+    Toxic examples have a quarter of the weight, however rare they are, and features only ever
+    speak for toxicity: a text without a telling word is clean. Without examples of both, every text gets
     the same score: 0 where all or none are clean, else 1.
     """
     y = np.array(labels, float)
@@ -109,7 +110,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], penalty: float = 1.0, group
         np.add.at(change[i], [at[f] for f in features(term)], 1)
         np.add.at(change[i], [at[f] for f in features(other)], -1)
     often = np.array(list(swaps.values()), float) / max(sum(swaps.values()), 1)
-    each = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
+    each = np.where(y == 1, 0.25 / y.sum(), 0.75 / (len(y) - y.sum()))
     w, bias, speed, scale = np.zeros(len(names)), 0.0, np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for turn in range(1, rounds + 1):
         p = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[col], len(rows)) + bias, -30, 30)))
@@ -118,7 +119,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], penalty: float = 1.0, group
         slope = np.append(slope, off.sum())
         speed, scale = 0.9 * speed + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         step = 0.1 * (speed / (1 - 0.9**turn)) / (np.sqrt(scale / (1 - 0.99**turn)) + 1e-8)
-        w, bias = w - step[:-1], bias - step[-1]
+        w, bias = np.maximum(w - step[:-1], 0), bias - step[-1]
     return Model({f: float(x) for f, x in zip(names, w, strict=True) if abs(x) > 1e-6}, float(bias))
 
 
@@ -140,10 +141,10 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 6000, penalty: fl
 def score(docs: DataFrame, model: Model, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The given columns of every row of ``docs`` and the ``score`` of its whole text, 0 to 1."""
 
-    @F.pandas_udf("double")
-    def of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def of(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            yield pd.Series(model.score(part), dtype="float64")
+            yield pa.array(model.score(part.to_pylist()))
 
     return docs.select(*[docs[c] for c in columns], of(whole_text(docs["text"])).alias("score"))
 

@@ -99,11 +99,12 @@ def _limit(scored: DataFrame) -> float:
     allow, block = (sum(r[v] for r in rows) for v in ("allow", "block"))
     if not allow or not block:
         return 0.0
-    best, limit, lost, caught = 1.0, 0.0, 0, 0
+    best, limit, lost, caught, below = 1.0, 0.0, 0, 0, rows[0]["ratio"]
     for r in rows:
-        error = lost / allow + 1 - caught / block
-        if (error, abs(r["ratio"])) < (best, abs(limit)):
-            best, limit = error, r["ratio"] - 0.005
+        between, error = (below + r["ratio"]) / 2, lost / allow + 1 - caught / block
+        if (error, abs(between)) < (best, abs(limit)):
+            best, limit = error, between
+        below = r["ratio"]
         lost, caught = lost + r["allow"], caught + r["block"]
     return limit
 
