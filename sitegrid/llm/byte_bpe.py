@@ -28,9 +28,9 @@ from sitegrid.llm.text import whole_text
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = np.int32(2**31 - 1)
-_SLICE = 4_000_000
-_BATCH_CHARS = 1_000_000
-_KEPT_PIECES = 600_000
+_SLICE = 1_000_000
+_BATCH_CHARS = 500_000
+_KEPT_PIECES = 300_000
 
 
 def parse_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -83,7 +83,11 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.ranks = ranks
-        self.tokens = {r: t for t, r in ranks.items()}
+        tokens = sorted(ranks, key=ranks.__getitem__)
+        self.token_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_sizes[[ranks[t] for t in tokens]] = [len(t) for t in tokens]
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.pairs = PairTable(ranks)
         self.split = regex.compile(split)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
@@ -225,8 +229,13 @@ class ByteBpe:
             totals[owners] += upto[ends] - upto[ends - counts]
         return np.concatenate(ids), totals
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that the ids stand for, one token after another."""
+        sizes = self.token_sizes[ids]
+        upto = np.cumsum(sizes)
+        if not len(ids):
+            return np.empty(0, np.uint8)
+        return self.token_bytes[np.repeat(self.token_starts[ids] - upto + sizes, sizes) + np.arange(upto[-1])]
 
 
 def _column_from_lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -268,8 +277,13 @@ def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(ranks.value)
         for batch in _slices(batches, 2):
-            texts = [None if x is None else bpe.decode(x) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+            lists = batch.column(1)
+            ids, counts = lists.flatten().to_numpy(), pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            upto = np.concatenate([[0], np.cumsum(bpe.token_sizes[ids])])
+            ends = np.cumsum(counts, dtype=np.int64)
+            data, missing = bpe.decode(ids).tobytes(), lists.is_null().to_pylist()
+            texts = [None if no else data[a:b] for a, b, no in zip(upto[ends - counts], upto[ends], missing, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     sized = encoded.select("doc_id", "ids", F.size("ids").alias("size"))
     return sized.mapInArrow(run, T.StructType([encoded.schema["doc_id"], encoded.schema["ids"], T.StructField("decoded", T.BinaryType())]))
