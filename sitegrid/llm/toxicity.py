@@ -66,12 +66,17 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(np.array(total, float) + self.bias, -30, 30)))
 
 
-def _telling(rows: Sequence[set[str]], labels: np.ndarray, least: float) -> list[str]:
+def _telling(texts: Sequence[str], labels: np.ndarray, least: float) -> list[str]:
     """Features whose share differs between the labels beyond chance (G-test statistic)."""
     toxic, clean = Counter(), Counter()
-    for held, y in zip(rows, labels, strict=True):
-        (toxic if y else clean).update(held)
-    names = sorted(f for f in {**toxic, **clean} if toxic[f] + clean[f] > 2)
+    for text, y in zip(texts, labels, strict=True):
+        if y:
+            toxic.update(_held(text))
+    often = {f for f, n in toxic.items() if n > 2}  # only features of toxic texts can speak for toxicity
+    for text, y in zip(texts, labels, strict=True):
+        if not y:
+            clean.update(_held(text) & often)
+    names = sorted(often)
     if not names:
         return []
     a, b = (np.array([c[f] for f in names], float) for c in (toxic, clean))
@@ -98,13 +103,12 @@ def fit(texts: Sequence[str], labels: Sequence[int], penalty: float = 1.0, group
     y = np.array(labels, float)
     if y.size == 0 or y.min() == y.max():
         return Model({}, 30.0 if y.size and y[0] else -30.0)
-    rows = [_held(t) for t in texts]
     swaps = _swaps(texts, groups)
     terms = {f for pair in swaps for w in pair for f in features(w)}
-    names = sorted(set(_telling(rows, y, 20.0)) | terms)
+    names = sorted(set(_telling(texts, y, 20.0)) | terms)
     at = {f: i for i, f in enumerate(names)}
-    cols = [np.fromiter((at[f] for f in held if f in at), np.int64) for held in rows]
-    col, row = np.concatenate(cols), np.repeat(np.arange(len(rows)), list(map(len, cols)))
+    cols = [np.fromiter((at[f] for f in held if f in at), np.int64) for held in map(_held, texts)]
+    col, row = np.concatenate(cols), np.repeat(np.arange(len(cols)), list(map(len, cols)))
     change = np.zeros((len(swaps), len(names)))
     for i, (term, other) in enumerate(swaps):
         np.add.at(change[i], [at[f] for f in features(term)], 1)
@@ -113,7 +117,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], penalty: float = 1.0, group
     each = np.where(y == 1, 0.25 / y.sum(), 0.75 / (len(y) - y.sum()))
     w, bias, speed, scale = np.zeros(len(names)), 0.0, np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for turn in range(1, rounds + 1):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[col], len(rows)) + bias, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[col], len(cols)) + bias, -30, 30)))
         off = each * (p - y)
         slope = np.bincount(col, off[row], len(names)) + 1e-4 * w + 2 * penalty * (often * (change @ w)) @ change
         slope = np.append(slope, off.sum())
@@ -128,7 +132,7 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 6000, penalty: float = 1.0) -> Model:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000, penalty: float = 1.0) -> Model:
     """Fits a model on labelled documents that are not held out, ``per_class`` of each label at most."""
     known = labels.where(~is_held_out(labels["doc_id"]) & labels["toxic"].isin(0, 1)).select("doc_id", "toxic")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
