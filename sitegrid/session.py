@@ -62,20 +62,9 @@ def bounded_broadcast(df: DataFrame, upper_bound_rows: int, max_rows: int = BROA
     return df
 
 
-_BOUNDS: "weakref.WeakKeyDictionary[SparkSession, dict[tuple[int, int], int]]" = weakref.WeakKeyDictionary()
-
-
 def row_bound(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
-    """Rows of ``df``, counted only up to ``max_rows + 1``.
-
-    Counts are remembered per session for plans with the same meaning, so the same bound
-    is not recounted by every query of a job.
-    """
-    per = _BOUNDS.setdefault(df.sparkSession, {})
-    key = (df.semanticHash(), max_rows)
-    if key not in per:
-        per[key] = df.limit(max_rows + 1).count()
-    return per[key]
+    """Rows of ``df`` as they are now, counted only up to ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

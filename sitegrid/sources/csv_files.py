@@ -8,6 +8,9 @@ quotes and line breaks (``multiLine``), and text is kept byte for byte (no trimm
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +18,8 @@ from pyspark.sql import types as T
 from sitegrid.functions.text import null_na
 from sitegrid.session import bounded_broadcast, row_bound
 
-# Positional columns read per record; a wider sheet is read up to this many cells.
-MAX_COLUMNS = 64
+# Positional columns read per record at least; wider sheets raise it.
+MIN_COLUMNS = 64
 UTF8 = "UTF-8"
 WINDOWS_1252 = "windows-1252"
 
@@ -25,14 +28,29 @@ def _positional_schema(n: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(n)])
 
 
+def sheet_width(spark: SparkSession, paths: list[str] | str) -> int:
+    """A number of columns that no sheet exceeds: one more than the most commas on a line."""
+    most = spark.read.text(paths).agg(F.max(F.size(F.split("value", ","))).alias("n")).first()["n"]
+    return max(MIN_COLUMNS, most or 0)
+
+
+def literal_path(file_path: str) -> str:
+    """The path of a file from its ``_metadata.file_path``, safe to read again.
+
+    Spaces and the like come percent-encoded there, and readers take brackets for patterns.
+    """
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(file_path))
+
+
 def read_csv_cells(
-    spark: SparkSession, paths: list[str] | str, encoding: str = UTF8, max_columns: int = MAX_COLUMNS
+    spark: SparkSession, paths: list[str] | str, encoding: str = UTF8, max_columns: int | None = None
 ) -> DataFrame:
     """(file_path, record_no, header, cells): one row per data record of every file.
 
     ``record_no`` counts a file's data records from 1 in file order; ``header`` is the
     file's first record and ``cells`` the record's values, both as arrays.
     """
+    max_columns = max_columns or sheet_width(spark, paths)
     reader = (
         spark.read.schema(_positional_schema(max_columns))
         .option("header", False)
@@ -41,6 +59,7 @@ def read_csv_cells(
         .option("escape", '"')
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
+        .option("maxColumns", max_columns + 1)
     )
     scan = reader.csv(paths)
     n_files = len(scan.inputFiles())
@@ -76,7 +95,7 @@ def scan_csv(
     paths: list[str] | str,
     fields: list[str],
     encoding: str = UTF8,
-    max_columns: int = MAX_COLUMNS,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Vendor CSVs as all-string rows: ``file_id`` from the file name, ``row_no`` from its column.
 
@@ -99,7 +118,7 @@ def file_encodings(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
 
 def scan_csv_fallback(
-    spark: SparkSession, paths: list[str], fields: list[str], max_columns: int = MAX_COLUMNS
+    spark: SparkSession, paths: list[str], fields: list[str], max_columns: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Scan CSVs choosing UTF-8 or Windows-1252 per file; returns (rows, encodings).
 
@@ -112,7 +131,7 @@ def scan_csv_fallback(
     # Windows-1252 is one of the JVM charsets that CSV reads only with this switch on.
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     for encoding in (UTF8, WINDOWS_1252):
-        group = sorted(p for p, e in chosen.items() if e == encoding)
+        group = sorted(literal_path(p) for p, e in chosen.items() if e == encoding)
         if group:
             parts.append(scan_csv(spark, group, fields, encoding, max_columns))
     if not parts:

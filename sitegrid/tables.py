@@ -1,13 +1,11 @@
 """Access to the inventory tables of one folder (one Parquet dataset per table).
 
-``tables(spark, folder)`` returns one ``Tables`` per session and folder, so a job that
-composes several queries reads each table's footer once and reuses derived plans
-(``memo``) instead of rebuilding them. Only plans are kept, never data.
+``tables(spark, folder)`` returns new readers at each call, so a long session sees rows that
+arrive. Within one ``Tables`` derived plans are reused (``memo``); only plans are kept.
 """
 
 from __future__ import annotations
 
-import weakref
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +24,6 @@ TABLE_NAMES = (
     "run_log_lines",
 )
 
-_BY_SESSION: "weakref.WeakKeyDictionary[SparkSession, dict[str, Tables]]" = weakref.WeakKeyDictionary()
-
 
 class Tables:
     """Lazy readers for ``<folder>/<name>.parquet`` with a per-instance plan memo."""
@@ -56,9 +52,5 @@ class Tables:
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:
-    """The shared ``Tables`` of ``folder`` for this session."""
-    per = _BY_SESSION.setdefault(spark, {})
-    key = folder.rstrip("/")
-    if key not in per:
-        per[key] = Tables(spark, key)
-    return per[key]
+    """Readers for the tables of ``folder`` as they are now, files added since included."""
+    return Tables(spark, folder.rstrip("/"))
