@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitegrid.session import reliable_checkpoint
+from sitegrid.session import scratch_path
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared scratch folder, read back.
+
+    Steps that repeat start from files: a checkpoint would carry the conditions of all earlier
+    steps into the next plan, which grows beyond measure within ten rounds.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def nearer(links: DataFrame, turn: int = 0) -> DataFrame:
@@ -30,19 +41,19 @@ def moved(rows: DataFrame, near: DataFrame, column: str) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for every node of ``links`` (columns ``a`` and ``b``, both bigint).
+    """``node`` and ``to`` for every node of ``links`` (columns ``a`` and ``b``, both bigint).
 
-    Two nodes have the same label when links connect them. In each round the nodes move to a
+    Two nodes go to the same one when links connect them. In each round the nodes move to a
     neighbour, and the links between what is left go on; a star is done in two rounds, a long
     chain loses a fixed share in each.
     """
-    start = links = reliable_checkpoint(links.where("a != b").select("a", "b").distinct())
+    start = links = written(links.where("a != b").select("a", "b").distinct())
     moves: list[DataFrame] = []
     while not links.isEmpty():
-        near = reliable_checkpoint(nearer(links, len(moves)))
+        near = written(nearer(links, len(moves)))
         moves.append(near)
-        links = reliable_checkpoint(moved(moved(links, near, "a"), near, "b").where("a != b").distinct())
-    labels = start.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
+        links = written(moved(moved(links, near, "a"), near, "b").where("a != b").distinct())
+    labels = start.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("to", F.col("node"))
     for near in moves:
-        labels = moved(labels, near, "label")
+        labels = moved(labels, near, "to")
     return labels

@@ -27,9 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitegrid.llm.components import components, moved
+from sitegrid.llm.components import components, moved, written
 from sitegrid.llm.text import ascii_lower, bind, whole_text, words
-from sitegrid.session import reliable_checkpoint
 
 BUCKET_BYTES = 16_000_000  # text per bucket of shingles
 _NULL_ID = -(2**63)
@@ -234,19 +233,18 @@ def _still_open(postings: DataFrame, near: DataFrame) -> DataFrame:
     return placed.join(parted, "hash").select("hash", "text", "part", "size", "pos")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect every two similar texts, directly or through others."""
+def _grouped(sets: DataFrame, percent: int) -> list[DataFrame]:
+    """Where texts go, in two moves, so that texts end up together when similarities connect them."""
     families = sets.groupBy("family").agg(F.min(F.struct("text", "size", "prefix", "alone")).alias("head"), F.count("*").alias("members"))
     entries = families.select("family", "members", "head.size", "head.alone", F.posexplode("head.prefix").alias("pos", "hash"))
     busy = entries.groupBy("hash").agg(F.sum("members").alias("n")).where("n > 1").select("hash")
     postings = entries.join(busy, "hash").select("hash", "family", "size", (F.col("pos") + F.col("alone")).alias("pos"))
-    open_ = reliable_checkpoint(postings.join(sets.select("family", "text"), "family").select("hash", "text", F.col("text").alias("part"), "size", "pos"))
-    links = reliable_checkpoint(_verified(_with_leaders(open_, percent), sets, percent))
+    open_ = written(postings.join(sets.select("family", "text"), "family").select("hash", "text", F.col("text").alias("part"), "size", "pos"))
+    near = written(components(_verified(_with_leaders(open_, percent), sets, percent)))
     # All pairs of texts that are still in different components.
-    parts = components(links)
-    open_ = reliable_checkpoint(_still_open(open_, parts.select("node", F.col("label").alias("to"))))
-    pairs = _candidates(open_, open_, percent).where("a < b").select("a", "b")
-    return links.union(_verified(pairs, sets, percent))
+    open_ = written(_still_open(open_, near))
+    pairs = _verified(_candidates(open_, open_, percent).where("a < b").select("a", "b"), sets, percent)
+    return [near, components(moved(moved(pairs, near, "a"), near, "b"))]
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -258,9 +256,10 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     that repeat an id are documents of their own; a null id never names a component, so it is
     null where no row of the component has an id. Other columns of ``docs`` are not read.
     """
-    rows = reliable_checkpoint(_prefixed(docs, id_col, text_col, percent))
+    rows = written(_prefixed(docs, id_col, text_col, percent))
     sets = rows.where("prefix IS NOT NULL").dropDuplicates(["text"]).select("text", "size", "shared", "prefix", "alone", "family")
-    parts = components(_links(sets, percent)).withColumnRenamed("node", "text")
-    labelled = rows.select("id", "size", "text").join(parts, "text", "left").withColumn("label", F.coalesce("label", "text"))
+    labelled = rows.select("id", "size", F.col("text").alias("label"))
+    for move in _grouped(sets, percent):
+        labelled = moved(labelled, move, "label")
     smallest = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
     return labelled.join(smallest, "label").select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id")
