@@ -206,20 +206,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _candidates(a: DataFrame, b: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts with a common prefix shingle that may be similar, and ``n``, how many they have.
 
-    Their sizes must allow it, and what stands from the first common shingle on must suffice.
+    Their sizes must allow it, and what stands from the common shingle on must suffice: it does
+    at the first one of every similar pair.
     """
     side = lambda df, x: df.select("hash", *[F.col(c).alias(f"{x}_{c}") for c in ("text", "part", "size", "pos")])
     need = F.ceil(percent * (F.col("a_size") + F.col("b_size")) / (100.0 + percent) - 1e-6)
     rest = F.least(F.col("a_size") - F.col("a_pos"), F.col("b_size") - F.col("b_pos"))
-    alike = (100 * F.col("a_size") >= percent * F.col("b_size")) & (100 * F.col("b_size") >= percent * F.col("a_size"))
-    pairs = side(a, "a").join(side(b, "b"), "hash").where((F.col("a_part") != F.col("b_part")) & alike)
-    return pairs.groupBy(F.col("a_text").alias("a"), F.col("b_text").alias("b")).agg(F.max(rest - need).alias("slack"), F.count("*").alias("n")).where("slack >= 0")
+    pairs = side(a, "a").join(side(b, "b"), "hash").where((F.col("a_part") != F.col("b_part")) & (rest >= need))
+    return pairs.groupBy(F.col("a_text").alias("a"), F.col("b_text").alias("b")).agg(F.count("*").alias("n"))
 
 
-def _with_leaders(open_: DataFrame, percent: int, leaders: int = 4) -> DataFrame:
+def _with_leaders(open_: DataFrame, percent: int, turn: int = 0, leaders: int = 4) -> DataFrame:
     """Each text with a few texts that lead the postings it stands in."""
     who = F.struct("text", "part", "size", "pos")
-    drawn = [F.min_by(who, F.xxhash64(F.lit(k), "text")) for k in range(leaders)]
+    drawn = [F.min_by(who, F.xxhash64(F.lit(turn * leaders + k), "text")) for k in range(leaders)]
     leading = open_.groupBy("hash").agg(F.array_distinct(F.array(*drawn)).alias("who")).select("hash", F.explode("who").alias("who")).select("hash", "who.*")
     met = _candidates(open_, leading, percent)
     best = met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("most"), F.min_by("b", F.xxhash64("b")).alias("x"), F.max_by("b", F.xxhash64("b")).alias("y"))
