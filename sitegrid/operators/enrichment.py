@@ -4,7 +4,8 @@ The service is any Python callable ``fn(records) -> results`` taking a list of s
 records (dicts of the input columns) and returning one result dict per record with
 ``billboard_id``, ``status`` and ``profile``, ``error`` or ``message``. It runs on executors,
 one call per batch, with retries; a batch that still fails yields one ``error`` result per
-input record, with the record attached, and the job continues.
+input record, with the record attached, and the job continues. So does a record the service
+leaves out of its answer.
 
 Batch numbering is exact and consecutive per file, yet never sorts a whole file in one
 task: rows are ranked inside fixed ``row_no`` blocks and shifted by the row counts of the
@@ -31,6 +32,7 @@ RETRIES = 3
 RANK_BLOCK = 4096
 SKIP_MESSAGE = "Already exists in database"
 FAILED_BATCH_PREFIX = "Batch failed after retries: "
+NO_ANSWER = "No result returned"
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -155,9 +157,28 @@ def enrich_batches(
         results, err = _call_with_retries(fn, records, retries, retry_delay_s)
         file_id = int(pdf["file_id"].iloc[0])
         batch_id = int(pdf["batch_id"].iloc[0])
+        reason = FAILED_BATCH_PREFIX + str(err) if results is None else NO_ANSWER
+        pos_of = {rec.get("billboard_id"): int(p) for p, rec in zip(pdf["position"].tolist(), records)}
         rows = []
-        if results is None:
-            for pos, rec in zip(pdf["position"].tolist(), records):
+        for res in results or []:
+            bid = res.get("billboard_id")
+            profile = res.get("profile")
+            rows.append(
+                {
+                    "file_id": file_id,
+                    "batch_id": batch_id,
+                    "position": pos_of.get(bid),
+                    "billboard_id": bid,
+                    "status": res.get("status"),
+                    "profile": profile if profile is None or isinstance(profile, str) else json.dumps(profile),
+                    "error": res.get("error"),
+                    "message": res.get("message"),
+                    "input": json.dumps(res["input"], default=str) if res.get("input") is not None else None,
+                }
+            )
+        answered = {row["billboard_id"] for row in rows}
+        for pos, rec in zip(pdf["position"].tolist(), records):
+            if rec.get("billboard_id") not in answered:
                 rows.append(
                     {
                         "file_id": file_id,
@@ -166,40 +187,21 @@ def enrich_batches(
                         "billboard_id": rec.get("billboard_id"),
                         "status": "error",
                         "profile": None,
-                        "error": FAILED_BATCH_PREFIX + str(err),
+                        "error": reason,
                         "message": None,
                         "input": json.dumps(rec, default=str),
                     }
                 )
-        else:
-            pos_of = {rec.get("billboard_id"): int(p) for p, rec in zip(pdf["position"].tolist(), records)}
-            for res in results:
-                bid = res.get("billboard_id")
-                profile = res.get("profile")
-                rows.append(
-                    {
-                        "file_id": file_id,
-                        "batch_id": batch_id,
-                        "position": pos_of.get(bid),
-                        "billboard_id": bid,
-                        "status": res.get("status"),
-                        "profile": profile if profile is None or isinstance(profile, str) else json.dumps(profile),
-                        "error": res.get("error"),
-                        "message": res.get("message"),
-                        "input": json.dumps(res["input"], default=str) if res.get("input") is not None else None,
-                    }
-                )
         return pd.DataFrame(rows, columns=RESULT_SCHEMA.fieldNames())
 
     ship_package(batched.sparkSession, sitegrid)
     return batched.select(*keep).groupBy("file_id", "batch_id").applyInPandas(call, RESULT_SCHEMA)
 
 
-def finished_batches(results: DataFrame) -> DataFrame:
-    """(file_id, batch_id) pairs that already have results."""
-    return results.select("file_id", "batch_id").where(F.col("batch_id").isNotNull()).distinct()
+def pending_sites(batched: DataFrame, results: DataFrame) -> DataFrame:
+    """Batched rows whose site has no result yet.
 
-
-def pending_batches(batched: DataFrame, results: DataFrame) -> DataFrame:
-    """Batched rows whose batch has no results yet."""
-    return batched.join(finished_batches(results), ["file_id", "batch_id"], "left_anti")
+    Sites are compared, not batch numbers: those shift once finished profiles are stored.
+    """
+    done = results.select("file_id", "billboard_id").distinct()
+    return batched.join(done, ["file_id", "billboard_id"], "left_anti")

@@ -111,16 +111,16 @@ def resume_enrichment(
     results_dir: str,
     retries: int = enr.RETRIES,
 ) -> DataFrame:
-    """Enrich only batches without results in ``results_dir``, append them, return all results.
+    """Enrich only sites without results in ``results_dir``, append them, return all results.
 
-    The results folder is the record of finished batches: a restart after a stop repeats no
-    finished batch, and a batch's results are appended by one committed write or not at all.
+    The results folder is the record of finished sites: a restart after a stop repeats none of
+    them, also when the profile store has grown since, and a batch's results are appended by one committed write or not at all.
     """
     batched = batched_input(tables(spark, folder))
     if path_exists(spark, results_dir):
         done = spark.read.parquet(results_dir)
-        # Settle which batches are pending before anything is appended to the same folder.
-        todo = reliable_checkpoint(enr.pending_batches(batched, done))
+        # Settle which sites are pending before anything is appended to the same folder.
+        todo = reliable_checkpoint(enr.pending_sites(batched, done))
     else:
         todo = batched
     new = enr.enrich_batches(todo, fn, ["file_id", *PROFILE_INPUT], retries)

@@ -59,6 +59,25 @@ def test_failed_batch_yields_error_rows(spark):
     assert {r["batch_id"] for r in out if r["status"] == "error"} == {3}
 
 
+def test_sites_left_out_of_an_answer_yield_error_rows(spark):
+    def service(records):
+        # Made-up profile service for the test: answers the first site of a batch, and nothing for batch S7-S9.
+        return [{"billboard_id": r["billboard_id"], "status": "success", "profile": "{}"} for r in records[:1] if r["billboard_id"] != "S7"]
+
+    out = enr.enrich_batches(_batched(spark), service, ["file_id", "billboard_id", "city"]).collect()
+    assert sorted((r["billboard_id"], r["status"]) for r in out) == [(f"S{i}", "success" if i in (1, 4) else "error") for i in range(1, 10)]
+    assert {r["error"] for r in out if r["status"] == "error"} == {enr.NO_ANSWER}
+
+
+def test_pending_sites_after_batch_numbers_shift(spark):
+    batched = _batched(spark)
+    done = batched.where("batch_id = 1").select("file_id", "batch_id", "billboard_id")
+    # The first batch is stored by now, so the remaining sites are numbered from 1 again.
+    again = enr.assign_batches(batched.where("batch_id > 1").drop("batch_id", "position"), 3)
+    assert sorted(r["billboard_id"] for r in enr.pending_sites(again, done).collect()) == [f"S{i}" for i in range(4, 10)]
+    assert enr.pending_sites(batched, done).count() == 6
+
+
 def test_batch_payloads_hold_records_in_order(spark):
     out = enr.batch_payloads(_batched(spark), ["billboard_id", "city"]).orderBy("batch_id").collect()
     body = json.loads(out[0]["payload"])
