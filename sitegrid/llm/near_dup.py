@@ -6,7 +6,8 @@
    have no partner and is done.
 3. The others order their shingles rarest first. Two documents that are similar enough share
    one of the first few, their prefix. Documents with the same prefix and size form a group,
-   and only groups are matched.
+   and only groups are matched. A small bitmap of each set bounds how alike two documents can
+   be, so most that merely share a passage are never paired.
 4. Members of matched groups are verified by their whole shared sets. Groups are first
    matched with a few leaders; what that already connects needs no further comparison, so a
    family of thousands of near copies costs no product of its members. All pairs between
@@ -31,6 +32,7 @@ from sitegrid.llm.components import components, moved, written
 from sitegrid.llm.text import ascii_lower, bind, whole_text, words
 
 BUCKET_BYTES = 16_000_000  # text per bucket of shingles
+MARKS = 8  # 64-bit words of a text's parity bitmap
 _NULL_ID = -(2**63)
 
 
@@ -141,7 +143,21 @@ def _shared(buckets: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-_PREFIXED = "id bigint, size bigint, text bigint, shared array<bigint>, prefix array<bigint>, alone int, family bigint"
+_PREFIXED = "id bigint, size bigint, text bigint, shared array<bigint>, prefix array<bigint>, alone int, family bigint, marks array<bigint>"
+
+
+def _marks(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Parity bitmaps of the sets ``hashes[begin:end]``, one row each.
+
+    Every shingle flips one bit, so two bitmaps differ in no more bits than their sets do in
+    shingles.
+    """
+    bits, word = np.left_shift(np.uint64(1), (hashes & 63).astype(np.uint64)), (hashes >> 6) % MARKS
+    out = np.empty((len(begin), MARKS), np.int64)
+    for k in range(MARKS):
+        upto = np.bitwise_xor.accumulate(np.concatenate([np.zeros(1, np.uint64), np.where(word == k, bits, np.uint64(0))]))
+        out[:, k] = (upto[begin] ^ upto[end]).view(np.int64)
+    return out
 
 
 def _digest(values: np.ndarray, *more: int) -> int:
@@ -172,6 +188,8 @@ def _prefixes(percent: int) -> Callable[[pa.Table], pa.Table]:
         out["shared"], out["prefix"] = pa.array(shared, pa.list_(pa.int64())), pa.array(prefix, pa.list_(pa.int64()))
         out["alone"] = pa.array(alone.astype(np.int32))
         out["family"] = pa.array([None if x is None else _digest(x, n) for x, n in zip(prefix, size, strict=True)], pa.int64())
+        places = pa.array(np.arange(len(ref) + 1, dtype=np.int32) * MARKS)
+        out["marks"] = pa.ListArray.from_arrays(places, pa.array(_marks(hashes, begin, np.where(able, end, begin)).ravel()))
         return pa.table(out)
 
     return run
@@ -203,22 +221,30 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * union).select("a", "b")
 
 
+POSTING = ("text", "part", "size", "pos", "alone", "marks")  # what stands under a prefix shingle
+
+
 def _candidates(a: DataFrame, b: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts with a common prefix shingle that may be similar, and ``n``, how many they have.
 
     Their sizes must allow it, and what stands from the common shingle on must suffice: it does
-    at the first one of every similar pair.
+    at the first one of every similar pair. Nor may their sets differ in too many shingles: in
+    all that only one document holds, and in one at least for each bit their bitmaps differ in.
     """
-    side = lambda df, x: df.select("hash", *[F.col(c).alias(f"{x}_{c}") for c in ("text", "part", "size", "pos")])
+    side = lambda df, x: df.select("hash", *[F.col(c).alias(f"{x}_{c}") for c in POSTING])
     need = F.ceil(percent * (F.col("a_size") + F.col("b_size")) / (100.0 + percent) - 1e-6)
     rest = F.least(F.col("a_size") - F.col("a_pos"), F.col("b_size") - F.col("b_pos"))
-    pairs = side(a, "a").join(side(b, "b"), "hash").where((F.col("a_part") != F.col("b_part")) & (rest >= need))
+    apart = F.col("a_alone") + F.col("b_alone")
+    for k in range(MARKS):
+        apart += F.bit_count(F.get("a_marks", F.lit(k)).bitwiseXOR(F.get("b_marks", F.lit(k))))
+    alike = (rest >= need) & (apart <= F.col("a_size") + F.col("b_size") - 2 * need)
+    pairs = side(a, "a").join(side(b, "b"), "hash").where((F.col("a_part") != F.col("b_part")) & alike)
     return pairs.groupBy(F.col("a_text").alias("a"), F.col("b_text").alias("b")).agg(F.count("*").alias("n"))
 
 
 def _with_leaders(open_: DataFrame, percent: int, turn: int = 0, leaders: int = 4) -> DataFrame:
     """Each text with a few texts that lead the postings it stands in."""
-    who = F.struct("text", "part", "size", "pos")
+    who = F.struct(*POSTING)
     drawn = [F.min_by(who, F.xxhash64(F.lit(turn * leaders + k), "text")) for k in range(leaders)]
     leading = open_.groupBy("hash").agg(F.array_distinct(F.array(*drawn)).alias("who")).select("hash", F.explode("who").alias("who")).select("hash", "who.*")
     met = _candidates(open_, leading, percent)
@@ -230,7 +256,7 @@ def _still_open(postings: DataFrame, near: DataFrame) -> DataFrame:
     """The postings that hold texts of different parts, with ``part`` as ``near`` has it."""
     placed = moved(postings.withColumn("part", F.col("text")), near, "part")
     parted = placed.groupBy("hash").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("hash")
-    return placed.join(parted, "hash").select("hash", "text", "part", "size", "pos")
+    return placed.join(parted, "hash").select("hash", *POSTING)
 
 
 def _grouped(sets: DataFrame, percent: int) -> list[DataFrame]:
@@ -238,8 +264,8 @@ def _grouped(sets: DataFrame, percent: int) -> list[DataFrame]:
     families = sets.groupBy("family").agg(F.min(F.struct("text", "size", "prefix", "alone")).alias("head"), F.count("*").alias("members"))
     entries = families.select("family", "members", "head.size", "head.alone", F.posexplode("head.prefix").alias("pos", "hash"))
     busy = entries.groupBy("hash").agg(F.sum("members").alias("n")).where("n > 1").select("hash")
-    postings = entries.join(busy, "hash").select("hash", "family", "size", (F.col("pos") + F.col("alone")).alias("pos"))
-    open_ = written(postings.join(sets.select("family", "text"), "family").select("hash", "text", F.col("text").alias("part"), "size", "pos"))
+    postings = entries.join(busy, "hash").select("hash", "family", "size", "alone", (F.col("pos") + F.col("alone")).alias("pos"))
+    open_ = written(postings.join(sets.select("family", "text", "marks"), "family").withColumn("part", F.col("text")).select("hash", *POSTING))
     near = written(components(_verified(_with_leaders(open_, percent), sets, percent)))
     # All pairs of texts that are still in different components.
     open_ = written(_still_open(open_, near))
@@ -257,7 +283,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     null where no row of the component has an id. Other columns of ``docs`` are not read.
     """
     rows = written(_prefixed(docs, id_col, text_col, percent))
-    sets = rows.where("prefix IS NOT NULL").dropDuplicates(["text"]).select("text", "size", "shared", "prefix", "alone", "family")
+    sets = rows.where("prefix IS NOT NULL").dropDuplicates(["text"]).select("text", "size", "shared", "prefix", "alone", "family", "marks")
     labelled = rows.select("id", "size", F.col("text").alias("label"))
     for move in _grouped(sets, percent):
         labelled = moved(labelled, move, "label")

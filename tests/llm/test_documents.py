@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from conftest import data_dir
@@ -149,3 +150,16 @@ def test_jobs_cover_whole_tables(spark):
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
     for job in (jobs.exact_duplicates, jobs.quality_verdicts, jobs.mixed_sources, jobs.near_duplicates, jobs.byte_bpe_tokens, jobs.toxicity_scores, jobs.document_languages, jobs.written_tokens):
         assert job(spark, folder).count() == n, job.__name__
+
+
+def test_bitmaps_never_differ_in_more_bits_than_their_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**48, n)) for n in (0, 1, 40, 700)]
+    sets.append(np.concatenate([sets[3][:600], sets[2]]))
+    ends = np.cumsum([len(s) for s in sets])
+    marks = near_dup._marks(np.concatenate(sets), ends - [len(s) for s in sets], ends)
+    assert not marks[0].any()
+    for a, x in zip(sets, marks, strict=True):
+        for b, y in zip(sets, marks, strict=True):
+            bits = sum(int(w).bit_count() for w in (x ^ y).view(np.uint64))
+            assert bits <= len(set(a.tolist()) ^ set(b.tolist()))
