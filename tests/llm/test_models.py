@@ -104,6 +104,18 @@ def test_perspectives(spark):
     assert chat.perspectives(talks.limit(0)).count() == 0
 
 
+def test_perspectives_of_a_long_conversation(spark):
+    # Made up for the test: bob speaks only in the first stretch, eve only in the last.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "bob", "Hi"), (1, 2, "system", "Go on."), (1, 1500, "ann", "Still there?"), (1, 5000, "eve", "No"), (2, 1, "ann", "Short")]
+    talks = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = {(r["conv_id"], r["segment"], r["speaker"]): r for r in chat.perspectives(talks).collect()}
+    assert set(found) == {(1, s, who) for s in (0, 1, 4) for who in ("ann", "bob", "eve")} | {(2, 0, "ann")}
+    bob = found[1, 1, "bob"]
+    assert bob["text"] == "<|system|>\nBe kind.<|end|>\n<|user name=ann|>\nStill there?<|end|>\n"
+    assert (bob["n_turns"], bob["mask"]) == (2, [])
+    assert found[1, 0, "eve"]["text"].count("Be kind.") == 1
+
+
 def test_url_rules_and_models(spark):
     odd = [(1, None), (2, ""), (3, "no scheme"), (4, "http://A.Example.NET/en/x?q#f"), (5, "https://example.net/fr/"), (6, "http://b.org/fr/1"), (7, "http://notexample.com/de/1"), (8, "http://x.example.com/de/"), (8, "http://x.example.com/de/"), (9, "http://x.net?a/b")]
     good = [(100 + i, f"https://garden{i}.example.net/en/roses/{i}") for i in range(60)]
