@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitegrid.llm.text import ascii_lower
+from sitegrid.llm.text import ascii_lower, whole_text
 from sitegrid.session import reliable_checkpoint
 
 
@@ -113,20 +113,19 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Verdict for every URL: one row per row of ``pages``.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null where none fits), ``verdict``
-    (``allow`` or ``block``) and ``ratio``, the models' evidence where they decided. A null or
-    empty URL has no evidence against it and is allowed, and so is every URL without a rule
+    (``allow`` or ``block``) and ``ratio``, the models' evidence where they decided. Rules read
+    host and path, the models the URL as given, with scheme, parameters and fragment. A URL
+    without host and path has no evidence against it and is allowed, and so is every URL without a rule
     where the rules leave one of the two models without URLs. Other columns are not read.
     """
     host, path = split_url(pages["url"])
-    parts = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", whole_text(pages["url"]).alias("url"), host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("r", _ruling(F.col("host"), F.col("path"), rules)).select("page_id", "url", "host", "path", "r.rule", "r.verdict")
-    # Only host and path speak; a parameter or fragment says nothing about a site.
-    ruled = ruled.withColumn("url", F.concat("host", F.regexp_replace("path", r"[0-9]+", "0")))
-    known = ruled.where("rule IS NOT NULL AND url != ''").withColumn("held", F.pmod(F.xxhash64("host"), F.lit(5)) == 0)
+    known = ruled.where("rule IS NOT NULL").withColumn("held", F.pmod(F.xxhash64("host"), F.lit(5)) == 0)
     model = reliable_checkpoint(_model(known.where("NOT held")))
     held = known.where("held")
     limit = _limit(held.join(_scores(held, model), "url"))
-    open_ = ruled.where("rule IS NULL AND url != ''")
+    open_ = ruled.where("rule IS NULL AND (host != '' OR path != '')")
     ratios = _scores(open_, model)
     joined = ruled.join(ratios, (ruled["url"] == ratios["url"]) & ruled["rule"].isNull(), "left").drop(ratios["url"])
     verdict = F.coalesce("verdict", F.when(F.col("ratio") < limit, "block").otherwise("allow"))

@@ -132,3 +132,13 @@ def test_url_rules_and_models(spark):
     assert by_id[7][2] is None and by_id[9][2] is None
     assert (by_id[300][3], by_id[301][3]) == ("allow", "block")
     assert urls.judge(pages.limit(0)).count() == 0
+
+
+def test_url_models_read_parameters_and_numbers(spark):
+    # Made up for the test: hosts and paths are alike, only what follows them differs.
+    good = [(i, f"https://a{i}.example.net/en/x?topic=roses#{i}") for i in range(60)]
+    bad = [(100 + i, f"http://a{i}.net/en/x?buy=pills&n=777") for i in range(60)]
+    asked = [(300, "https://a.example.com/en/x?topic=roses#1"), (301, "http://a.example.com/en/x?buy=pills&n=777"), (302, "http://a.example.com/en/x?buy=pills&n=123")]
+    found = {r["page_id"]: r for r in urls.judge(spark.createDataFrame(good + bad + asked, "page_id bigint, url string")).collect()}
+    assert (found[300]["verdict"], found[301]["verdict"]) == ("allow", "block")
+    assert found[301]["ratio"] != found[302]["ratio"]
