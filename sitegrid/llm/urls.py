@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegrid.llm.text import ascii_lower, whole_text
-from sitegrid.session import reliable_checkpoint
+from sitegrid.session import bounded_broadcast, reliable_checkpoint, row_bound
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,13 @@ def _runs(urls: DataFrame, *keep: str) -> DataFrame:
 
 
 def _model(urls: DataFrame) -> DataFrame:
-    """``run`` and ``gain``: log-likelihood ratio of its last character after the others.
+    """What the models know of each ``run`` of characters.
 
-    Each order's estimate leans on the next shorter one, down to a uniform guess.
+    ``gain`` is the log-likelihood ratio of its last character after the others; each order's
+    estimate leans on the next shorter one, down to a uniform guess. ``slack`` is what the run
+    adds, as a context, to the shorter one's estimate of a character never seen after it. Either
+    is null where the run was not seen as such. Without URLs of both verdicts there is nothing to
+    compare, and the result is empty.
     """
     count = lambda v: F.sum(F.when(F.col("verdict") == v, F.col("times")).otherwise(0)).alias(v)
     alike = urls.groupBy("url", "verdict").agg(F.count("*").alias("times"))
@@ -82,14 +86,32 @@ def _model(urls: DataFrame) -> DataFrame:
         p = lambda v: (F.col(v) + STRENGTH * F.col(f"{v}_low")) / (F.col(f"{v}_all") + STRENGTH)
         level = reliable_checkpoint(own.select("run", p("allow").alias("allow_p"), p("block").alias("block_p")))
         out = level if out is None else out.union(level)
-    return out.select("run", F.log(F.col("allow_p") / F.col("block_p")).alias("gain"))
+    gain, none = F.log(F.col("allow_p") / F.col("block_p")), F.lit(None).cast("double")
+    slack = F.log((F.col("block_all") + STRENGTH) / (F.col("allow_all") + STRENGTH))
+    both = out.select("run", gain.alias("gain"), none.alias("slack")).union(contexts.select("before", none, slack))
+    one_sided = not contexts.where("before = '' AND (allow_all = 0 OR block_all = 0)").isEmpty()
+    return both.where(F.lit(not one_sided)).groupBy("run").agg(F.max("gain").alias("gain"), F.max("slack").alias("slack"))
 
 
 def _scores(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """``url`` and ``ratio``: mean gain per character, each by the longest run the models know."""
-    places = _runs(urls.select("url").distinct(), "url").join(model, "run")
-    best = places.groupBy("url", "at").agg(F.max(F.struct(F.length("run").alias("n"), "gain")).alias("best"))
-    return best.groupBy("url").agg((F.sum("best.gain") / (F.length("url") + 1)).alias("ratio"))
+    """``url`` and ``ratio``: mean log-likelihood ratio of the two models per character.
+
+    A character's share depends on the ``ORDER`` before it only, so each such window is worked
+    out once: the gain of the longest run the models know, and the slack of every longer context.
+    """
+    padded = F.concat(F.lit("\x02" * ORDER), F.col("url"), F.lit("\x03"))
+    windows = F.transform(F.sequence(F.lit(1), F.length("url") + 1), lambda at: F.substring(padded, at, F.lit(ORDER + 1)))
+    places = urls.select("url").distinct().select("url", F.explode(windows).alias("window"))
+    tails = F.array(*[F.struct(F.lit(n).alias("n"), F.expr(f"right(window, {n + 1})").alias("run"), F.expr(f"substring(window, {ORDER + 1 - n}, {n})").alias("before")) for n in range(ORDER + 1)])
+    known = bounded_broadcast(model, row_bound(model))
+    each = places.select("window").distinct().select("window", F.explode(tails).alias("t")).select("window", "t.*")
+    each = each.join(known.where("gain IS NOT NULL").select("run", "gain"), "run", "left")
+    each = each.join(known.where("slack IS NOT NULL").select(F.col("run").alias("before"), "slack"), "before", "left")
+    longest = F.max(F.when(F.col("gain").isNotNull(), F.struct("n", "gain")))["gain"]
+    slack = F.sum(F.when(F.col("gain").isNull(), F.col("slack")))
+    shares = reliable_checkpoint(each.groupBy("window").agg((F.coalesce(longest, F.lit(0.0)) + F.coalesce(slack, F.lit(0.0))).alias("share")))
+    found = places.join(bounded_broadcast(shares, row_bound(shares)), "window")
+    return found.groupBy("url").agg((F.sum("share") / (F.length("url") + 1)).alias("ratio"))
 
 
 def _limit(scored: DataFrame) -> float:
@@ -115,8 +137,8 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null where none fits), ``verdict``
     (``allow`` or ``block``) and ``ratio``, the models' evidence where they decided. Rules read
     host and path, the models the URL as given, with scheme, parameters and fragment. A URL
-    without host and path has no evidence against it and is allowed, and so is every URL without a rule
-    where the rules leave one of the two models without URLs. Other columns are not read.
+    without host and path has no evidence against it and is allowed, and so is every URL without
+    a rule where the rules leave one of the two models without URLs. Other columns are not read.
     """
     host, path = split_url(pages["url"])
     parts = pages.select("page_id", whole_text(pages["url"]).alias("url"), host.alias("host"), path.alias("path"))

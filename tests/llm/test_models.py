@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -142,3 +143,30 @@ def test_url_models_read_parameters_and_numbers(spark):
     found = {r["page_id"]: r for r in urls.judge(spark.createDataFrame(good + bad + asked, "page_id bigint, url string")).collect()}
     assert (found[300]["verdict"], found[301]["verdict"]) == ("allow", "block")
     assert found[301]["ratio"] != found[302]["ratio"]
+
+
+def test_url_ratio_is_that_of_the_smoothed_models(spark):
+    seen = [("allow", "http://a.org/fr/1"), ("allow", "http://a.org/fr/1"), ("allow", "http://rose.org/"), ("block", "http://a.net/x"), ("block", "http://pill.net/2")]
+    asked = ["http://a.com/1", "ftp://rose.net/22", "", "é"]
+    counts = {v: Counter() for v in ("allow", "block")}
+    for verdict, url in seen:
+        u = "\x02" * urls.ORDER + url + "\x03"
+        counts[verdict].update(u[at - n : at + 1] for at in range(urls.ORDER, len(u)) for n in range(urls.ORDER + 1))
+
+    def chance(c, run):
+        after = sum(k for r, k in c.items() if len(r) == len(run) and r[:-1] == run[:-1])
+        return (c[run] + urls.STRENGTH * (chance(c, run[1:]) if run[1:] else 1 / 256)) / (after + urls.STRENGTH)
+
+    model = urls._model(spark.createDataFrame(seen, "verdict string, url string"))
+    found = dict(urls._scores(spark.createDataFrame([(u,) for u in asked], "url string"), model).collect())
+    assert set(found) == set(asked)
+    for url in asked:
+        u = "\x02" * urls.ORDER + url + "\x03"
+        ends = [u[at - urls.ORDER : at + 1] for at in range(urls.ORDER, len(u))]
+        assert found[url] == pytest.approx(sum(np.log(chance(counts["allow"], e) / chance(counts["block"], e)) for e in ends) / len(ends))
+
+
+def test_urls_are_allowed_where_none_is_blocked(spark):
+    rows = [(i, f"http://a{i}.org/fr/{i}") for i in range(30)] + [(99, "ftp://zzz.example/?q")]
+    found = urls.judge(spark.createDataFrame(rows, "page_id bigint, url string")).collect()
+    assert {r["verdict"] for r in found} == {"allow"}
