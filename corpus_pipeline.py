@@ -31,9 +31,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
     ship_package(spark, sitegrid)
-    groups = near_dup.similar_groups(docs)
-    rest = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(rest, "doc_id", "left_anti").select(*docs.columns)
+    return near_dup.survivors(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -289,3 +289,20 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
         labelled = moved(labelled, move, "label")
     smallest = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
     return labelled.join(smallest, "label").select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id")
+
+
+def survivors(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns, one of each group of near duplicates.
+
+    The row with the smallest id stays, one without an id only where no row of its group has
+    one. Rows are told apart even if they repeat an id or have none.
+    """
+    repeated = docs.groupBy(docs[id_col].alias("id")).agg(F.count("*").alias("n")).where("n > 1 OR id IS NULL")
+    rows, key = docs, id_col
+    if not repeated.isEmpty():
+        # A number in the order of the ids names each row; it is written, so it stays the same.
+        key = "_row"
+        rows = written(docs.orderBy(docs[id_col].asc_nulls_last(), F.xxhash64(docs[text_col])).withColumn(key, F.monotonically_increasing_id()))
+    groups = similar_groups(rows, percent, key, text_col)
+    rest = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
+    return rows.join(rest, rows[key] == rest["_dropped"], "left_anti").select(*docs.columns)

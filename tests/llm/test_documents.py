@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from conftest import data_dir
 from sitegrid.llm import byte_bpe, exact_dedup, jobs, mixing, near_dup, quality
 
-from .conftest import ROWS, SPACE, words
+from .conftest import BASE, ROWS, SPACE, words
 
 
 def expected_copies(rows):
@@ -100,6 +101,17 @@ def test_near_copies_of_one_family(spark):
     assert Counter(map(tuple, found.collect())) == expected_groups(rows)
 
 
+def test_near_copies_go_row_by_row(spark):
+    clean = "nothing in this sentence is said anywhere else in the table"
+    # Made up for the test: one id names a near copy and a clean text, near copies without an id, a full repeat.
+    rows = [(7, BASE), (8, BASE + "again"), (8, clean), (None, BASE + "more"), (None, "no id but a text of its own"), (9, "said twice by one id"), (9, "said twice by one id")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, table, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[2], rows[4], rows[5]])
+    unique = table.where("doc_id = 7 OR text LIKE '%again'")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, unique, "").collect()] == [7]
+
+
 def test_mix_meets_targets(spark, nothing):
     rows = [(i, "w " * (1 + i * 7 % 90), ["a", "b", None, "d"][i % 4]) for i in range(800)] + [(900, None, "a"), (901, "", "e")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
