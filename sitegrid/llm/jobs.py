@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import sitegrid
-from sitegrid.llm import byte_bpe, chat, exact_dedup, language, mixing, near_dup, quality, token_files, toxicity, urls
+from sitegrid.llm import byte_bpe, chat, exact_dedup, language, mixing, near_dup, quality, token_files, toxicity, urls, vectors
 from sitegrid.session import scratch_path, ship_package
 
 
@@ -83,3 +83,9 @@ def written_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = token_files.load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
     token_files.write(_table(spark, folder, "documents"), path, tokenizer, end_id=2)
     return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding."""
+    ship_package(spark, sitegrid)
+    return vectors.near_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
