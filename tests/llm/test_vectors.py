@@ -40,7 +40,7 @@ def test_odd_vectors(spark):
     rows = [
         (1, [1.0, 0.0]), (2, [0.95, math.sqrt(1 - 0.95**2)]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (4, None), (5, []), (6, [0.0, 0.0]),
         (7, [nan, 1.0]), (8, [inf, 1.0]), (9, [None, 1.0]), (10, [1.0, 0.0, 0.0]), (11, [1e-100, 0.0]), (None, [-1.0, 0.0]), (12, [-1.0, 0.01]), (12, [0.0, 1.0]),
-    ]  # fmt: off
+    ]
     check(spark, rows)
 
 
