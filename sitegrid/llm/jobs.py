@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import sitegrid
-from sitegrid.llm import byte_bpe, chat, exact_dedup, language, mixing, near_dup, quality, token_files, toxicity, urls, vectors
+from sitegrid.llm import alignment, byte_bpe, chat, exact_dedup, language, mixing, near_dup, quality, token_files, toxicity, urls, vectors
 from sitegrid.session import scratch_path, ship_package
 
 
@@ -89,3 +89,10 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate component of every embedding."""
     ship_package(spark, sitegrid)
     return vectors.near_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a model of pieces lie over each other in every document."""
+    ship_package(spark, sitegrid)
+    tokenizers = alignment.load_tokenizers(spark, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return alignment.align(_table(spark, folder, "documents"), tokenizers)
