@@ -17,6 +17,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from sitegrid.llm.text import whole_text
 
 SLICE = 8_000_000  # pairs whose counts executors hold at once, at 20 bytes each
 CHUNK = 65_536  # counts in a row of a dense vector
-_KEPT_PARTS = 200_000
+TOGETHER = 1000  # texts aligned at once
+_KEPT_PARTS = 300_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 _DOC = "doc_id {id}, text binary, " + ", ".join(f"{c} bigint" for c in _TOTALS) + ", n_best bigint, count_sum bigint, groups string"
@@ -50,50 +52,83 @@ def _printed_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-class Part:
-    """The alignment of a piece of text: ids in groups and the pairs of ids that overlap."""
-
-    __slots__ = ("a", "b", "groups", "links", "text")
-
-    def __init__(self, a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]):
-        groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] << 32 | b[j])
-            at_a, at_b = ends_a[i], ends_b[j]
-            i, j = i + (at_a <= at_b), j + (at_b <= at_a)
-            if at_a == at_b:
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                from_a, from_b = i, j
-        self.a, self.b, self.groups, self.links, self.text = len(a), len(b), len(groups), links, ";".join(groups)
-
-
 class Aligner:
-    """Aligns texts; parts that came up before are remembered, up to a bounded number."""
+    """Aligns the distinct parts of texts, many at once, and keeps them up to a bounded number.
+
+    Part ``i`` has its numbers of A tokens, B tokens and groups in ``totals[:, i]``, its linked
+    pairs of ids (A in the upper half) in ``links[ends[i] : ends[i + 1]]`` and its groups in
+    ``groups[i]``. Part 0 stands for all that B can't spell again.
+    """
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.a, self.b = Tokenizer.from_str(byte_level.decode()), SentencePieceProcessor(model_proto=pieces)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        code = _printed_bytes()
-        self.bytes_a = {i: bytes(map(code.__getitem__, t)) for t, i in json.loads(byte_level)["model"]["vocab"].items()}
+        code, ids = _printed_bytes(), json.loads(byte_level)["model"]["vocab"]
+        if not ids.keys() >= code.keys():
+            raise ValueError("the byte-level vocabulary lacks single bytes")  # with them it spells every text
+        self.size_a = np.zeros(max(ids.values()) + 1, np.int64)
+        self.size_a[list(ids.values())] = [len(t) for t in ids]
         piece = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(piece)]
+        self.size_b = np.array([len(x) for x in self.bytes_b])
         # Only if no piece goes on with a space after another character do pieces always end there.
         self.apart = not any("▁" in p.lstrip("▁") for p in piece)
-        self.known: dict[str, Part | None] = {}
+        self.names = [f"{i}{end}" for size, ends in ((len(self.size_a), ",|"), (len(piece), ",;\n")) for end in ends for i in range(size)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.totals, self.links, self.ends, self.groups = np.zeros((3, 1), np.int64), np.zeros(0, np.int64), np.zeros(2, np.int64), [""]
 
-    def parts(self, texts: list[str]) -> list[list[Part] | None]:
-        """The parts of each text; None where a text is empty or the tokens of one side don't spell it."""
+    def parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The parts of all texts, and where those of each text start and end; none for texts that are empty or not spelt."""
         cut = [(_CUT.split(t) if self.apart else [t]) if t else [] for t in texts]
-        new = list({p for c in cut for p in c}.difference(self.known))
-        if len(self.known) + len(new) > _KEPT_PARTS:
-            self.known, new = {}, list({p for c in cut for p in c})
-        encoded = self.a.encode_batch([" " + p for p in new], add_special_tokens=False)
-        for p, a, b in zip(new, encoded, self.b.encode(new, num_threads=1), strict=True):
-            spelt_a, spelt_b, want = [self.bytes_a[i] for i in a.ids], [self.bytes_b[i] for i in b], (" " + p).encode()
-            good = b"".join(spelt_a) == want == b"".join(spelt_b)
-            self.known[p] = Part(a.ids, b, np.cumsum([*map(len, spelt_a)]).tolist(), np.cumsum([*map(len, spelt_b)]).tolist()) if good else None
-        found = [[*map(self.known.__getitem__, c)] for c in cut]
-        return [f if f and None not in f else None for f in found]
+        new = {p for c in cut for p in c}
+        if len(self.known) > _KEPT_PARTS:
+            self.forget()
+        if new := new.difference(self.known):
+            self._learn(list(new))
+        which = np.fromiter((self.known[p] for c in cut for p in c), np.int64)
+        cuts = np.cumsum([0, *map(len, cut)])
+        spelt = np.diff(np.append(0, np.cumsum(which == 0))[cuts]) == 0
+        return which[np.repeat(spelt, np.diff(cuts))], np.append(0, np.cumsum(np.diff(cuts) * spelt))
+
+    def _learn(self, new: list[str]) -> None:
+        # Parts without white space at their ends can go to A together, as words of one text.
+        plain = [p for p in new if p == p.strip()] if self.apart else []
+        new = plain + (list(set(new).difference(plain)))
+        encoded = self.b.encode(new, num_threads=1)
+        b = np.fromiter(chain.from_iterable(encoded), np.int64)
+        if b"".join(map(self.bytes_b.__getitem__, b.tolist())) != "".join(f" {p}" for p in new).encode():
+            good = [p for p, ids in zip(new, encoded, strict=True) if b"".join(map(self.bytes_b.__getitem__, ids)) == f" {p}".encode()]
+            self.known.update(dict.fromkeys(set(new).difference(good), 0))
+            if good:
+                self._learn(good)
+            return
+        lines = [" " + " ".join(plain[i : i + 500]) for i in range(0, len(plain), 500)] + [f" {p}" for p in new[len(plain) :]]
+        a = np.fromiter(chain.from_iterable(e.ids for e in self.a.encode_batch_fast(lines, add_special_tokens=False)), np.int64)
+        self._align(a, b, np.cumsum([len(p.encode()) + 1 for p in new]))
+        self.known.update(zip(new, range(len(self.groups) - len(new), len(self.groups)), strict=True))
+
+    def _align(self, a: np.ndarray, b: np.ndarray, part_ends: np.ndarray) -> None:
+        """Adds parts from the tokens of both sides over the same bytes."""
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        # Between two ends of any tokens lies one token of each side: a link.
+        ends = np.union1d(end_a, end_b)
+        i, j = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
+        both = ends[(end_a[i] == ends) & (end_b[j] == ends)]  # ends of groups
+        upto_a, upto_b = (np.append(0, np.searchsorted(e, both, "right")) for e in (end_a, end_b))
+        counts = [np.diff(np.searchsorted(e, part_ends, "right"), prepend=0) for e in (end_a, end_b, both)]
+        self.totals = np.append(self.totals, counts, 1)
+        self.ends = np.append(self.ends, self.ends[-1] + np.searchsorted(ends, part_ends, "right"))
+        self.links = np.append(self.links, a[i] << 32 | b[j])
+        # The names of all tokens with what follows each, A before B in every group.
+        group_a, group_b = np.searchsorted(both, end_a), np.searchsorted(both, end_b)
+        last_b = (both[group_b] == end_b).astype(np.int64) + np.isin(end_b, part_ends)
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + upto_b[group_a]] = a + len(self.size_a) * (both[group_a] == end_a)
+        names[np.arange(len(b)) + upto_a[group_b + 1]] = b + 2 * len(self.size_a) + len(self.size_b) * last_b
+        self.groups += "".join(map(self.names.__getitem__, names.tolist())).split("\n")[:-1]
 
 
 @lru_cache(maxsize=1)
@@ -101,35 +136,35 @@ def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def _texts(batches: Iterable[pa.RecordBatch], tokenizers: Broadcast) -> Iterator[tuple[pa.RecordBatch, list[list[Part] | None]]]:
-    aligner = _aligner(*tokenizers.value)
+def _texts(batches: Iterable[pa.RecordBatch], aligner: Aligner) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            yield part, aligner.parts([t.decode() for t in part.column("text").to_pylist()])
+        for at in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(at, TOGETHER)
+            yield part, *aligner.parts([t.decode() for t in part.column("text").to_pylist()])
+
+
+def _folded(pairs: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair once, with the sum of its times."""
+    distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, place, np.concatenate(times))
+    return distinct, total
 
 
 def _counted(tokenizers: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The overlapping pairs of ids in some files and their numbers, each pair in one row at most now and then."""
+    """The overlapping pairs of ids in some files and how often they occur; a pair may have several rows."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times: dict[int, int] = {}
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(times.keys(), pa.int64()), pa.array(times.values(), pa.int64())], ["pair", "n"])
-
-        for _, texts in _texts(batches, tokenizers):
-            seen: dict[Part, int] = {}
-            for parts in texts:
-                for p in parts or ():
-                    seen[p] = seen.get(p, 0) + 1
-            for p, n in seen.items():
-                for link in p.links:
-                    times[link] = times.get(link, 0) + n
-            if len(times) > 1_000_000:
-                yield out()
-                times.clear()
-        yield out()
+        aligner = _aligner(*tokenizers.value)
+        pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for _, which, _ in _texts(batches, aligner):
+            used = np.bincount(which, minlength=len(aligner.groups))
+            of_link = np.repeat(used, np.diff(aligner.ends))
+            pairs, times = _folded([pairs, aligner.links[of_link > 0]], [times, of_link[of_link > 0]])
+            if len(pairs) > 1_000_000:
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
+                pairs, times = pairs[:0], times[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
 
     return run
 
@@ -215,23 +250,25 @@ def _looked_up(tokenizers: Broadcast, table: Broadcast, last: bool) -> Callable[
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed, counts, best = table.value
-        for batch, texts in _texts(batches, tokenizers):
-            parts = {p: i for i, p in enumerate({p: None for t in texts for p in t or ()})}
-            links = np.array([x for p in parts for x in p.links], np.int64)
-            place = hashed.number(links)
-            ends = np.cumsum([0, *(len(p.links) for p in parts)])
-            of_link = [np.where(place >= 0, x[place], 0) if len(counts) else np.zeros(len(links), np.int64) for x in (best, counts)]
-            of_part = [np.diff(np.append(0, np.cumsum(x))[ends]) for x in of_link]
-            totals = [*(np.array([getattr(p, k) for p in parts], np.int64) for k in ("a", "b", "groups")), np.diff(ends)] if last else []
-            which = np.fromiter((parts[p] for t in texts for p in t or ()), np.int64)
-            cuts = np.cumsum([0, *(len(t or ()) for t in texts)])
-            rows = [np.diff(np.append(0, np.cumsum(x[which]))[cuts]) for x in (*totals, *of_part)]
-            old = [batch.column(k).to_numpy() for k in ("n_best", "count_sum")]
-            groups = [sha256(";".join([p.text for p in t]).encode()).hexdigest() if t else "" for t in texts] if last else batch.column("groups")
-            first = [pa.array(x) for x in rows[:4]] if last else [batch.column(k) for k in _TOTALS]
-            text = pa.nulls(len(texts), pa.binary()) if last else batch.column("text")
-            columns = [batch.column("doc_id"), text, *first, *(pa.array(x + y) for x, y in zip(rows[-2:], old, strict=True)), pa.array(groups, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", *_TOTALS, "n_best", "count_sum", "groups"])
+        aligner, looked, of_part = _aligner(*tokenizers.value), None, np.zeros((2, 0), np.int64)
+        for batch, which, cuts in _texts(batches, aligner):
+            if looked is not aligner.known:  # it has begun anew
+                looked, of_part = aligner.known, np.zeros((2, 0), np.int64)
+            have = of_part.shape[1]
+            place = hashed.number(aligner.links[aligner.ends[have] :])
+            values = [np.where(place >= 0, np.append(x, 0)[place], 0) for x in (best, counts)]
+            ends = aligner.ends[have:] - aligner.ends[have]
+            of_part = np.append(of_part, [np.diff(np.append(0, np.cumsum(x))[ends]) for x in values], 1)
+            per_text = lambda x: np.diff(np.append(0, np.cumsum(x[which]))[cuts])
+            sums = [per_text(x) + batch.column(k).to_numpy() for x, k in zip(of_part, ("n_best", "count_sum"), strict=True)]
+            if last:
+                first = [pa.array(per_text(x)) for x in (*aligner.totals, np.diff(aligner.ends))]
+                names = [*map(aligner.groups.__getitem__, which.tolist())]
+                groups = [sha256(";".join(names[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+                columns = [pa.nulls(batch.num_rows, pa.binary()), *first, *map(pa.array, sums), pa.array(groups, pa.string())]
+            else:
+                columns = [batch.column("text"), *(batch.column(k) for k in _TOTALS), *map(pa.array, sums), batch.column("groups")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "text", *_TOTALS, "n_best", "count_sum", "groups"])
 
     return run
 
