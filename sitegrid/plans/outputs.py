@@ -20,18 +20,21 @@ def sink_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> Da
     """Write each file's clean inventory as ``processed_<stem>`` CSV; one row per output."""
     t = tables(spark, folder)
     out_dir = out_dir or scratch_path(spark, "processed")
-    return csv_files.sink_csv(inv_plans.ordered_clean_rows(t), t.vendor_files, out_dir, order="row_no")
+    clean = scratch_path(spark, "clean")  # cleaned once, then counted and written
+    inv_plans.ordered_clean_rows(t).write.parquet(clean)
+    return csv_files.sink_csv(spark.read.parquet(clean), t.vendor_files, out_dir, order="row_no")
 
 
 def clean_inventory_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
-    """Stage A with all its outputs: processed CSVs, validation report, stage metrics, quarantine."""
+    """Stage A with all its outputs: clean inventory, processed CSVs, validation report, stage metrics, quarantine."""
     t = tables(spark, folder)
     stage = inv_plans.stage_a(t)
-    csv_files.sink_csv(stage.clean(["row_no"]), t.vendor_files, f"{out_dir}/processed", order="row_no")
+    stage.clean(["row_no"]).write.mode("overwrite").parquet(f"{out_dir}/clean_inventory")
+    csv_files.sink_csv(spark.read.parquet(f"{out_dir}/clean_inventory"), t.vendor_files, f"{out_dir}/processed", order="row_no")
     stage.validation_report().write.mode("overwrite").parquet(f"{out_dir}/validation_report")
     inv_plans.stage_metrics(spark, folder).write.mode("overwrite").parquet(f"{out_dir}/stage_metrics")
     stage.rejected().write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return {name: f"{out_dir}/{name}" for name in ["processed", "validation_report", "stage_metrics", "quarantine"]}
+    return {name: f"{out_dir}/{name}" for name in ["clean_inventory", "processed", "validation_report", "stage_metrics", "quarantine"]}
 
 
 def export_run_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

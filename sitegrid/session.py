@@ -67,12 +67,16 @@ def row_bound(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
     return df.limit(max_rows + 1).count()
 
 
+def hadoop_files(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and a function that makes its paths."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, make = hadoop_files(spark, path)
+    return fs.exists(make(path))
 
 
 _SHIPPED: "weakref.WeakKeyDictionary[SparkSession, set[str]]" = weakref.WeakKeyDictionary()

@@ -9,6 +9,7 @@ quotes and line breaks (``multiLine``), and text is kept byte for byte (no trimm
 from __future__ import annotations
 
 import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitegrid.functions.text import null_na
-from sitegrid.session import bounded_broadcast, row_bound
+from sitegrid.session import bounded_broadcast, hadoop_files, row_bound
 
 # Positional columns read per record at least; wider sheets raise it.
 MIN_COLUMNS = 64
@@ -42,10 +43,10 @@ def literal_path(file_path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(file_path))
 
 
-def read_csv_cells(
+def read_records(
     spark: SparkSession, paths: list[str] | str, encoding: str = UTF8, max_columns: int | None = None
-) -> DataFrame:
-    """(file_path, record_no, header, cells): one row per data record of every file.
+) -> tuple[DataFrame, DataFrame]:
+    """Data records (file_path, record_no, cells) and headers (file_path, header) of the files.
 
     ``record_no`` counts a file's data records from 1 in file order; ``header`` is the
     file's first record and ``cells`` the record's values, both as arrays.
@@ -72,11 +73,18 @@ def read_csv_cells(
     # and its first record (the header) has the smallest id.
     heads = df.groupBy("file_path").agg(F.min(F.struct("_seq", "_cells")).alias("_h"))
     heads = heads.select("file_path", F.col("_h._seq").alias("_h0"), F.col("_h._cells").alias("header"))
-    heads = bounded_broadcast(heads, n_files)
-    data = df.join(heads, "file_path").filter(F.col("_seq") > F.col("_h0"))
-    return data.select(
-        "file_path", (F.col("_seq") - F.col("_h0")).alias("record_no"), "header", F.col("_cells").alias("cells")
-    )
+    first = bounded_broadcast(heads.select("file_path", "_h0"), n_files)
+    data = df.join(first, "file_path").filter(F.col("_seq") > F.col("_h0"))
+    data = data.select("file_path", (F.col("_seq") - F.col("_h0")).alias("record_no"), F.col("_cells").alias("cells"))
+    return data, bounded_broadcast(heads.select("file_path", "header"), n_files)
+
+
+def read_csv_cells(
+    spark: SparkSession, paths: list[str] | str, encoding: str = UTF8, max_columns: int | None = None
+) -> DataFrame:
+    """(file_path, record_no, cells, header): one row per data record of every file."""
+    records, heads = read_records(spark, paths, encoding, max_columns)
+    return records.join(heads, "file_path")
 
 
 def cell(name: str):
@@ -117,6 +125,14 @@ def file_encodings(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return per_file.select("file_path", F.when(F.col("_utf8"), UTF8).otherwise(WINDOWS_1252).alias("encoding"))
 
 
+def paths_by_encoding(spark: SparkSession, paths: list[str] | str) -> dict[str, list[str]]:
+    """The files that are to be read in each encoding."""
+    groups: dict[str, list[str]] = {}
+    for r in file_encodings(spark, paths).collect():  # one row per file
+        groups.setdefault(r["encoding"], []).append(literal_path(r["file_path"]))
+    return {e: sorted(groups[e]) for e in sorted(groups)}
+
+
 def scan_csv_fallback(
     spark: SparkSession, paths: list[str], fields: list[str], max_columns: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -126,14 +142,9 @@ def scan_csv_fallback(
     encoding table is small (one row per file) and drives one scan per encoding.
     """
     enc = file_encodings(spark, paths)
-    chosen = {r["file_path"]: r["encoding"] for r in enc.collect()}
-    parts = []
     # Windows-1252 is one of the JVM charsets that CSV reads only with this switch on.
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    for encoding in (UTF8, WINDOWS_1252):
-        group = sorted(literal_path(p) for p, e in chosen.items() if e == encoding)
-        if group:
-            parts.append(scan_csv(spark, group, fields, encoding, max_columns))
+    parts = [scan_csv(spark, group, fields, encoding, max_columns) for encoding, group in paths_by_encoding(spark, paths).items()]
     if not parts:
         schema = ["file_id bigint", "row_no bigint", *[f"`{f}` string" for f in fields]]
         return spark.createDataFrame([], ", ".join(schema)), enc
@@ -156,46 +167,67 @@ ROWS_PER_PART = 1_000_000
 def sink_csv(
     clean: DataFrame, files: DataFrame, out_dir: str, order: str | None = None, rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:
-    """Write each file's clean rows as CSV under ``<out_dir>/output_name=processed_<stem>``.
+    """Write each file's clean rows as CSV under ``<out_dir>/processed_<stem>``.
 
     Files sharing a stem write to the same name; the latest upload (then greatest file id)
-    wins. Only the outputs written now are replaced (dynamic partition overwrite), in one
-    job. Rows are grouped by output and, with ``order`` (an integer column such as
-    ``row_no``, dropped before writing), by blocks of ``rows_per_part`` within an output:
+    wins. All outputs are first written, in one job, to a new staging folder beside them and
+    then moved into place one by one, so a reader finds an old output or a new one, never a mix
+    (see :func:`publish`). Rows are grouped by output and, with ``order`` (an integer column such
+    as ``row_no``, dropped before writing), by blocks of ``rows_per_part`` within an output:
     a small output becomes one part and a very large one many bounded parts, written by
     many tasks. Returns (output_name, file_id, rows) per output.
     """
     names = files.select("file_id", "uploaded_at", processed_name(F.col("original_filename")).alias("output_name"))
-    present = clean.select("file_id").distinct().join(names, "file_id")
-    winner = present.groupBy("output_name").agg(F.max(F.struct("uploaded_at", "file_id")).alias("_w"))
-    winner = winner.select("output_name", F.col("_w.file_id").alias("file_id"))
-    winner = bounded_broadcast(winner, row_bound(files.select("file_id")))
-    out = clean.join(winner, "file_id")
+    counts = clean.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")).join(names, "file_id")
+    winner = counts.groupBy("output_name").agg(F.max(F.struct("uploaded_at", "file_id", "rows")).alias("_w"))
+    # One row per output, each of which is moved into place from here as well.
+    spark, form = clean.sparkSession, "output_name string, file_id bigint, rows bigint"
+    written = spark.createDataFrame(winner.select("output_name", "_w.file_id", "_w.rows").collect(), form)
+    small = bounded_broadcast(written.drop("rows"), row_bound(files.select("file_id")))
+    out = clean.join(small, "file_id")
     if order is not None:
         out = out.repartition("output_name", F.floor(F.col(order) / F.lit(rows_per_part))).drop(order)
-    spark = clean.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            out.write.mode("overwrite")
-            .partitionBy("output_name")
-            .option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("encoding", UTF8)
-            .csv(out_dir)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(out_dir)
-    names_now = winner.select("output_name")
-    counts = written.join(names_now, "output_name", "left_semi").groupBy("output_name").agg(
-        F.count(F.lit(1)).alias("rows")
+    staged = f"{out_dir.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    (
+        out.write.partitionBy("output_name")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("encoding", UTF8)
+        .csv(staged)
     )
-    return counts.join(winner, "output_name").select("output_name", "file_id", "rows")
+    publish(spark, staged, out_dir)
+    return written
+
+
+def publish(spark: SparkSession, staged: str, out_dir: str) -> None:
+    """Move every ``output_name=<name>`` folder of ``staged`` to ``<out_dir>/<name>``; slashes and colons, which paths can't hold, stay ``%2F`` and ``%3A``.
+
+    An earlier output of that name goes to a new ``_replaced-...`` folder, from which it can be
+    removed when no reader needs it. If a run stops between the two moves, the next one first
+    puts such an output back. Readers of ``out_dir`` ignore folders that begin with ``_``.
+    """
+    fs, path = hadoop_files(spark, out_dir)
+    root = out_dir.rstrip("/")
+    for folder in fs.listStatus(path(root)):
+        if folder.getPath().getName().startswith("_replaced-"):
+            for old in fs.listStatus(folder.getPath()):
+                home = path(f"{root}/{old.getPath().getName()}")
+                if not fs.exists(home):
+                    fs.rename(old.getPath(), home)
+    replaced = f"{root}/_replaced-{uuid.uuid4().hex}"
+    for new in fs.listStatus(path(staged)):
+        if not new.getPath().getName().startswith("output_name="):
+            continue
+        name = unquote(new.getPath().getName().removeprefix("output_name=")).replace("/", "%2F").replace(":", "%3A")
+        home = path(f"{root}/{name}")
+        if fs.exists(home):
+            fs.mkdirs(path(replaced))
+            fs.rename(home, path(f"{replaced}/{name}"))
+        if not fs.rename(new.getPath(), home):
+            raise OSError(f"cannot move {new.getPath()} to {home}")
 
 
 def read_processed(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
@@ -208,6 +240,7 @@ def read_processed(spark: SparkSession, out_dir: str, schema: T.StructType) -> D
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("recursiveFileLookup", True)
         .csv(out_dir)
     )
 

@@ -21,8 +21,8 @@ def test_clean_inventory_job_writes_every_output(spark, folder, scratch):
     rejected = sum(r["dropped_images"] + r["dropped_coords"] for r in inventory.validation_report(spark, folder).collect())
     assert quarantine.count() == rejected
     assert quarantine.filter(F.col("reject_reason").isNull()).count() == 0
-    processed = spark.read.option("header", True).csv(paths["processed"])
-    assert processed.select("output_name").distinct().count() >= 1
+    outputs_there = [n for n in os.listdir(paths["processed"]) if not n.startswith(("_", "."))]
+    assert outputs_there and all(n.startswith("processed_") for n in outputs_there)
 
 
 def test_export_run_results_round_trip(spark, folder, scratch):
