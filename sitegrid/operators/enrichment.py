@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import sitegrid
@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitegrid.functions.frames import set_columns
-from sitegrid.session import ship_package
+from sitegrid.operators.ordering import consecutive_index
+from sitegrid.session import reliable_checkpoint, ship_package
 
 BATCH_SIZE = 10
 RETRIES = 3
+PARALLEL_CALLS = 8
 RANK_BLOCK = 4096
 SKIP_MESSAGE = "Already exists in database"
 FAILED_BATCH_PREFIX = "Batch failed after retries: "
@@ -137,19 +139,8 @@ def _call_with_retries(fn: ProfileService, records: list[dict], retries: int, de
     return None, last
 
 
-def enrich_batches(
-    batched: DataFrame,
-    fn: ProfileService,
-    columns: list[str],
-    retries: int = RETRIES,
-    retry_delay_s: float = 0.0,
-) -> DataFrame:
-    """Results of calling ``fn`` once per (file, batch), as rows of :data:`RESULT_SCHEMA`.
-
-    Runs on executors through ``applyInPandas``; each group is one batch of at most
-    the batch size, so no group grows with the data.
-    """
-    keep = ["file_id", "batch_id", "position", *[c for c in columns if c not in ("file_id", "batch_id", "position")]]
+def _batch_call(fn: ProfileService, keep: list[str], retries: int, retry_delay_s: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Sends one batch to the service and turns the answer into result rows."""
 
     def call(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("position")
@@ -194,8 +185,65 @@ def enrich_batches(
                 )
         return pd.DataFrame(rows, columns=RESULT_SCHEMA.fieldNames())
 
+    return call
+
+
+def _sent_columns(columns: list[str]) -> list[str]:
+    return ["file_id", "batch_id", "position", *[c for c in columns if c not in ("file_id", "batch_id", "position")]]
+
+
+def enrich_batches(
+    batched: DataFrame,
+    fn: ProfileService,
+    columns: list[str],
+    retries: int = RETRIES,
+    retry_delay_s: float = 0.0,
+    parallel: int = PARALLEL_CALLS,
+) -> DataFrame:
+    """Results of calling ``fn`` once per (file, batch), as rows of :data:`RESULT_SCHEMA`.
+
+    Runs on executors through ``applyInPandas``; each group is one batch of at most
+    the batch size, so no group grows with the data. The batches are dealt over ``parallel``
+    tasks, which is also the most calls at a time.
+    """
+    keep = _sent_columns(columns)
     ship_package(batched.sparkSession, sitegrid)
-    return batched.select(*keep).groupBy("file_id", "batch_id").applyInPandas(call, RESULT_SCHEMA)
+    dealt = batched.select(*keep).repartition(parallel, "file_id", "batch_id")
+    return dealt.groupBy("file_id", "batch_id").applyInPandas(_batch_call(fn, keep, retries, retry_delay_s), RESULT_SCHEMA)
+
+
+def store_batches(
+    batched: DataFrame,
+    fn: ProfileService,
+    columns: list[str],
+    journal: str,
+    parallel: int = PARALLEL_CALLS,
+    retries: int = RETRIES,
+    retry_delay_s: float = 0.0,
+) -> None:
+    """Call ``fn`` once per (file, batch) and add each batch's results to ``journal`` as soon as it ends.
+
+    ``parallel`` batches are sent at a time, each by a task of its own. A task's file is put in
+    place when the task ends, not when the job does, so whatever stops the run costs only the
+    calls under way: ``pending_sites`` tells what is left. Rows have :data:`RESULT_SCHEMA`.
+    """
+    keep = _sent_columns(columns)
+    spark = batched.sparkSession
+    ship_package(spark, sitegrid)
+    numbers = consecutive_index(batched.select("file_id", "batch_id").distinct(), ["file_id", "batch_id"], "_number")
+    todo = reliable_checkpoint(batched.select(*keep).join(numbers, ["file_id", "batch_id"]))
+    last = todo.agg(F.max("_number")).first()[0] or 0
+    call = _batch_call(fn, keep, retries, retry_delay_s)
+
+    def answer(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if sites := [p[keep] for p in parts if len(p)]:
+            yield call(pd.concat(sites))
+
+    for first in range(1, last + 1, parallel):
+        now = todo.where(F.col("_number").between(first, first + parallel - 1))
+        one_each = now.repartitionById(parallel, (F.col("_number") - first).cast("int"))
+        results = one_each.mapInPandas(answer, RESULT_SCHEMA)
+        results.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(journal)
 
 
 def pending_sites(batched: DataFrame, results: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from sitegrid.operators import merge
 from sitegrid.operators.ordering import consecutive_index
 from sitegrid.plans.inventory import ordered_clean_rows
 from sitegrid.plans.profiles import DEFAULT_NOW, run_summary_of
-from sitegrid.session import path_exists, reliable_checkpoint
+from sitegrid.session import path_exists
 from sitegrid.tables import Tables, tables
 
 # Columns sent to the profile service for each site: the clean inventory record.
@@ -83,16 +83,18 @@ def profile_enrichment_run(
     run_id: str,
     now: dt.datetime = DEFAULT_NOW,
     retries: int = enr.RETRIES,
+    parallel: int = enr.PARALLEL_CALLS,
 ) -> dict:
     """Stage C end to end; every output is written once and read back before reuse.
 
+    A run that stopped is finished by calling it again with the same ``out_dir``: batches whose
+    results are in ``returned`` are not sent again.
+
     Writes ``results`` (one row per skipped, returned or failed record), ``store`` (the
     profile store after the upsert of successes) and ``summary`` (one JSON record).
     """
     t = tables(spark, folder)
-    returned = enrich(spark, folder, fn, retries)
-    returned.write.mode("overwrite").parquet(f"{out_dir}/returned")
-    returned = spark.read.parquet(f"{out_dir}/returned")
+    returned = resume_enrichment(spark, folder, fn, f"{out_dir}/returned", retries, parallel)
     skipped = enr.skipped_results(flagged_input(t))
     results = run_results(skipped, returned, run_id)
     results.write.mode("overwrite").parquet(f"{out_dir}/results")
@@ -110,19 +112,16 @@ def resume_enrichment(
     fn: enr.ProfileService,
     results_dir: str,
     retries: int = enr.RETRIES,
+    parallel: int = enr.PARALLEL_CALLS,
 ) -> DataFrame:
-    """Enrich only sites without results in ``results_dir``, append them, return all results.
+    """Enrich only sites without results in ``results_dir``, add them batch by batch, return all results.
 
-    The results folder is the record of finished sites: a restart after a stop repeats none of
-    them, also when the profile store has grown since, and a batch's results are appended by one committed write or not at all.
+    The results folder is the journal of finished batches: each is stored when it ends, so a
+    restart repeats none of them, also when the profile store has grown since.
     """
-    batched = batched_input(tables(spark, folder))
+    todo = batched_input(tables(spark, folder))
     if path_exists(spark, results_dir):
-        done = spark.read.parquet(results_dir)
-        # Settle which sites are pending before anything is appended to the same folder.
-        todo = reliable_checkpoint(enr.pending_sites(batched, done))
-    else:
-        todo = batched
-    new = enr.enrich_batches(todo, fn, ["file_id", *PROFILE_INPUT], retries)
-    new.write.mode("append").parquet(results_dir)
-    return spark.read.parquet(results_dir)
+        done = spark.read.schema(enr.RESULT_SCHEMA).parquet(results_dir)
+        todo = enr.pending_sites(todo, done)
+    enr.store_batches(todo, fn, ["file_id", *PROFILE_INPUT], results_dir, parallel, retries)
+    return spark.read.schema(enr.RESULT_SCHEMA).parquet(results_dir)

@@ -1,13 +1,20 @@
 """Batching, executor-side enrichment, resume and numbering, checked against brute force."""
 
 import json
+import os
+import uuid
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from sitegrid.operators import enrichment as enr
 from sitegrid.operators.ordering import consecutive_index
 from sitegrid.plans import enrichment as plans
+from sitegrid.plans.inventory import clean_inventory
+from sitegrid.streaming.enrichment import read_journal, read_store, start_profile_enrichment
+from sitegrid.streaming.inventory import ROW_SCHEMA
 from sitegrid.tables import tables
 
 
@@ -106,3 +113,41 @@ def test_resume_repeats_no_finished_batch(spark, folder, scratch):
     again = plans.resume_enrichment(spark, folder, counting, results_dir)
     assert calls.value == n_batches and again.count() == batched.count()
     assert n_first > 0
+
+
+def test_a_stop_midway_repeats_no_stored_batch(spark, scratch):
+    folder = data_dir("sf0.001")
+    t, calls = tables(spark, folder), f"{scratch}/calls"
+    os.makedirs(calls)
+    rows = t.vendor_rows.select(*ROW_SCHEMA.fieldNames())
+    rows.repartition(2, "file_id").write.parquet(f"{scratch}/rows")
+
+    def service(records):
+        # Made-up profile service for the test: notes its calls, and takes its worker down at the fifth until told not to.
+        open(f"{calls}/{uuid.uuid4().hex}-{len(records)}", "w").close()
+        if len(os.listdir(calls)) >= 5 and not os.path.exists(f"{scratch}/mended"):
+            os._exit(1)
+        return [{"billboard_id": r["billboard_id"], "status": "success", "profile": "p"} for r in records if not r["billboard_id"].endswith("7")]
+
+    def run():
+        query = start_profile_enrichment(spark, f"{scratch}/rows", t.vendor_files, t.profiles, service, f"{scratch}/out", f"{scratch}/checkpoint", parallel=2)
+        query.awaitTermination()
+
+    with pytest.raises(Exception):
+        run()
+    stored = {r.billboard_id for r in read_journal(spark, f"{scratch}/out").collect()}
+    assert 30 <= len(stored) < 60
+    before = len(os.listdir(calls))
+    open(f"{scratch}/mended", "w").close()
+    run()
+    results = read_journal(spark, f"{scratch}/out").collect()
+    sent = sum(int(n.rsplit("-", 1)[1]) for n in os.listdir(calls))
+    assert len(results) == len({(r.arrival, r.billboard_id) for r in results}) and stored < {r.billboard_id for r in results}
+    assert len(results) <= sent <= len(results) + 20 and len(os.listdir(calls)) > before  # at most two calls were under way
+    new = {r.billboard_id for r in clean_inventory(spark, folder).collect()} - {r._id for r in t.profiles.collect()}
+    assert {r.billboard_id for r in results} == new
+    assert all(r.error == enr.NO_ANSWER and r.input for r in results if r.status == "error") and {r.status for r in results} <= {"success", "error"}
+    store = read_store(spark, t.profiles, f"{scratch}/out")
+    assert store.count() == t.profiles.count() + sum(not i.endswith("7") for i in new) == store.select("_id").distinct().count()
+    run()
+    assert len(read_journal(spark, f"{scratch}/out").collect()) == len(results)
