@@ -31,7 +31,7 @@ _FIRST, _LAST = -(1 << 63), (1 << 63) - 1
 _CUTS = T.StructType(
     [
         T.StructField("_pattern", T.ArrayType(T.StringType()), False),
-        T.StructField("cuts", T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType()), T.StructField("source", T.StringType())])), False),
+        T.StructField("cuts", T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType()), T.StructField("source", T.StringType()), T.StructField("most", T.LongType())])), False),
     ]
 )
 
@@ -108,27 +108,27 @@ def _places(sized: DataFrame, wanted: dict[tuple, set[int]]) -> dict[tuple, tupl
     return found
 
 
-def _fillers(sized: DataFrame, gaps: dict[tuple, tuple[int, int]], near: float = 0.001) -> dict[tuple, list[int]]:
-    """Single documents behind each pattern's last cut that fill the words missing there.
+def _fillers(sized: DataFrame, gaps: dict[tuple, tuple[int, int]], near: float = 0.001) -> dict[tuple, list[tuple[int, int, int]]]:
+    """Stretches behind each pattern's last cut that fill the words missing there: first and last place, and the largest size to take.
 
-    Each round adds the document whose size comes nearest to what is still missing, until
-    that is under ``near`` of the first gap or no document brings it closer.
+    A cut stops short at a document that is too large for what is missing. The order then goes
+    on with those that are not, up to the next that would exceed the rest, and so forth until
+    under ``near`` of the first gap is missing or nothing small enough follows. Each round takes
+    as many documents as fit, and leaves less missing than the next one of them has words.
     """
-    schema = T.StructType([_CUTS["_pattern"], T.StructField("cut", T.LongType()), T.StructField("gap", T.LongType()), T.StructField("used", T.ArrayType(T.LongType()))])
-    chosen: dict[tuple, list[int]] = {p: [] for p in gaps}
+    schema = T.StructType([_CUTS["_pattern"], T.StructField("cut", T.LongType()), T.StructField("gap", T.LongType())])
+    chosen: dict[tuple, list[tuple[int, int, int]]] = {p: [] for p in gaps}
     missing = dict(gaps)
     while missing:
-        asked = sized.sparkSession.createDataFrame([(list(p), cut, gap, chosen[p]) for p, (cut, gap) in missing.items()], schema)
-        free = sized.join(F.broadcast(asked), "_pattern").where("_at > cut AND _size > 0 AND NOT array_contains(used, _at)")
-        best = free.groupBy("_pattern").agg(F.min(F.struct(F.abs(F.col("_size") - F.col("gap")), F.col("_at"), F.col("_size"))).alias("best"))
-        found = {tuple(r["_pattern"]): tuple(r["best"]) for r in best.collect()}
-        left = {}
-        for p, (off, at, size) in found.items():
-            cut, gap = missing[p]
-            if off < gap:
-                chosen[p].append(at)
-                if gap - size > near * max(size, gaps[p][1]):
-                    left[p] = (cut, gap - size)
+        asked = sized.sparkSession.createDataFrame([(list(p), cut, gap) for p, (cut, gap) in missing.items()], schema)
+        free = sized.join(F.broadcast(asked), "_pattern").where("_at > cut AND _size BETWEEN 1 AND gap").select("_pattern", "_size", "_at")
+        places, left = _places(free, {p: {gap} for p, (_, gap) in missing.items()}), {}
+        for p, (cut, gap) in missing.items():
+            last, taken = places.get((p, gap), (_LAST, gap))  # no place: all that follow fit
+            if taken:
+                chosen[p].append((cut + 1, last, gap))
+                if gap - taken > near * gaps[p][1]:
+                    left[p] = (last, gap - taken)
         missing = left
     return chosen
 
@@ -148,12 +148,13 @@ class Mix:
     """Quotas by source, and for each pattern the stretches of the seeded order they take."""
 
     quotas: list[Quota]
-    cuts: dict[tuple, list[tuple[int, int, str | None]]]
+    cuts: dict[tuple, list[tuple[int, int, str | None, int | None]]]
 
     def select(self, docs: DataFrame) -> DataFrame:
         """Adds ``used_by``: the source of every copy the mix takes of a row of ``sized``."""
         cuts = docs.sparkSession.createDataFrame([(list(p), c) for p, c in self.cuts.items()], _CUTS)
-        mine = F.filter("cuts", lambda c: (F.col("_size") > 0) & F.col("_at").between(c["first"], c["last"]))
+        fits = lambda c: c["most"].isNull() | (F.col("_size") <= c["most"])
+        mine = F.filter("cuts", lambda c: (F.col("_size") > 0) & F.col("_at").between(c["first"], c["last"]) & fits(c))
         used = F.coalesce(F.transform(mine, lambda c: c["source"]), F.array().cast("array<string>"))
         return docs.join(F.broadcast(cuts), "_pattern", "left").withColumn("used_by", used).drop("cuts")
 
@@ -181,7 +182,7 @@ def plan_mix(sized: DataFrame, targets: Callable[[dict[str | None, int]], list[Q
         if es[-1] % totals[p] > upto:
             gaps[p] = (cut, es[-1] % totals[p] - upto)
     fillers = _fillers(sized, gaps)
-    cuts: dict[tuple, list[tuple[int, int, str | None]]] = {}
+    cuts: dict[tuple, list[tuple[int, int, str | None, int | None]]] = {}
     for p, parts in given.items():
         size, begin, own = totals[p], 0, []
         for (source, _), end in zip(parts, ends[p], strict=True):
@@ -190,9 +191,9 @@ def plan_mix(sized: DataFrame, targets: Callable[[dict[str | None, int]], list[Q
                 first = places[p, a][0] + 1 if a else _FIRST
                 last = places[p, b][0] if b < size else _LAST
                 if first <= last:
-                    own.append((first, last, source))
+                    own.append((first, last, source, None))
             begin = end
-        own += [(at, at, parts[-1][0]) for at in fillers.get(p, [])]
+        own += [(first, last, parts[-1][0], most) for first, last, most in fillers.get(p, [])]
         cuts[p] = own
     return Mix(quotas, cuts)
 
@@ -214,7 +215,8 @@ def mix_report(docs: DataFrame, source_col: str = "source", id_col: str = "doc_i
 
 
 def mixed(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents of the mix, a document used twice as two rows, with the columns of ``docs``."""
-    measured = sized(docs, F.array(docs[source_col].cast("string")), id_col, text_col)
+    """The documents of the mix, a document used twice as two rows, with the columns of ``docs``, whatever their names."""
+    packed = docs.select(docs[source_col].cast("string").alias("source"), docs[id_col].alias("id"), docs[text_col].alias("text"), F.struct("*").alias("row"))
+    measured = sized(packed, F.array("source"), "id", "text")
     mix = plan_mix(reliable_checkpoint(measured.select("_pattern", "_size", "_at")))
-    return mix.select(measured).withColumn("_copy", F.explode("used_by")).select(*docs.columns)
+    return mix.select(measured).select("row", F.explode("used_by")).select("row.*")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from conftest import data_dir
@@ -128,6 +129,22 @@ def test_mix_meets_targets(spark, nothing):
     assert mixing.mixed(table).count() == sum(r["taken"] // r["size"] for r in found if r["size"])
 
 
+def test_one_long_text_among_short_ones(spark):
+    rows = [(0, "w " * 30_000, "a")] + [(i, "w " * 10, "a") for i in range(1, 6000)]
+    found = mixing.mix_report(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert abs(sum(r["taken"] for r in found) - found[0]["target"]) <= 10 and all(r["taken"] <= 2 * r["size"] for r in found)
+
+
+def test_stages_keep_columns_of_any_name(spark, docs):
+    names = ["score", "cuts", "_at", "_size", "_pattern", "used_by", "row"]
+    table = docs.select("doc_id", "text", "lang", "source", *(F.col("doc_id").cast("string").alias(n) for n in names)).where("doc_id is not null")
+    labels = data_dir("sf0.001")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.mix_sources):
+        kept = stage(spark, table, labels)
+        assert kept.columns == table.columns and kept.count()
+        assert all(r[n] == str(r["doc_id"]) for r in kept.collect() for n in names)
+
+
 def test_mix_of_overlapping_sources(spark):
     table = spark.createDataFrame([(i, "w " * 10, ["a"] if i % 4 else ["a", "b"]) for i in range(400)], "doc_id bigint, text string, s array<string>")
     sized = mixing.sized(table, table["s"])
