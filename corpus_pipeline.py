@@ -17,10 +17,11 @@ from sitegrid.session import scratch_path, ship_package
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents the toxicity classifier does not reject."""
+    """Documents the toxicity classifier does not reject, with all their columns; null and empty texts stay."""
     ship_package(spark, sitegrid)
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    return toxicity.score(docs, toxicity.train(docs, labels), docs.columns).where("score < 0.5").drop("score")
+    packed = docs.select("text", F.struct("*").alias("row"))  # the caller's columns may have any name
+    return toxicity.score(packed, toxicity.train(docs, labels), ["row"]).where("score < 0.5").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
