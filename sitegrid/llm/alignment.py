@@ -35,6 +35,7 @@ CHUNK = 65_536  # counts in a row of a dense vector
 TOGETHER = 1000  # texts aligned at once
 _KEPT_PARTS = 300_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_WIDE = re.compile(r" (?:(?=\s)|(?<=\s ))")  # a space beside other white space
 _TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 _DOC = "doc_id {id}, text binary, " + ", ".join(f"{c} bigint" for c in _TOTALS) + ", n_best bigint, count_sum bigint, groups string"
 
@@ -82,24 +83,30 @@ class Aligner:
 
     def parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The parts of all texts, and where those of each text start and end; none for texts that are empty or not spelt."""
-        cut = [(_CUT.split(t) if self.apart else [t]) if t else [] for t in texts]
-        new = {p for c in cut for p in c}
+        cut = [self._cut(t) if t else [] for t in texts]
+        new = set(chain.from_iterable(cut))
         if len(self.known) > _KEPT_PARTS:
             self.forget()
         if new := new.difference(self.known):
             self._learn(list(new))
-        which = np.fromiter((self.known[p] for c in cut for p in c), np.int64)
         cuts = np.cumsum([0, *map(len, cut)])
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, int(cuts[-1]))
         spelt = np.diff(np.append(0, np.cumsum(which == 0))[cuts]) == 0
         return which[np.repeat(spelt, np.diff(cuts))], np.append(0, np.cumsum(np.diff(cuts) * spelt))
 
+    def _cut(self, text: str) -> list[str]:
+        if not self.apart:
+            return [text]
+        # Without spaces at an end or beside other white space, every space is a cut.
+        return _CUT.split(text) if text[0] == " " or text[-1] == " " or _WIDE.search(text) else text.split(" ")
+
     def _learn(self, new: list[str]) -> None:
         # Parts without white space at their ends can go to A together, as words of one text.
         plain = [p for p in new if p == p.strip()] if self.apart else []
         new = plain + (list(set(new).difference(plain)))
         encoded = self.b.encode(new, num_threads=1)
         b = np.fromiter(chain.from_iterable(encoded), np.int64)
-        if b"".join(map(self.bytes_b.__getitem__, b.tolist())) != "".join(f" {p}" for p in new).encode():
+        if b"".join(map(self.bytes_b.__getitem__, b.tolist())) != f" {' '.join(new)}".encode():
             good = [p for p, ids in zip(new, encoded, strict=True) if b"".join(map(self.bytes_b.__getitem__, ids)) == f" {p}".encode()]
             self.known.update(dict.fromkeys(set(new).difference(good), 0))
             if good:
@@ -114,7 +121,8 @@ class Aligner:
         """Adds parts from the tokens of both sides over the same bytes."""
         end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         # Between two ends of any tokens lies one token of each side: a link.
-        ends = np.union1d(end_a, end_b)
+        ends = np.sort(np.concatenate([end_a, end_b]), kind="stable")  # merges the two in one go
+        ends = ends[np.append(ends[:-1] != ends[1:], True)]
         i, j = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
         both = ends[(end_a[i] == ends) & (end_b[j] == ends)]  # ends of groups
         upto_a, upto_b = (np.append(0, np.searchsorted(e, both, "right")) for e in (end_a, end_b))
