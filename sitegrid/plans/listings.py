@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitegrid.operators import geocoding as geo
 from sitegrid.operators import listings as lst
 from sitegrid.plans.inventory import clean_rows
+from sitegrid.session import scratch_path
 from sitegrid.tables import Tables, tables
 
 # Tenant ids stamped on listings when the caller gives none.
@@ -106,8 +107,12 @@ def export_listings(
     return {"exported": True, "listings": f"{out_dir}/listings"}
 
 
-def geocode_lookup_snapshot(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write the lookup as a table keyed by point (failed points kept for retry) and read it back."""
+def geocode_lookup_snapshot(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the lookup as a table keyed by point (failed points kept for retry) and read it back.
+
+    Without ``out_path`` the table goes to a new folder under the session's checkpoint folder.
+    """
+    out_path = out_path or scratch_path(spark, "geocode-lookup")
     lookup(tables(spark, folder)).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path).select(*geo.LOOKUP_COLUMNS)
 
