@@ -1,11 +1,13 @@
 """Upload manifest: catalogue a landing folder of vendor sheets named ``<epoch ms>_<name>``.
 
-Only file metadata is read (the ``binaryFile`` source prunes the content column), so the
-catalogue costs one listing, not a read of every sheet.
+Only the folder is listed, no sheet is read; empty uploads are catalogued like others.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ MANIFEST_COLUMNS = [
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as a manifest row."""
     root_uri = root.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root_uri).select("path")
+    # The scan itself would skip empty files; its listing has them.
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root_uri).inputFiles()
+    files = spark.createDataFrame([(unquote(f),) for f in found], "path string")
     name = F.substring_index("path", "/", -1)
     ts = F.substring_index(name, "_", 1)
     rel = F.regexp_replace(
@@ -51,7 +55,8 @@ def _epoch_seconds_ntz(seconds) -> Column:
 
 
 def _local_part(path: str) -> str:
-    return path.split("://", 1)[1] if "://" in path else path
+    """The path without scheme and host, which listings may write in another form."""
+    return re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", path)
 
 
 def _escape(s: str) -> str:

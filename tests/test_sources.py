@@ -126,7 +126,7 @@ def test_manifest_lists_each_file_once(spark, scratch):
     for n in names:
         os.makedirs(os.path.join(root, "raw-uploads"), exist_ok=True)
         with open(os.path.join(root, "raw-uploads", n), "wb") as fh:
-            fh.write(b"x")
+            fh.write(b"x" if n == names[0] else b"")  # the second upload is empty
     path = os.path.join(scratch, "manifest")
     first = manifest.ingest_manifest(spark, root, path).collect()
     again = manifest.ingest_manifest(spark, root, path).collect()
