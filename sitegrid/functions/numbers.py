@@ -19,9 +19,9 @@ UNSIGNED = r"([0-9]+(\.[0-9]+)?)"
 MARKED_WIDTH = r"(?i)([0-9]+(\.[0-9]+)?)\s*W"
 MARKED_HEIGHT = r"(?i)([0-9]+(\.[0-9]+)?)\s*H"
 # '<number> x <number>' with x, X or * between.
-WIDTH_BY_HEIGHT = r"([0-9]+(?:\.[0-9]+)?)\s*[xX*]\s*([0-9]+(?:\.[0-9]+)?)"
+WIDTH_BY_HEIGHT = r"(?U)([0-9]+(?:\.[0-9]+)?)\s*[xX*]\s*([0-9]+(?:\.[0-9]+)?)"
 # Two signed decimals separated by commas or whitespace, as lat, lon.
-LAT_LON_PAIR = r"(-?[0-9]+(?:\.[0-9]+)?)[,\s]+(-?[0-9]+(?:\.[0-9]+)?)"
+LAT_LON_PAIR = r"(?U)(-?[0-9]+(?:\.[0-9]+)?)[,\s]+(-?[0-9]+(?:\.[0-9]+)?)"
 
 INT_MAX = 2147483647
 

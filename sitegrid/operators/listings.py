@@ -13,6 +13,7 @@ from sitegrid.functions.frames import set_columns
 from sitegrid.functions import labels, numbers
 from sitegrid.functions.text import clean_text, format_token, lookup_key, nonblank, ustrip
 from sitegrid.operators.geocoding import enrich_with_lookup
+from sitegrid.operators.inventory import RAW_FIELDS, null_na_tokens
 from sitegrid.session import bounded_broadcast, row_bound
 
 LISTING_UNIT = "ft"
@@ -135,9 +136,9 @@ def listing_text(clean: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def build_listings(
-    clean: DataFrame, entries: DataFrame, lookup: DataFrame, organization_id: str, owner_id: str
+    clean: DataFrame, entries: DataFrame, lookup: DataFrame, organization_id: str, owner_id: str, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """One 36-column listing (file id included) per clean inventory row."""
+    """One 36-column listing (file id included) per clean inventory row, after its ``keep`` columns."""
     df = text_columns(enrich_with_lookup(attach_categories(clean, entries), lookup))
     s = F.lit(None).cast("string")
     cols = {
@@ -178,7 +179,51 @@ def build_listings(
         "representative_name": s,
         "representative_email": s,
     }
-    return df.select(*[cols[c].alias(c) for c in LISTING_COLUMNS])
+    return df.select(*keep, *[cols[c].alias(c) for c in LISTING_COLUMNS])
+
+
+def sheet_fields(files: DataFrame) -> DataFrame:
+    """Per file: which fields its sheet has (``maps``) and whether they can tell a site's place."""
+    targets = F.transform("rename_mapping", lambda m: m["target_field"])
+    has = lambda f: F.coalesce(F.array_contains(targets, f), F.lit(False))
+    placed = has("coordinates") | (has("latitude") & has("longitude"))
+    return files.select("file_id", F.struct(*(has(f).alias(f) for f in RAW_FIELDS)).alias("maps"), placed.alias("placed"))
+
+
+def refused_sheets(files: DataFrame) -> DataFrame:
+    """Files whose sheets have neither coordinates nor both latitude and longitude."""
+    refused = sheet_fields(files).where(~F.col("placed")).select("file_id")
+    return files.select("file_id", "original_filename").join(refused, "file_id", "left_semi")
+
+
+def sheet_inventory(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Mapped rows of sheets uploaded by hand, in the columns that listings are built from.
+
+    Nothing is cleaned: every row counts (exact copies of one ``row_no`` once), whatever its id,
+    and texts stay as they are. Numbers are whole-string numbers, else null. A field that the
+    sheet lacks has a stand-in: the place comes from ``coordinates`` (lat, lon), the size from
+    '<width> x <height>' in ``dimensions``, the quantity is 1 and rates are 0. Sheets that
+    can't tell a place give no rows (:func:`refused_sheets`).
+    """
+    fields = bounded_broadcast(sheet_fields(files).where("placed"), row_bound(files.select("file_id")))
+    once = null_na_tokens(rows).dropDuplicates(["file_id", "row_no"]).join(fields, "file_id")
+    own = lambda f: F.when(F.col("maps")[f], F.col(f))
+    number = lambda f, absent: F.when(F.col("maps")[f], numbers.to_number(f)).otherwise(absent)
+    lat, lon = numbers.lat_lon_pair(own("coordinates"))
+    width, height = numbers.width_by_height(own("dimensions"))
+    texts = ("billboard_id", "format_type", "lighting_type", "location", "city", "area", "district", "image_urls")
+    return once.select(
+        "file_id",
+        "row_no",
+        *(own(f).alias(f) for f in texts),
+        number("latitude", lat).alias("lat"),
+        number("longitude", lon).alias("lon"),
+        number("width_ft", width).alias("width_ft"),
+        number("height_ft", height).alias("height_ft"),
+        F.when(F.col("maps.quantity"), numbers.to_int("quantity")).otherwise(1).alias("quantity"),
+        number("base_rate_per_month", F.lit(0.0)).alias("base_rate_per_unit"),
+        number("card_rate_per_month", F.lit(0.0)).alias("card_rate_per_unit"),
+    )
 
 
 def split_image_urls(clean: DataFrame) -> DataFrame:

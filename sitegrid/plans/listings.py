@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitegrid.operators import geocoding as geo
 from sitegrid.operators import listings as lst
@@ -97,16 +98,46 @@ def export_listings(
     ``<out_dir>/missing_categories`` and block the export; the return value says which.
     """
     t = tables(spark, folder)
-    missing = lst.missing_categories(clean_rows(t), t.format_categories)
+    return _export(spark, clean_rows(t), t, out_dir, organization_id, owner_id)
+
+
+def _export(spark: SparkSession, sites: DataFrame, t: Tables, out_dir: str, organization_id: str, owner_id: str, keep: tuple[str, ...] = ()) -> dict:
+    missing = lst.missing_categories(sites, t.format_categories)
     missing.write.mode("overwrite").parquet(f"{out_dir}/missing_categories")
     blocked = spark.read.parquet(f"{out_dir}/missing_categories").limit(1).count() > 0
     if blocked:
         return {"exported": False, "missing_categories": f"{out_dir}/missing_categories"}
-    listings = lst.build_listings(clean_rows(t), t.format_categories, lookup(t), organization_id, owner_id)
+    listings = lst.build_listings(sites, t.format_categories, lookup(t), organization_id, owner_id, keep)
     listings.write.mode("overwrite").parquet(f"{out_dir}/listings")
     return {"exported": True, "listings": f"{out_dir}/listings"}
 
 
+def sheet_listings(
+    spark: SparkSession,
+    folder: str,
+    organization_id: str = DEFAULT_ORGANIZATION_ID,
+    owner_id: str = DEFAULT_OWNER_ID,
+) -> DataFrame:
+    """Marketplace listings straight from the rows of sheets uploaded by hand, without cleaning."""
+    t = tables(spark, folder)
+    sites = lst.sheet_inventory(t.vendor_rows, t.vendor_files)
+    made = lst.build_listings(sites, t.format_categories, lookup(t), organization_id, owner_id, ("row_no",))
+    return made.select("file_id", "row_no", *(c for c in lst.LISTING_COLUMNS if c != "file_id"))
+
+
+def export_sheet_listings(spark: SparkSession, folder: str, out_dir: str, organization_id: str, owner_id: str) -> dict:
+    """Write the listings of sheets uploaded by hand, unless some format has no category.
+
+    As :func:`export_listings`; sheets that can't tell where their sites are go to
+    ``<out_dir>/refused_files`` and have no listings.
+    """
+    t = tables(spark, folder)
+    lst.refused_sheets(t.vendor_files).write.mode("overwrite").parquet(f"{out_dir}/refused_files")
+    sites = lst.sheet_inventory(t.vendor_rows, t.vendor_files)
+    done = _export(spark, sites, t, out_dir, organization_id, owner_id, ("row_no",))
+    return done | {"refused_files": f"{out_dir}/refused_files"}
+
+
 def geocode_lookup_snapshot(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write the lookup as a table keyed by point (failed points kept for retry) and read it back.
 
@@ -119,8 +150,6 @@ def geocode_lookup_snapshot(spark: SparkSession, folder: str, out_path: str | No
 
 def listing_export_gate(spark: SparkSession, folder: str) -> DataFrame:
     """One row: whether unknown formats block the listing export, which ones, and their sites."""
-    from pyspark.sql import functions as F
-
     t = tables(spark, folder)
     missing = lst.missing_categories(clean_rows(t), t.format_categories)
     return missing.agg(
