@@ -6,7 +6,8 @@ probabilities. A document's language is the one with the largest share over all
 
 The model is fitted on a bounded sample (``per_language`` documents of each language): spans
 of words from texts of different languages are strung together, so it sees switches.
-Prediction reads whole texts, in chains of ``CHAIN`` words.
+Prediction reads whole texts as one chain each; pieces of ``CHAIN`` words are computed side by
+side and hand their state on, so no transition is lost between them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,15 @@ _KEPT_WORDS = 400_000
 _SLICE_WORDS = 400_000
 
 
+def words(text: str) -> list[str]:
+    """Runs of letters, in lower case."""
+    found = _WORD.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # Signs such as a half count as word characters but aren't letters.
+    return [part for w in found for part in "".join(c if c.isalpha() else " " for c in w).split()]
+
+
 def features(word: str) -> list[str]:
     """The word, its beginnings and ends up to three letters, and its runs of three."""
     ends = [f"^{word[:n]}" for n in (1, 2, 3)] + [f"{word[-n:]}$" for n in (1, 2, 3)]
@@ -76,24 +86,18 @@ class Tagger:
         """Language and its share for each text; ``und`` and 0 for texts without a letter."""
         held: list[list[str]] = []
         for text in texts:
-            held.append(_WORD.findall((text or "").lower()))
+            held.append(words(text or ""))
             if sum(map(len, held[-1:])) > _SLICE_WORDS or len(held) >= 500:
                 yield from self._judge(held)
                 held = []
         yield from self._judge(held)
 
     def _judge(self, texts: list[list[str]]) -> Iterator[tuple[str, float]]:
-        # Each text fills chains of its own; the last is padded with words that favour no language.
         sizes = np.array([len(t) for t in texts], np.int64)
         if not self.languages or not sizes.sum():
             yield from ((UNKNOWN, 0.0) for _ in texts)
             return
-        chains = -(-sizes // CHAIN)
-        cells = np.zeros((chains.sum() * CHAIN, len(self.languages)), np.float32)
-        starts = (np.cumsum(chains) - chains) * CHAIN
-        at = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        cells[at] = self._rows([w for t in texts for w in t])
-        shares = _shares(cells.reshape(-1, CHAIN, len(self.languages)), self.moves).reshape(cells.shape)[at]
+        shares = text_shares(self._rows([w for t in texts for w in t]), sizes, self.moves)
         upto = np.concatenate([np.zeros((1, shares.shape[1])), np.cumsum(shares, axis=0, dtype=float)])
         ends = np.cumsum(sizes)
         total = upto[ends] - upto[ends - sizes]
@@ -102,19 +106,73 @@ class Tagger:
             yield (self.languages[best], float(min(1.0, row[best] / n))) if n else (UNKNOWN, 0.0)
 
 
-def _shares(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    return forward_backward(scores, moves)[0] if scores.shape[1] > 1 else np.exp(scores) / np.exp(scores).sum(axis=2, keepdims=True)
+def text_shares(scores: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Label probabilities of each word of whole texts, each text being one chain.
+
+    ``scores`` (words, labels) holds the texts' words one after another and ``sizes`` their
+    numbers. Texts are cut into pieces of ``CHAIN`` words. The product of a piece's steps says
+    how a state passes through it; with these, every piece learns what comes before and after
+    it, and all pieces are then computed at once.
+    """
+    k, sizes = scores.shape[1], sizes[sizes > 0]
+    count = -(-sizes // CHAIN)
+    first = np.cumsum(count) - count
+    at = np.repeat(first * CHAIN - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(scores))
+    local, real = np.ones((count.sum() * CHAIN, k)), np.zeros(count.sum() * CHAIN, bool)
+    local[at], real[at] = np.exp(scores - scores.max(axis=1, keepdims=True)), True
+    # Positions first, so that every step works on one block of memory.
+    local = np.ascontiguousarray(local.reshape(-1, CHAIN, k).swapaxes(0, 1))
+    filled = real.reshape(-1, CHAIN).sum(axis=1)
+    step = np.exp(moves.astype(float))
+    before, after = np.full((len(filled), k), 1 / k), np.full((len(filled), k), 1 / k)
+    inner = np.flatnonzero(np.repeat(count, count) > 1)
+    if len(inner):
+        opens = np.isin(inner, first)
+        through = np.tile(step, (len(inner), 1, 1))
+        through[opens] = 1  # a text's first word follows nothing
+        for t in range(CHAIN):
+            now = (through.reshape(-1, k) @ step).reshape(through.shape) if t else through
+            now = now * local[t, inner, None, :]
+            if t % 8 == 7:
+                now /= now.max(axis=(1, 2), keepdims=True)
+            over = np.flatnonzero(filled[inner] <= t)
+            now[over] = through[over]
+            through = now
+        place = np.zeros(len(filled), np.int64)
+        place[inner] = np.arange(len(inner))
+        for j in range(1, count.max()):
+            here = first[count > j] + j
+            state = np.einsum("ni,nij->nj", before[here - 1], through[place[here - 1]])
+            before[here] = state / state.sum(axis=1, keepdims=True)
+            here = (first + count - 1 - j)[count > j]
+            state = np.einsum("nij,nj->ni", through[place[here + 1]], after[here + 1])
+            after[here] = state / state.sum(axis=1, keepdims=True)
+    ahead, back = np.empty_like(local), np.empty_like(local)
+    state = before @ step
+    state[first] = 1
+    for t in range(CHAIN):
+        state = state * local[t]
+        ahead[t] = state / state.sum(axis=1, keepdims=True)
+        state = ahead[t] @ step
+    state = after
+    for t in range(CHAIN - 1, -1, -1):
+        back[t] = state
+        state = np.where((t < filled)[:, None], (local[t] * state) @ step.T, state)
+        state = state / state.sum(axis=1, keepdims=True)
+    shares = ahead * back
+    shares /= shares.sum(axis=2, keepdims=True)
+    return shares.swapaxes(0, 1).reshape(-1, k)[at]
 
 
 def _switched(texts: Sequence[str], labels: np.ndarray, chains: int, rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
     """Chains of words from spans of different texts, with each word's language."""
-    words = [_WORD.findall(t.lower()) for t in texts]
-    usable = np.array([i for i, w in enumerate(words) if w])
+    found = [words(t) for t in texts]
+    usable = np.array([i for i, w in enumerate(found) if w])
     out, own = [], []
     while len(out) < chains * CHAIN:
         i = rng.choice(usable)
-        a = rng.integers(len(words[i]))
-        span = words[i][a : a + int(rng.integers(4, 60))]
+        a = rng.integers(len(found[i]))
+        span = found[i][a : a + int(rng.integers(4, 60))]
         out += span
         own += [labels[i]] * len(span)
     return out[: chains * CHAIN], np.array(own[: chains * CHAIN])
@@ -123,11 +181,11 @@ def _switched(texts: Sequence[str], labels: np.ndarray, chains: int, rng: np.ran
 def fit(texts: Sequence[str], languages: Sequence[str], chains: int = 3000, rounds: int = 60) -> Tagger:
     """Fits the field by gradient steps on the likelihood of strung-together spans."""
     names = sorted(set(languages))
-    if not names or not any(_WORD.search(t) for t in texts):
+    if not names or not any(words(t) for t in texts):
         return Tagger([], {}, np.zeros((0, 0)))
     labels = np.array([names.index(x) for x in languages])
-    words, y = _switched(texts, labels, chains, np.random.default_rng(7))
-    distinct, at = np.unique(np.array(words, object), return_inverse=True)
+    strung, y = _switched(texts, labels, chains, np.random.default_rng(7))
+    distinct, at = np.unique(np.array(strung, object), return_inverse=True)
     own = [features(w) for w in distinct]
     index = {f: i for i, f in enumerate(sorted({f for fs in own for f in fs}))}
     col = np.array([index[f] for fs in own for f in fs])

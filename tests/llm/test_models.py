@@ -51,6 +51,23 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(language.forward_backward(scores, moves)[0][0], total / total.sum(axis=1, keepdims=True))
 
 
+def test_whole_texts_are_one_chain():
+    rng = np.random.default_rng(3)
+    moves = rng.normal(size=(3, 3)) * 2
+    sizes = np.array([1, 0, 63, 64, 65, 2, 300, 128, 1])
+    scores = rng.normal(size=(sizes.sum(), 3)) * 3
+    got = language.text_shares(scores, sizes, moves)
+    for end, n in zip(np.cumsum(sizes), sizes, strict=True):
+        if n:
+            own = scores[None, end - n : end]
+            expected = language.forward_backward(own, moves)[0][0] if n > 1 else np.exp(own[0]) / np.exp(own[0]).sum()
+            assert np.allclose(got[end - n : end], expected)
+
+
+def test_only_letters_make_words():
+    assert language.words("½ ² Ab½cd 3rd Ünï_x ⅷ") == ["ab", "cd", "rd", "ünï", "x"]
+
+
 def test_languages_of_held_out_documents(spark, docs, nothing):
     folder = data_dir("sf0.01")
     langs = spark.read.parquet(f"{folder}/documents.parquet").where("lang IS NOT NULL").select("doc_id", "lang")
