@@ -1,8 +1,6 @@
-"""Versioned table snapshots written by streaming micro-batches.
+"""Versioned tables: every version is a folder of its own, and the highest complete one counts.
 
-A micro-batch ``b`` reads the snapshot of the latest earlier version and writes version
-``b`` with ``overwrite``; replaying ``b`` after a failure rewrites the same version, so the
-sink is idempotent. Readers take the highest complete version.
+A job that failed writes its version again with ``overwrite``, so nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -40,13 +38,5 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return best
 
 
-def read_latest(spark: SparkSession, root: str, initial: DataFrame, before: int | None = None) -> DataFrame:
-    """The latest committed snapshot under ``root`` (below ``before``), else ``initial``."""
-    v = latest_version(spark, root, before)
-    if v is None:
-        return initial
-    return spark.read.parquet(version_path(root, v))
-
-
 def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))

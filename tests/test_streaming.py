@@ -12,6 +12,7 @@ from sitegrid.plans import inventory as inv_plans
 from sitegrid.plans import profiles
 from sitegrid.streaming import inventory as s_inv
 from sitegrid.streaming import progress, store
+from sitegrid.streaming.parts import PartedTable
 from sitegrid.tables import tables
 
 
@@ -59,9 +60,9 @@ def test_profile_upsert_stream_equals_batch(spark, small_folder, scratch):
     first, second, src = arrivals(results, scratch)
     root, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
     land(first, scratch, 2, 0)
-    store.start_profile_upsert(spark, src, results.schema, t.profiles, root, ckpt).awaitTermination()
+    store.start_profile_upsert(spark, src, results.schema, t.profiles, root, ckpt, parts=8).awaitTermination()
     land(second, scratch, 2, 10)
-    store.start_profile_upsert(spark, src, results.schema, t.profiles, root, ckpt).awaitTermination()
+    store.start_profile_upsert(spark, src, results.schema, t.profiles, root, ckpt, parts=8).awaitTermination()
     got = store.read_store(spark, root, t.profiles).drop("computed_at")
     expected = merge.upsert_profiles(t.profiles, results, profiles.DEFAULT_NOW).drop("computed_at")
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
@@ -73,9 +74,9 @@ def test_listing_sync_stream_equals_batch(spark, small_folder, scratch):
     first, second, src = arrivals(listings, scratch)
     root, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
     land(second, scratch, 2, 0)
-    store.start_listing_sync(spark, src, listings.schema, t.profiles, root, ckpt).awaitTermination()
+    store.start_listing_sync(spark, src, listings.schema, t.profiles, root, ckpt, parts=8).awaitTermination()
     land(first, scratch, 2, 10)
-    store.start_listing_sync(spark, src, listings.schema, t.profiles, root, ckpt).awaitTermination()
+    store.start_listing_sync(spark, src, listings.schema, t.profiles, root, ckpt, parts=8).awaitTermination()
     got = store.read_store(spark, root, t.profiles).drop("synced_at")
     expected = merge.sync_listings(t.profiles, listings, profiles.DEFAULT_NOW).drop("synced_at")
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
@@ -100,3 +101,26 @@ def test_clean_inventory_stream_equals_batch(spark, small_folder, scratch):
     got = s_inv.read_clean_inventory(spark, out).select(*cols)
     expected = inv_plans.clean_rows(t)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_a_change_writes_only_the_parts_it_touches(spark, scratch):
+    start = spark.range(200).selectExpr("cast(id AS string) AS k", "id AS v")
+    table = PartedTable(scratch, "k", start, parts=8)
+    assert table.read().count() == 200
+    put = lambda rows, new: rows.join(new.selectExpr("k AS _k", "v AS _v"), F.col("k") == F.col("_k"), "full").selectExpr("coalesce(k, _k) AS k", "coalesce(_v, v) AS v")
+    change = lambda *pairs: spark.createDataFrame(pairs, "k string, v bigint")
+    data = lambda version: sorted(n for n in os.listdir(f"{scratch}/data/v={version:012d}") if n.startswith("part="))
+    table.apply(0, change(("1", -1)), "k", put)
+    before = table.read()
+    assert len(data(0)) == 8
+    table.apply(1, change(("1", -2), ("new", 5)), "k", put)
+    assert len(data(1)) <= 2 and len(data(0)) == 8  # readers of the version before go on
+    assert before.where("k = '1'").first()["v"] == -1 and before.count() == 200
+    table.apply(1, change(("1", -3), ("new", 5)), "k", put)  # the same version once more
+    table.apply(2, change(), "k", put)
+    assert len(data(0)) == 8 - len(data(1))
+    expected = {str(i): i for i in range(200)} | {"1": -3, "new": 5}
+    assert {r["k"]: r["v"] for r in PartedTable(scratch, "k", start, parts=8).read().collect()} == expected
+    # A version without a manifest, as a stopped job leaves it, doesn't count.
+    change(("1", 9)).write.parquet(f"{scratch}/data/v={3:012d}/part=0")
+    assert table.read().where("k = '1'").first()["v"] == -3
