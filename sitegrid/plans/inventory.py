@@ -224,8 +224,11 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in and out of each cleaning step per file, as (file, step, metric, value)."""
-    t = tables(spark, folder)
-    c = file_counts(t)
+    return step_metrics(file_counts(tables(spark, folder)))
+
+
+def step_metrics(c: DataFrame) -> DataFrame:
+    """The counts of :meth:`StageA.file_counts` as (file, step, metric, value)."""
     triples = [
         (1, "input_rows", "input_rows"),
         (1, "output_rows", "kept_rows"),

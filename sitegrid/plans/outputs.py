@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitegrid.operators.mapping import check_required_fields
 from sitegrid.plans import inventory as inv_plans
 from sitegrid.plans.profiles import run_summary_of
-from sitegrid.session import scratch_path
+from sitegrid.session import bounded_broadcast, row_bound, scratch_path
 from sitegrid.sources import csv_files, run_export
 from sitegrid.tables import tables
 
@@ -26,15 +27,23 @@ def sink_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> Da
 
 
 def clean_inventory_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
-    """Stage A with all its outputs: clean inventory, processed CSVs, validation report, stage metrics, quarantine."""
+    """Stage A with all its outputs: clean inventory, processed CSVs, validation report, stage metrics, quarantine.
+
+    Files whose mapping leaves a required field out are blocked: ``blocked_files`` lists them
+    with the missing fields, and no other output has anything of them.
+    """
     t = tables(spark, folder)
-    stage = inv_plans.stage_a(t)
-    stage.clean(["row_no"]).write.mode("overwrite").parquet(f"{out_dir}/clean_inventory")
-    csv_files.sink_csv(spark.read.parquet(f"{out_dir}/clean_inventory"), t.vendor_files, f"{out_dir}/processed", order="row_no")
-    stage.validation_report().write.mode("overwrite").parquet(f"{out_dir}/validation_report")
-    inv_plans.stage_metrics(spark, folder).write.mode("overwrite").parquet(f"{out_dir}/stage_metrics")
-    stage.rejected().write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return {name: f"{out_dir}/{name}" for name in ["clean_inventory", "processed", "validation_report", "stage_metrics", "quarantine"]}
+    to = {name: f"{out_dir}/{name}" for name in ["blocked_files", "clean_inventory", "processed", "validation_report", "stage_metrics", "quarantine"]}
+    check_required_fields(t.vendor_files, t.field_aliases).write.mode("overwrite").parquet(to["blocked_files"])
+    ready = t.vendor_files.join(spark.read.parquet(to["blocked_files"]), "file_id", "left_anti")
+    ids = bounded_broadcast(ready.select("file_id"), row_bound(t.vendor_files.select("file_id")))
+    stage = inv_plans.StageA(t.vendor_rows.join(ids, "file_id", "left_semi"), ready)
+    stage.clean(["row_no"]).write.mode("overwrite").parquet(to["clean_inventory"])
+    csv_files.sink_csv(spark.read.parquet(to["clean_inventory"]), ready, to["processed"], order="row_no")
+    stage.validation_report().write.mode("overwrite").parquet(to["validation_report"])
+    inv_plans.step_metrics(stage.file_counts()).write.mode("overwrite").parquet(to["stage_metrics"])
+    stage.rejected().write.mode("overwrite").parquet(to["quarantine"])
+    return to
 
 
 def export_run_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

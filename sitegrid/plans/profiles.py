@@ -20,9 +20,9 @@ def _nonempty(c: str):
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def unique_results(results: DataFrame) -> DataFrame:
-    """Enrichment results with repeated (run_id, seq) copies collapsed."""
-    return results.distinct()
+def unique_results(results: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the enrichment results, repeated copies of one (run_id, seq) collapsed."""
+    return results.select("run_id", "seq", *columns).distinct()
 
 
 def upsert_profiles(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -101,7 +101,7 @@ def listing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per enrichment batch: successes, errors and the first three error messages."""
-    r = unique_results(tables(spark, folder).profile_results).filter(F.col("batch_id").isNotNull())
+    r = unique_results(tables(spark, folder).profile_results, "batch_id", "status", "error").filter(F.col("batch_id").isNotNull())
     ok = F.col("status") == "success"
     msg = F.struct("seq", F.coalesce(F.col("error"), F.lit("Unknown error")).alias("msg"))
     g = r.groupBy("run_id", "batch_id").agg(
@@ -139,7 +139,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each enrichment error message occurs, across runs and ids."""
-    r = unique_results(tables(spark, folder).profile_results)
+    r = unique_results(tables(spark, folder).profile_results, "billboard_id", "status", "error")
     errs = r.filter(~F.col("status").isin("success", "skipped")).withColumn(
         "message", F.coalesce(F.col("error"), F.lit("Unknown error"))
     )

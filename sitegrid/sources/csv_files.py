@@ -12,7 +12,7 @@ import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,8 @@ from sitegrid.session import bounded_broadcast, hadoop_files, row_bound
 
 # Positional columns read per record at least; wider sheets raise it.
 MIN_COLUMNS = 64
+# Cells that a record may have, named by the header or not; spreadsheets end at 16,384 columns.
+MAX_CELLS = 20_480
 UTF8 = "UTF-8"
 WINDOWS_1252 = "windows-1252"
 
@@ -30,9 +32,27 @@ def _positional_schema(n: int) -> T.StructType:
 
 
 def sheet_width(spark: SparkSession, paths: list[str] | str) -> int:
-    """A number of columns that no sheet exceeds: one more than the most commas on a line."""
-    most = spark.read.text(paths).agg(F.max(F.size(F.split("value", ","))).alias("n")).first()["n"]
-    return max(MIN_COLUMNS, most or 0)
+    """A number of columns that no sheet's header exceeds: one more than its most commas.
+
+    A header may hold line breaks inside quotes; it ends at the first line that leaves no quote
+    open. It is looked for in the first block of a file (``spark.sql.files.maxPartitionBytes``).
+    """
+    lines = spark.read.text(paths).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("at"),
+        F.regexp_count("value", F.lit(",")).alias("commas"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("quotes"),
+    )
+    first = lines.groupBy("file").agg(F.min(F.struct("at", "commas", "quotes")).alias("line")).select("file", "line.*")
+    known = first.agg(F.max("commas").alias("commas"), F.max("quotes").alias("open")).first()
+    most = known["commas"] or 0
+    if known["open"]:  # only files whose header goes on are read line by line
+        upto = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+        longer = lines.join(first.where("quotes = 1").select("file"), "file", "left_semi")
+        so_far = longer.select("file", "at", F.sum("commas").over(upto).alias("commas"), (F.sum("quotes").over(upto) % 2).alias("open"))
+        heads = so_far.where("open = 0").groupBy("file").agg(F.min_by("commas", "at").alias("commas"))
+        most = max(most, heads.agg(F.max("commas")).first()[0] or 0)
+    return max(MIN_COLUMNS, most + 1)
 
 
 def literal_path(file_path: str) -> str:
@@ -60,7 +80,7 @@ def read_records(
         .option("escape", '"')
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
-        .option("maxColumns", max_columns + 1)
+        .option("maxColumns", max(MAX_CELLS, max_columns + 1))
     )
     scan = reader.csv(paths)
     n_files = len(scan.inputFiles())

@@ -6,23 +6,29 @@ import os
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
-from sitegrid.plans import enrichment, inventory, outputs, profiles
+from sitegrid.plans import enrichment, inventory, mapping, outputs, profiles
 from sitegrid.sources import run_export
 from sitegrid.tables import tables
 
 
 def test_clean_inventory_job_writes_every_output(spark, folder, scratch):
     paths = outputs.clean_inventory_job(spark, folder, os.path.join(scratch, "job"))
-    report = [tuple(r) for r in spark.read.parquet(paths["validation_report"]).collect()]
-    assert_same_rows(report, [tuple(r) for r in inventory.validation_report(spark, folder).collect()])
-    metrics = [tuple(r) for r in spark.read.parquet(paths["stage_metrics"]).collect()]
-    assert_same_rows(metrics, [tuple(r) for r in inventory.stage_metrics(spark, folder).collect()])
+    blocked = {r["file_id"] for r in mapping.check_required_fields(spark, folder).collect()}
+    assert {r["file_id"] for r in spark.read.parquet(paths["blocked_files"]).collect()} == blocked
+    ready = lambda df: [tuple(r) for r in df.collect() if r["file_id"] not in blocked]
+    written = lambda name: [tuple(r) for r in spark.read.parquet(paths[name]).collect()]
+    report = inventory.validation_report(spark, folder)
+    assert_same_rows(written("validation_report"), ready(report))
+    assert_same_rows(written("stage_metrics"), ready(inventory.stage_metrics(spark, folder)))
+    assert_same_rows([r[:-1] for r in written("clean_inventory")], ready(inventory.clean_inventory(spark, folder)))
     quarantine = spark.read.parquet(paths["quarantine"])
-    rejected = sum(r["dropped_images"] + r["dropped_coords"] for r in inventory.validation_report(spark, folder).collect())
+    rejected = sum(r["dropped_images"] + r["dropped_coords"] for r in report.collect() if r["file_id"] not in blocked)
     assert quarantine.count() == rejected
     assert quarantine.filter(F.col("reject_reason").isNull()).count() == 0
     outputs_there = [n for n in os.listdir(paths["processed"]) if not n.startswith(("_", "."))]
-    assert outputs_there and all(n.startswith("processed_") for n in outputs_there)
+    cleaned = {r["file_id"] for r in spark.read.parquet(paths["clean_inventory"]).select("file_id").distinct().collect()}
+    names = {r["original_filename"].rsplit(".", 1)[0] for r in tables(spark, folder).vendor_files.collect() if r["file_id"] in cleaned}
+    assert sorted(outputs_there) == sorted(f"processed_{n}" for n in names)
 
 
 def test_export_run_results_round_trip(spark, folder, scratch):
