@@ -16,22 +16,26 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 import sitegrid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitegrid.functions.frames import set_columns
-from sitegrid.operators.ordering import consecutive_index
-from sitegrid.session import reliable_checkpoint, ship_package
+from sitegrid.session import ship_package
+from sitegrid.sources import journal
 
 BATCH_SIZE = 10
 RETRIES = 3
 PARALLEL_CALLS = 8
 RANK_BLOCK = 4096
+RESULTS_TOGETHER = 1000  # rows handed on at a time
 SKIP_MESSAGE = "Already exists in database"
 FAILED_BATCH_PREFIX = "Batch failed after retries: "
 NO_ANSWER = "No result returned"
@@ -50,6 +54,11 @@ RESULT_SCHEMA = T.StructType(
     ]
 )
 
+_RESULT_TYPES = pa.schema(
+    [("file_id", pa.int64()), ("batch_id", pa.int32()), ("position", pa.int32())]
+    + [(name, pa.string()) for name in RESULT_SCHEMA.fieldNames()[3:]]
+)
+
 ProfileService = Callable[[list[dict]], list[dict]]
 
 
@@ -115,13 +124,8 @@ def batch_payloads(batched: DataFrame, columns: list[str]) -> DataFrame:
     return g.select("file_id", "batch_id", "n_sites", F.to_json(body, {"ignoreNullFields": "false"}).alias("payload"))
 
 
-def _records(pdf: pd.DataFrame, columns: list[str]) -> list[dict]:
-    recs = pdf[columns].astype(object).where(pdf[columns].notna(), None).to_dict("records")
-    for r in recs:
-        for k, v in r.items():
-            if hasattr(v, "item"):
-                r[k] = v.item()
-    return recs
+def _plain(value):
+    return None if isinstance(value, float) and value != value else value
 
 
 def _call_with_retries(fn: ProfileService, records: list[dict], retries: int, delay_s: float):
@@ -139,25 +143,29 @@ def _call_with_retries(fn: ProfileService, records: list[dict], retries: int, de
     return None, last
 
 
-def _batch_call(fn: ProfileService, keep: list[str], retries: int, retry_delay_s: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _batches(parts: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The batches of a partition that is sorted by file and batch, one after the other."""
+    sites = chain.from_iterable(part.to_pylist() for part in parts)
+    return (list(batch) for _, batch in groupby(sites, itemgetter("file_id", "batch_id")))
+
+
+def _batch_call(fn: ProfileService, keep: list[str], retries: int, retry_delay_s: float) -> Callable[[list[dict]], list[dict]]:
     """Sends one batch to the service and turns the answer into result rows."""
+    sent = [c for c in keep if c not in ("batch_id", "position")]
 
-    def call(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        records = _records(pdf, [c for c in keep if c not in ("batch_id", "position")])
+    def call(sites: list[dict]) -> list[dict]:
+        records = [{c: _plain(site[c]) for c in sent} for site in sites]
         results, err = _call_with_retries(fn, records, retries, retry_delay_s)
-        file_id = int(pdf["file_id"].iloc[0])
-        batch_id = int(pdf["batch_id"].iloc[0])
+        batch = {"file_id": sites[0]["file_id"], "batch_id": sites[0]["batch_id"]}
         reason = FAILED_BATCH_PREFIX + str(err) if results is None else NO_ANSWER
-        pos_of = {rec.get("billboard_id"): int(p) for p, rec in zip(pdf["position"].tolist(), records)}
+        pos_of = {rec.get("billboard_id"): site["position"] for site, rec in zip(sites, records)}
         rows = []
         for res in results or []:
             bid = res.get("billboard_id")
             profile = res.get("profile")
             rows.append(
-                {
-                    "file_id": file_id,
-                    "batch_id": batch_id,
+                batch
+                | {
                     "position": pos_of.get(bid),
                     "billboard_id": bid,
                     "status": res.get("status"),
@@ -168,13 +176,12 @@ def _batch_call(fn: ProfileService, keep: list[str], retries: int, retry_delay_s
                 }
             )
         answered = {row["billboard_id"] for row in rows}
-        for pos, rec in zip(pdf["position"].tolist(), records):
+        for site, rec in zip(sites, records):
             if rec.get("billboard_id") not in answered:
                 rows.append(
-                    {
-                        "file_id": file_id,
-                        "batch_id": batch_id,
-                        "position": int(pos),
+                    batch
+                    | {
+                        "position": site["position"],
                         "billboard_id": rec.get("billboard_id"),
                         "status": "error",
                         "profile": None,
@@ -183,7 +190,7 @@ def _batch_call(fn: ProfileService, keep: list[str], retries: int, retry_delay_s
                         "input": json.dumps(rec, default=str),
                     }
                 )
-        return pd.DataFrame(rows, columns=RESULT_SCHEMA.fieldNames())
+        return rows
 
     return call
 
@@ -192,6 +199,12 @@ def _sent_columns(columns: list[str]) -> list[str]:
     return ["file_id", "batch_id", "position", *[c for c in columns if c not in ("file_id", "batch_id", "position")]]
 
 
+def _dealt(batched: DataFrame, keep: list[str], parallel: int) -> DataFrame:
+    """Whole batches dealt over ``parallel`` tasks, each of which has them one after the other."""
+    dealt = batched.select(*keep).repartition(parallel, "file_id", "batch_id")
+    return dealt.sortWithinPartitions("file_id", "batch_id", "position")
+
+
 def enrich_batches(
     batched: DataFrame,
     fn: ProfileService,
@@ -202,48 +215,51 @@ def enrich_batches(
 ) -> DataFrame:
     """Results of calling ``fn`` once per (file, batch), as rows of :data:`RESULT_SCHEMA`.
 
-    Runs on executors through ``applyInPandas``; each group is one batch of at most
-    the batch size, so no group grows with the data. The batches are dealt over ``parallel``
-    tasks, which is also the most calls at a time.
+    Runs on executors. The batches are dealt over ``parallel`` tasks, which is also the most
+    calls at a time; a task holds one batch and some results, so its memory does not grow with the data.
     """
     keep = _sent_columns(columns)
     ship_package(batched.sparkSession, sitegrid)
-    dealt = batched.select(*keep).repartition(parallel, "file_id", "batch_id")
-    return dealt.groupBy("file_id", "batch_id").applyInPandas(_batch_call(fn, keep, retries, retry_delay_s), RESULT_SCHEMA)
+    call = _batch_call(fn, keep, retries, retry_delay_s)
+
+    def answer(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = chain.from_iterable(map(call, _batches(parts)))
+        while rows := list(islice(results, RESULTS_TOGETHER)):
+            yield pa.RecordBatch.from_pylist(rows, schema=_RESULT_TYPES)
+
+    return _dealt(batched, keep, parallel).mapInArrow(answer, RESULT_SCHEMA)
 
 
 def store_batches(
     batched: DataFrame,
     fn: ProfileService,
     columns: list[str],
-    journal: str,
+    folder: str,
     parallel: int = PARALLEL_CALLS,
     retries: int = RETRIES,
     retry_delay_s: float = 0.0,
 ) -> None:
-    """Call ``fn`` once per (file, batch) and add each batch's results to ``journal`` as soon as it ends.
+    """Call ``fn`` once per (file, batch) and add each batch's results to the journal in ``folder`` as soon as it ends.
 
-    ``parallel`` batches are sent at a time, each by a task of its own. A task's file is put in
-    place when the task ends, not when the job does, so whatever stops the run costs only the
-    calls under way: ``pending_sites`` tells what is left. Rows have :data:`RESULT_SCHEMA`.
+    One job sends all batches, ``parallel`` at a time. Whatever stops it costs only the calls
+    under way: ``pending_sites`` tells what is left, and a task that is started again sends
+    only what its earlier attempts had not stored. Read the results with ``journal.read``.
     """
     keep = _sent_columns(columns)
-    spark = batched.sparkSession
-    ship_package(spark, sitegrid)
-    numbers = consecutive_index(batched.select("file_id", "batch_id").distinct(), ["file_id", "batch_id"], "_number")
-    todo = reliable_checkpoint(batched.select(*keep).join(numbers, ["file_id", "batch_id"]))
-    last = todo.agg(F.max("_number")).first()[0] or 0
+    ship_package(batched.sparkSession, sitegrid)
     call = _batch_call(fn, keep, retries, retry_delay_s)
-
-    def answer(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if sites := [p[keep] for p in parts if len(p)]:
-            yield call(pd.concat(sites))
-
-    for first in range(1, last + 1, parallel):
-        now = todo.where(F.col("_number").between(first, first + parallel - 1))
-        one_each = now.repartitionById(parallel, (F.col("_number") - first).cast("int"))
-        results = one_each.mapInPandas(answer, RESULT_SCHEMA)
-        results.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(journal)
+    target = journal.full_path(batched.sparkSession, folder)
+    run = uuid.uuid4().hex
+
+    def send(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log = journal.TaskLog(target, run)
+        for sites in _batches(parts):
+            key = (sites[0]["file_id"], sites[0]["batch_id"])
+            if key not in log.stored:
+                log.add(key, call(sites))
+        yield from ()
+
+    _dealt(batched, keep, parallel).mapInArrow(send, "file_id bigint").write.format("noop").mode("overwrite").save()
 
 
 def pending_sites(batched: DataFrame, results: DataFrame) -> DataFrame:

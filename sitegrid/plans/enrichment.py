@@ -14,6 +14,7 @@ from sitegrid.operators.ordering import consecutive_index
 from sitegrid.plans.inventory import ordered_clean_rows
 from sitegrid.plans.profiles import DEFAULT_NOW, run_summary_of
 from sitegrid.session import path_exists
+from sitegrid.sources import journal
 from sitegrid.tables import Tables, tables
 
 # Columns sent to the profile service for each site: the clean inventory record.
@@ -121,7 +122,6 @@ def resume_enrichment(
     """
     todo = batched_input(tables(spark, folder))
     if path_exists(spark, results_dir):
-        done = spark.read.schema(enr.RESULT_SCHEMA).parquet(results_dir)
-        todo = enr.pending_sites(todo, done)
+        todo = enr.pending_sites(todo, journal.read(spark, results_dir, enr.RESULT_SCHEMA))
     enr.store_batches(todo, fn, ["file_id", *PROFILE_INPUT], results_dir, parallel, retries)
-    return spark.read.schema(enr.RESULT_SCHEMA).parquet(results_dir)
+    return journal.read(spark, results_dir, enr.RESULT_SCHEMA).select(*enr.RESULT_SCHEMA.fieldNames())

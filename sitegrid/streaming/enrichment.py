@@ -2,7 +2,7 @@
 
 The profile store is the table it started from and a journal of results. A micro-batch cleans
 the files that arrived, leaves out sites that have a profile, and sends the others in batches
-of ten; every batch adds one file to the journal when it ends. Nothing is ever rewritten. A
+of ten; every batch is added to the journal when it ends. Nothing is ever rewritten. A
 replayed micro-batch sends only what the journal lacks.
 """
 
@@ -16,17 +16,15 @@ from sitegrid.operators import enrichment as enr
 from sitegrid.operators.inventory import CLEAN_COLUMNS
 from sitegrid.operators.merge import STORE_COLUMNS
 from sitegrid.plans.inventory import StageA
-from sitegrid.session import path_exists
+from sitegrid.sources import journal
 from sitegrid.streaming.inventory import ROW_SCHEMA
 
 
 def read_journal(spark: SparkSession, out_dir: str) -> DataFrame:
     """All results so far, with the micro-batch they belong to (``arrival``) and when they were stored."""
-    schema = enr.RESULT_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ") + ", arrival bigint"
-    if not path_exists(spark, f"{out_dir}/journal"):
-        return spark.createDataFrame([], f"{schema}, stored_at timestamp_ntz")
-    results = spark.read.schema(schema).option("basePath", f"{out_dir}/journal").parquet(f"{out_dir}/journal")
-    return results.withColumn("stored_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    results = journal.read(spark, f"{out_dir}/journal", enr.RESULT_SCHEMA)
+    arrival = F.regexp_extract("file_path", "/arrival=([0-9]+)/[^/]*$", 1).cast("bigint")
+    return results.select(*enr.RESULT_SCHEMA.fieldNames(), arrival.alias("arrival"), "stored_at")
 
 
 def read_store(spark: SparkSession, initial: DataFrame, out_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from sitegrid.operators import enrichment as enr
 from sitegrid.operators.ordering import consecutive_index
 from sitegrid.plans import enrichment as plans
 from sitegrid.plans.inventory import clean_inventory
+from sitegrid.sources import journal
 from sitegrid.streaming.enrichment import read_journal, read_store, start_profile_enrichment
 from sitegrid.streaming.inventory import ROW_SCHEMA
 from sitegrid.tables import tables
@@ -76,6 +77,38 @@ def test_sites_left_out_of_an_answer_yield_error_rows(spark):
     assert {r["error"] for r in out if r["status"] == "error"} == {enr.NO_ANSWER}
 
 
+def test_whole_numbers_stay_whole_beside_nulls(spark):
+    def service(records):
+        # Made-up profile service for the test: answers with the record it was sent.
+        return [{"billboard_id": r["billboard_id"], "status": "success", "profile": r} for r in records]
+
+    batched = _batched(spark).withColumn("quantity", F.expr("if(row_no % 3 = 0, null, int(row_no))"))
+    out = enr.enrich_batches(batched, service, ["billboard_id", "quantity"]).collect()
+    assert {r.billboard_id: json.dumps(json.loads(r.profile)["quantity"]) for r in out} == {
+        f"S{i}": "null" if i % 3 == 0 else str(i) for i in range(1, 10)
+    }
+
+
+def test_one_job_sends_all_batches_and_cut_lines_do_not_count(spark, scratch):
+    def service(records):
+        # Made-up profile service for the test.
+        return [{"billboard_id": r["billboard_id"], "status": "success", "profile": "p"} for r in records]
+
+    rows = [(i % 3, f"S{i}", i // 3 + 1, 1) for i in range(60)]
+    batched = spark.createDataFrame(rows, "file_id long, billboard_id string, batch_id int, position int")
+    spark.sparkContext.setJobGroup(scratch, "60 batches")
+    enr.store_batches(batched, service, ["file_id", "billboard_id"], f"{scratch}/journal", parallel=2)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 5
+    read = lambda: sorted(r.billboard_id for r in journal.read(spark, f"{scratch}/journal", enr.RESULT_SCHEMA).collect())
+    assert read() == sorted(f"S{i}" for i in range(60))
+    files = [f"{scratch}/journal/{n}" for n in os.listdir(f"{scratch}/journal") if n.endswith(journal.SUFFIX)]
+    with open(files[0], "r+b") as f:  # as if the task had been stopped while it wrote its last line
+        f.truncate(os.path.getsize(files[0]) - 2)
+    assert len(read()) == 59
+
+
 def test_pending_sites_after_batch_numbers_shift(spark):
     batched = _batched(spark)
     done = batched.where("batch_id = 1").select("file_id", "batch_id", "billboard_id")
