@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 
 from pyspark.sql import functions as F
@@ -120,6 +121,20 @@ def test_scan_workbooks_round_trip(spark, scratch):
     assert got == {1: (" A1 ", 'Opp. "Big" Mall, MG Road'), 2: ("A2", "Line one\nline two"), 3: (None, None)}
 
 
+def test_workbooks_are_read_row_by_row(spark, scratch):
+    content = xlsx([["row_no", "city"], *([str(i), f"Town {i % 9}"] for i in range(20_000))])
+    tracemalloc.start()
+    assert sum(1 for _ in workbooks.decode_xlsx(content)) == 20_001
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12_000_000
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(f"{scratch}/7.xlsx", "w") as new:
+        for name in old.namelist():  # a sheet that breaks off after thousands of good rows
+            new.writestr(name, old.read(name)[: -20 if name.endswith("data.xml") else None])
+    rows = workbooks.scan_workbooks(spark, scratch).collect()
+    assert len(rows) == 1 and rows[0].error.startswith("ParseError")
+
+
 def test_manifest_lists_each_file_once(spark, scratch):
     root = os.path.join(scratch, "landing")
     names = ["1757344966902_national_master_inventory.xlsx", "1777028657984_North Star (1).CSV"]
