@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 RESULT_COLUMNS = ["run_id", "seq", "billboard_id", "status", "profile", "error", "message", "input"]
 BATCH_SIZE = 10
+ROWS_PER_FILE = 1_000_000
 
 
 def run_records(results: DataFrame) -> DataFrame:
@@ -29,6 +30,10 @@ def run_summaries(records: DataFrame, runs: DataFrame, summary: DataFrame, batch
 
 
 def export_run_results(records: DataFrame, summaries: DataFrame, out_dir: str) -> None:
-    """Write ``<out_dir>/results/run_id=<id>/*.json`` and ``<out_dir>/summaries/*.json``."""
-    records.write.mode("overwrite").partitionBy("run_id").json(f"{out_dir}/results")
+    """Write ``<out_dir>/results/run_id=<id>/*.json`` and ``<out_dir>/summaries/*.json``.
+
+    A run's results are one file, or several of ``ROWS_PER_FILE`` sequence numbers each.
+    """
+    together = records.repartition("run_id", F.floor(F.col("seq") / ROWS_PER_FILE))
+    together.write.mode("overwrite").partitionBy("run_id").json(f"{out_dir}/results")
     summaries.write.mode("overwrite").json(f"{out_dir}/summaries")

@@ -46,6 +46,17 @@ def test_export_run_results_round_trip(spark, folder, scratch):
             assert got["total_batches"] == -(-got["input_records"] // 10)
 
 
+def test_a_run_is_exported_as_one_file(spark, scratch):
+    null = F.lit(None).cast("string")
+    records = spark.range(0, 400, 1, 8).select(
+        F.concat(F.lit("r"), F.col("id") % 5).alias("run_id"), F.col("id").cast("int").alias("seq"),
+        *(null.alias(c) for c in run_export.RESULT_COLUMNS[2:]),
+    )
+    run_export.export_run_results(records, records.select("run_id").distinct(), scratch)
+    files = [n for _, _, names in os.walk(f"{scratch}/results") for n in names if n.endswith(".json")]
+    assert len(files) == 5 and spark.read.json(f"{scratch}/results").count() == 400
+
+
 def test_profile_enrichment_run(spark, folder, scratch):
     def service(records):
         # Made-up profile service for the test: every third id gets an error result.
