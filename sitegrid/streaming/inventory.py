@@ -10,11 +10,13 @@ reading committed files again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sitegrid.operators.inventory import RAW_FIELDS
 from sitegrid.plans.inventory import StageA
+from sitegrid.sources.csv_files import ROWS_PER_PART
 
 ROW_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("row_no", T.LongType())]
@@ -45,8 +47,10 @@ def start_clean_inventory(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stage = StageA(batch, files)
-        _write_by_file(stage.clean(), f"{out_dir}/inventory")
-        _write_by_file(stage.validation_report(), f"{out_dir}/validation")
+        # A file's rows go to one task, or to one for every ROWS_PER_PART, not a few to each.
+        clean = stage.clean(["row_no"]).repartition("file_id", F.floor(F.col("row_no") / ROWS_PER_PART)).drop("row_no")
+        _write_by_file(clean, f"{out_dir}/inventory")
+        _write_by_file(stage.validation_report().repartition("file_id"), f"{out_dir}/validation")
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)

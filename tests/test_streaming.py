@@ -103,6 +103,14 @@ def test_clean_inventory_stream_equals_batch(spark, small_folder, scratch):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_clean_inventory_stream_writes_one_part_a_file(spark, scratch):
+    t = tables(spark, data_dir("sf0.01"))
+    t.vendor_rows.select(*s_inv.ROW_SCHEMA.fieldNames()).coalesce(1).write.parquet(f"{scratch}/rows")
+    s_inv.start_clean_inventory(spark, f"{scratch}/rows", t.vendor_files, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    parts = [[n for n in names if n.endswith(".parquet")] for _, _, names in os.walk(f"{scratch}/out/inventory")]
+    assert {len(p) for p in parts if p} == {1}
+
+
 def test_a_change_writes_only_the_parts_it_touches(spark, scratch):
     start = spark.range(200).selectExpr("cast(id AS string) AS k", "id AS v")
     table = PartedTable(scratch, "k", start, parts=8)
