@@ -226,21 +226,22 @@ def resolve_until_done(
     """Resolve ``points`` in rounds, retrying failed points, until all resolve or rounds run out.
 
     Returns the replies table with every new reply appended, and one summary per round.
-    Each round's replies are checkpointed so lineage stays one round deep.
+    Points that the given replies leave open are found once; a round then asks only for those
+    the round before left open, and stores only its own replies.
     """
     start = start or dt.datetime(2026, 7, 1)
-    pts = points.select("lat", "lon").distinct()
     rounds = []
     all_replies = replies.select("lat", "lon", "http_status", "response", "fetched_at")
+    known = parse_replies(all_replies).filter("ok").select("lat", "lon")
+    todo = reliable_checkpoint(points.select("lat", "lon").distinct().join(known, ["lat", "lon"], "left_anti"))
     for r in range(1, max_rounds + 1):
-        lk = lookup_table(all_replies).filter(F.col("status") == "OK").select("lat", "lon")
-        todo = pts.join(lk, ["lat", "lon"], "left_anti").withColumn("attempt", F.lit(r))
-        todo = reliable_checkpoint(todo)
         n = todo.count()
         if n == 0:
             break
-        new = reliable_checkpoint(resolve_points(todo, resolver, start + dt.timedelta(minutes=r)))
-        ok = parse_replies(new).filter("ok").count()
-        rounds.append({"round": r, "asked": n, "resolved": ok})
-        all_replies = reliable_checkpoint(all_replies.unionByName(new))
+        new = reliable_checkpoint(resolve_points(todo.withColumn("attempt", F.lit(r)), resolver, start + dt.timedelta(minutes=r)))
+        ok = reliable_checkpoint(parse_replies(new).filter("ok").select("lat", "lon"))
+        rounds.append({"round": r, "asked": n, "resolved": ok.count()})
+        all_replies = all_replies.unionByName(new)
+        if r < max_rounds:
+            todo = reliable_checkpoint(todo.join(ok, ["lat", "lon"], "left_anti"))
     return all_replies, rounds
