@@ -1,191 +1,176 @@
-"""Adaptive context-mixing range coder for token ids, many blocks in step.
-
-Every block starts from nothing and is coded by itself, so blocks of one call advance
-together, one id a step, as lanes of numpy arrays. Three predictions are mixed for each id:
-what followed the last two ids (order 2), what followed the last id (order 1), and how often
-each id came so far (order 0). How far to trust them is learned: choices are counted for
-every state of confidence the two context predictions can be in. An id the block has not seen
-is coded as a plain number.
+"""Context-mixing entropy coder for token ids, many blocks in step.
+
+Every block is coded by itself. It begins with the ids it holds and how often each comes; from
+there on an id is its first place among the block's sorted ids. Three predictions are mixed for
+each id: what followed the last two ids (order 2), what followed the last id (order 1), and how
+often each id comes (order 0). The probability of an id is the sum of what the three give it,
+weighted by how often each context order was right so far where it was as sure as now.
+
+Blocks of one call advance together, one id a step, as lanes of numpy arrays. Coding is by
+asymmetric numeral systems, which write backwards what will be read forwards.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 
-BLOCK = 4096  # ids in a block at most
-_REFRESH = 128  # ids between two updates of the order-0 counts
-_SLOTS = 4096
-_TOP, _LOW = np.uint64(48), np.uint64(1 << 32)
-_WORD = np.uint64(16)
-
-
-class _Coder:
-    """Low end and width of each lane's interval, in 64 bits, with words of 16 bits moved in or out."""
-
-    def __init__(self, words: np.ndarray | None, lanes: int):
-        self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-        self.reading = words is not None
-        self.words = words if self.reading else np.zeros((lanes, 2 * BLOCK + 8), np.uint16)
-        self.at = np.zeros(lanes, np.int64)
-        self.code = np.zeros(lanes, np.uint64)
-        if self.reading:
-            for _ in range(4):
-                self._next(np.arange(lanes))
-
-    def _next(self, who: np.ndarray) -> None:
-        self.code[who] = (self.code[who] << _WORD) | self.words[who, self.at[who]]
-        self.at[who] += 1
-
-    def value(self, who: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Where in 0..total each lane's code stands."""
-        unit = self.width[who] // total
-        return np.minimum((self.code[who] - self.low[who]) // unit, total - np.uint64(1)).astype(np.int64)
-
-    def narrow(self, who: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        """Narrows each lane's interval to start..start+size of total and moves the words that are settled."""
-        low, width = self.low[who], self.width[who] // total
-        low, width = low + width * start.astype(np.uint64), width * size.astype(np.uint64)
-        left = np.arange(len(who))
-        while left.size:
-            a, w = low[left], width[left]
-            settled = (a ^ (a + w)) >> _TOP == 0
-            small = ~settled & (w < _LOW)  # the ends differ above, but too little room is left: cut at the carry
-            w = np.where(small, (~a + np.uint64(1)) & (_LOW - np.uint64(1)), w)
-            go = settled | small
-            left, a, w = left[go], a[go], w[go]
-            lanes = who[left]
-            if self.reading:
-                self._next(lanes)
-            else:
-                self.words[lanes, self.at[lanes]] = (a >> _TOP).astype(np.uint16)
-                self.at[lanes] += 1
-            low[left], width[left] = a << _WORD, w << _WORD
-        self.low[who], self.width[who] = low, width
-
-    def finish(self) -> list[bytes]:
-        for shift in (48, 32, 16, 0):
-            self.words[np.arange(len(self.at)), self.at] = (self.low >> np.uint64(shift)).astype(np.uint16)
-            self.at += 1
-        return [row[:n].astype("<u2").tobytes() for row, n in zip(self.words, self.at, strict=True)]
-
-
-class _Counts:
-    """Order 0: the ids so far of each lane, sorted, with the first place and number of each."""
+BLOCK = 4096  # ids in a block at most; also the number of places that order 0 shares out
+_TOTAL = 20  # bits of a probability: 12 for places, 8 for weights
+_MASK = (1 << _TOTAL) - 1
+_START = 1 << 21  # a state is at least this and below 2**53, so floats divide it exactly
+_LOW = (1 << 32) - 1
+_ID, _COUNT = (1 << 25) - 1, (1 << 13) - 1
+
+
+def _packed(ids: np.ndarray, counts: np.ndarray) -> bytes:
+    """Rising ids and their counts, as small steps where possible."""
+    values = np.concatenate([np.diff(ids, prepend=-1) - 1, counts - 1])
+    large = values[values > 254].astype("<u4")
+    small = np.minimum(values, 255).astype(np.uint8).tobytes()
+    pack = zlib.compressobj(1, wbits=-15, strategy=zlib.Z_HUFFMAN_ONLY)
+    body = pack.compress(small) + pack.flush()
+    return np.array([len(ids), len(large), len(body)], "<u2").tobytes() + large.tobytes() + body
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ids and counts at the head of a coded block, and where its words begin."""
+    distinct, large, size = np.frombuffer(data, "<u2", 3).tolist()
+    body = 6 + 4 * large
+    values = np.frombuffer(zlib.decompress(data[body : body + size], -15), np.uint8).astype(np.int64)
+    values[values == 255] = np.frombuffer(data, "<u4", large, 6)
+    return np.cumsum(values[:distinct] + 1) - 1, values[distinct:] + 1, body + size
+
+
+class _Lanes:
+    """The blocks' predictions, each lane's for the next id, learned from the ids before.
+
+    An id is one number: its first place and, in the lower 13 bits, how many places it has.
+    """
 
     def __init__(self, lanes: int):
-        self.ids = np.zeros((lanes, 0), np.int64)
-
-    def refresh(self, past: np.ndarray) -> None:
-        lanes, n = past.shape
-        self.ids = np.sort(past, axis=1)
-        flat = self.ids + (np.arange(lanes) << 32)[:, None]
-        self.flat = flat.ravel()
-        starts = np.flatnonzero(np.diff(self.flat, prepend=-1))
-        runs = np.diff(starts, append=self.flat.size)
-        self.start, self.count = np.repeat(starts, runs), np.repeat(runs, runs)
-
-    def find(self, who: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First place and number of ids in their lanes; number 0 where there is none."""
-        n = self.ids.shape[1]
-        if not n:
-            return np.zeros(len(who), np.int64), np.zeros(len(who), np.int64)
-        keys = (who << 32) + ids
-        at = np.minimum(np.searchsorted(self.flat, keys), self.flat.size - 1)
-        return self.start[at] - who * n, np.where(self.flat[at] == keys, self.count[at], 0)
-
-    def at(self, who: np.ndarray, place: np.ndarray) -> np.ndarray:
-        return self.ids[who, place]
-
-
-def _run(lengths: np.ndarray, ids: np.ndarray | None, words: np.ndarray | None) -> tuple[np.ndarray, _Coder]:
-    """Codes ``ids`` (lanes by steps), or with ``words`` decodes them. Lanes are in falling order of length."""
-    lanes, steps = len(lengths), int(lengths.max(initial=0))
-    out = np.zeros((lanes, steps), np.int64) if ids is None else ids
-    coder, counts = _Coder(words, lanes), _Counts(lanes)
-    after = np.full((2, lanes, _SLOTS), -1, np.int32)  # what followed a context, and how often in a row it was right
-    sure = np.zeros((2, lanes, _SLOTS), np.int8)
-    trust = np.ones((lanes, 32, 4), np.int64)
-    last = before = np.zeros(lanes, np.int64)
-    for t in range(steps):
-        n = int(np.searchsorted(-lengths, -t, side="left"))
-        who = np.arange(n)
-        last, before = last[:n], before[:n]
-        if t % _REFRESH == 0 and t:
-            counts.refresh(out[:n, :t])
-        slot = np.stack([last * 40503 % 65521 % _SLOTS, (last * 40503 + before * 30011 + 7) % 65521 % _SLOTS])
-        guess = np.stack([after[k, who, slot[k]] for k in (0, 1)]).astype(np.int64)
-        sureness = np.stack([sure[k, who, slot[k]] for k in (0, 1)]).astype(np.int64)
-        state = sureness[1] * 8 + sureness[0] * 2 + (guess[0] == guess[1])
-        share = trust[who, state]
-        upto = np.cumsum(share, axis=1)
-        total = upto[:, 3].astype(np.uint64)
-        # 0: the order-2 guess, 1: the order-1 guess, 2: an id seen before, 3: a new one
-        if words is None:
-            now = out[:n, t]
-            place, number = counts.find(who, now)
-            kind = np.where(guess[1] == now, 0, np.where(guess[0] == now, 1, np.where(number > 0, 2, 3)))
-        else:
-            kind = (coder.value(who, total)[:, None] >= upto[:, :3]).sum(axis=1)
-            now = np.where(kind == 0, guess[1], guess[0])
-            place = number = np.zeros(n, np.int64)
-        coder.narrow(who, upto[who, kind] - share[who, kind], share[who, kind], total)
-        old = np.flatnonzero(kind == 2)
-        if old.size:
-            size = np.full(old.size, counts.ids.shape[1], np.uint64)
-            if words is not None:
-                now[old] = counts.at(old, coder.value(old, size))
-                first, number = counts.find(old, now[old])
-            else:
-                first, number = place[old], number[old]
-            coder.narrow(old, first, number, size)
-        new = np.flatnonzero(kind == 3)
-        for shift in (16, 0) if new.size else ():  # 32 bits in two halves; the upper one is nearly free
-            size = np.full(new.size, 1 << 16, np.uint64)
-            if shift:
-                size = np.full(new.size, (1 << 16) + 4095, np.uint64)  # upper half 0 takes 4,096 of the places
-            if words is not None:
-                got = coder.value(new, size)
-                half = np.maximum(got - 4095, 0) if shift else got
-                now[new] = half << 16 if shift else now[new] | half
-            half = now[new] >> shift & 0xFFFF
-            start = np.where(half > 0, half + 4095, 0) if shift else half
-            coder.narrow(new, start, np.where((half == 0) & (shift > 0), 4096, 1), size)
-        out[:n, t] = now
-        trust[who, state, kind] += 24
-        full = np.flatnonzero(upto[:, 3] > 4000)
-        trust[full, state[full]] = (trust[full, state[full]] + 1) // 2
-        for k in (0, 1):
-            right = guess[k] == now
-            sure[k, who, slot[k]] = np.where(right, np.minimum(sureness[k] + 1, 3), 0)
-            after[k, who, slot[k]] = now
-        last, before = now, last
-    return out, coder
+        self.after = [np.zeros(lanes * BLOCK, np.int32) for _ in (2, 1)]  # what followed a context, and above it if that was right last time
+        self.right = np.full(lanes * 8, 0x20002000, np.uint32)  # how often orders 2 and 1 were right, as shares of 2**16
+        self.base, self.states = np.arange(lanes, dtype=np.int32) * BLOCK, np.arange(lanes, dtype=np.int32) * 8
+        self.last = self.before = np.zeros(lanes, np.int32)
+
+    def predict(self, n: int) -> None:
+        """Guesses of both context orders for the first ``n`` lanes, and the room of each in the whole."""
+        self.last, self.before, base = self.last[:n], self.before[:n], self.base[:n]
+        self.slots = base + (self.last * 1229 + self.before * 2741 & BLOCK - 1), base + self.last
+        two, one = self.after[0].take(self.slots[0]), self.after[1].take(self.slots[1])
+        sure = (two | one) >> 26
+        self.two, one = two & _ID, one & _ID
+        differ = self.two != one
+        self.one = one * differ  # a guess that both make counts once
+        self.state = self.states[:n] + sure + differ * np.int32(4)
+        self.shares = self.right.take(self.state)
+        by_two, by_one = (self.shares >> 24).view(np.int32), (self.shares >> 8 & 255).view(np.int32)
+        self.rest = 256 - by_two - by_one  # the weight of order 0, 1 at least
+        self.room_two = (by_two << 12) + self.rest * (self.two & _COUNT)
+        self.guessed = self.room_two + (by_one << 12) + self.rest * (self.one & _COUNT)
+
+    def place(self, now: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each id stands in the whole, and how much room it has. Guesses stand first, then the others by place."""
+        self.hits = is_two, is_one = now == self.two, now == self.one
+        others = (now >> 13) - (self.two < now) * (self.two & _COUNT) - (self.one < now) * (self.one & _COUNT)
+        start = np.where(is_one, self.room_two, self.guessed + self.rest * others)
+        size = np.where(is_one, self.guessed - self.room_two, self.rest * (now & _COUNT))
+        return start * ~is_two, np.where(is_two, self.room_two, size)
+
+    def find(self, value: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The id that has ``value`` in its room; ``ids`` has the one of every lane and place."""
+        place = ((value - self.guessed) / self.rest).astype(np.int32)
+        for guess in (np.minimum(self.two, self.one), np.maximum(self.two, self.one)):
+            place += (place >= guess >> 13) * (guess & _COUNT)
+        now = ids.take(self.base[: len(value)] + place, mode="clip")  # guesses have no such place
+        return np.where(value < self.room_two, self.two, np.where(value < self.guessed, self.one, now))
+
+    def learn(self, now: np.ndarray) -> None:
+        is_two, is_one = self.hits
+        self.right[self.state] = self.shares - (self.shares >> 5 & 0x07FF07FF) + is_two * np.uint32(2040 << 16) + is_one * np.uint32(2040)
+        self.after[0][self.slots[0]] = now + is_two * np.int32(2 << 26)
+        self.after[1][self.slots[1]] = now + is_one * np.int32(1 << 26)
+        self.last, self.before = now >> 13, self.last
+
+
+def _active(lengths: np.ndarray) -> list[int]:
+    """How many lanes, in falling order of length, still have an id at each step."""
+    return np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left").tolist()
+
+
+def _shared_out(counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each id if those of a block of ``n`` share all places, and how many it gets."""
+    ends = -(-np.cumsum(counts) * BLOCK // n)
+    return np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0)
+
+
+def _numbered(places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return (places << 13 | sizes).astype(np.int32)
 
 
 def encode(blocks: list[np.ndarray]) -> list[bytes]:
     """Codes each block of up to ``BLOCK`` ids (0 to 2**31 - 1) by itself."""
     lengths = np.array([len(b) for b in blocks], np.int64)
-    order = np.argsort(-lengths, kind="stable")
-    ids = np.zeros((len(blocks), int(lengths.max(initial=0))), np.int64)
+    order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    lanes, active = len(order), _active(lengths[order])
+    ids, heads = np.zeros((lanes, len(active)), np.int32), []
     for row, i in enumerate(order):
-        ids[row, : lengths[i]] = blocks[i]
-    coded = _run(lengths[order], ids, None)[1].finish()
+        by_id = np.argsort(blocks[i])
+        ranked = blocks[i][by_id]
+        starts = np.flatnonzero(np.diff(ranked, prepend=-1))
+        counts = np.diff(starts, append=len(ranked))
+        ids[row, by_id] = np.repeat(_numbered(*_shared_out(counts, len(ranked))), counts)
+        heads.append(_packed(ranked[starts], counts))
+    model, rooms, ids = _Lanes(lanes), [], np.ascontiguousarray(ids.T)
+    for n, now in zip(active, ids, strict=True):
+        model.predict(n)
+        rooms.append(model.place(now[:n]))
+        model.learn(now[:n])
+    state = np.full(lanes, _START, np.int64)
+    words, at = np.zeros((lanes, len(active) + 2), np.uint32), np.full(lanes, len(active))
+    for start, size in reversed(rooms):
+        mine = state[: len(size)]
+        full = np.flatnonzero(mine >> 33 >= size)
+        at[full] -= 1
+        words[full, at[full]] = mine[full] & _LOW
+        mine[full] >>= 32
+        mine += (mine / size).astype(np.int64) * ((1 << _TOTAL) - size) + start
+    words[:, -2], words[:, -1] = state & _LOW, state >> 32
     out = [b""] * len(blocks)
-    for i, data in zip(order, coded, strict=True):
-        out[i] = data
+    for row, i in enumerate(order):
+        out[i] = heads[row] + words[row, -2:].astype("<u4").tobytes() + words[row, at[row] : -2].astype("<u4").tobytes()
     return out
 
 
 def decode(coded: list[bytes], lengths: np.ndarray) -> list[np.ndarray]:
     """The ids of each block, given how many it has."""
-    order = np.argsort(-lengths, kind="stable")
-    # Four words behind the longest block, which the last ids may look at.
-    words = np.zeros((len(coded), max(map(len, coded), default=0) // 2 + 8), np.uint16)
-    for row, i in enumerate(order):
-        data = np.frombuffer(coded[i], "<u2")
-        words[row, : len(data)] = data
-    ids = _run(lengths[order], None, words)[0]
-    out = [np.empty(0, np.int64)] * len(coded)
+    order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    lanes, active = len(order), _active(lengths[order])
+    ids, known = np.zeros((lanes, BLOCK), np.int32), np.zeros((lanes, BLOCK), np.int32)
+    words = np.zeros((lanes, max(map(len, coded), default=0) // 4 + 1), np.uint32)
     for row, i in enumerate(order):
-        out[i] = ids[row, : lengths[i]]
-    return out
+        mine, counts, begin = _unpacked(coded[i])
+        places, sizes = _shared_out(counts, lengths[i])
+        ids[row], known[row, places] = np.repeat(_numbered(places, sizes), sizes), mine
+        mine = np.frombuffer(coded[i][begin:], "<u4")
+        words[row, : len(mine)] = mine
+    state = words[:, 0].astype(np.int64) + (words[:, 1].astype(np.int64) << 32)
+    model, at, out, ids = _Lanes(lanes), np.full(lanes, 2), np.zeros((len(active), lanes), np.int32), ids.ravel()
+    for n, row in zip(active, out, strict=True):
+        model.predict(n)
+        mine = state[:n]
+        value = (mine & _MASK).astype(np.int32)
+        now = model.find(value, ids)
+        start, size = model.place(now)
+        mine[:] = (mine >> _TOTAL) * size + (value - start)
+        empty = np.flatnonzero(mine < _START)
+        mine[empty] = mine[empty] << 32 | words[empty, at[empty]]
+        at[empty] += 1
+        model.learn(now)
+        row[:n] = now >> 13
+    result = [np.empty(0, np.int32)] * len(coded)
+    for row, (i, places) in enumerate(zip(order, np.ascontiguousarray(out.T), strict=True)):
+        result[i] = known[row, places[: lengths[i]]]
+    return result

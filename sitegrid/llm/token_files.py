@@ -9,14 +9,14 @@ are the coded ids. Documents run on from block to block within a shard.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ from sitegrid.llm.text import whole_text
 
 _TOGETHER = 1024  # blocks coded in step
 _KEPT_WORDS = 400_000
-_GAPS = re.compile(r"[ \n\t\r]+")
+_WORDS_A_CALL = 500
+_TEXT_TOGETHER = 8_000_000  # bytes
 _FILE = "shard int, block int, doc_ids array<bigint>, doc_sizes array<bigint>, n_ids int, crc32 bigint, data binary"
 _READ = "doc_id bigint, shard int, place bigint, n_tokens bigint, ids binary"
 
@@ -35,22 +36,32 @@ _READ = "doc_id bigint, shard int, place bigint, n_tokens bigint, ids binary"
 class WordTokenizer:
     """Ids of whole texts by a tokenizer that treats words between white space by themselves.
 
-    Every distinct word is encoded once by the library and kept, up to a bounded number.
+    A distinct word is encoded once by the library; the first ones are kept, up to a bounded number.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.tokenizer, self.known = tokenizer, {}
 
-    def encode(self, text: str) -> np.ndarray:
-        words = _GAPS.split(text)
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > _KEPT_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.known.update((w, e.ids) for w, e in zip(new, found, strict=True))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int64)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each text has."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.known]
+        fresh = {}
+        for i in range(0, len(new), _WORDS_A_CALL):
+            found = self.tokenizer.encode(new[i : i + _WORDS_A_CALL], is_pretokenized=True, add_special_tokens=False)
+            upto = np.searchsorted(found.word_ids, np.arange(_WORDS_A_CALL), side="right").tolist()
+            ids = np.array(found.ids, "<u4").tobytes()
+            fresh.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(new[i : i + _WORDS_A_CALL], [0, *upto], upto))
+        self.known.update(islice(fresh.items(), max(0, _KEPT_WORDS - len(self.known))))
+        parts = [self.known.get(w) or fresh.get(w, b"") for w in distinct]
+        ends = np.cumsum([0, *map(len, parts)]) // 4
+        lists = pa.LargeListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(parts), np.uint32)))
+        places = coded.indices.to_numpy()
+        upto = np.concatenate([[0], np.cumsum(np.diff(ends)[places])])[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return lists.take(coded.indices).flatten().to_numpy(), np.diff(upto)
 
 
 @lru_cache(maxsize=1)
@@ -64,6 +75,15 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows with some megabytes of text at a time; a longer text stands alone."""
+    ends, at = np.cumsum(pc.binary_length(batch.column("text")).to_numpy()), 0
+    while at < len(ends):
+        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _TEXT_TOGETHER, side="right")))
+        yield batch.slice(at, upto - at)
+        at = upto
+
+
 def _coded(tokenizer: Broadcast, end_id: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     size = id_coder.BLOCK
 
@@ -84,19 +104,20 @@ def _coded(tokenizer: Broadcast, end_id: int) -> Callable[[Iterable[pa.RecordBat
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, shard, first, held, docs, count, total = _tokenizer(tokenizer.value), 0, 0, [], [], 0, 0
-        for batch in batches:
-            for doc_id, text, shard in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                ids = np.append(known.encode(text), end_id)
-                docs.append((doc_id, total, len(ids)))
-                held.append(ids)
-                total, count = total + len(ids), count + len(ids)
-                while count >= _TOGETHER * size:
-                    flat = np.concatenate(held)
-                    cut = flat[: _TOGETHER * size]
-                    upto = (first + _TOGETHER) * size
-                    yield rows(shard, first, np.split(cut, _TOGETHER), [d for d in docs if d[1] < upto])
-                    first, held, docs = first + _TOGETHER, [flat[len(cut) :]], [d for d in docs if d[1] >= upto]
-                    count -= len(cut)
+        for batch in chain.from_iterable(map(_slices, batches)):
+            shard = batch.column("shard")[0].as_py()
+            ids, sizes = known.encode(batch.column("text"))
+            held.append(np.insert(ids, np.cumsum(sizes), end_id))
+            sizes = sizes + 1
+            docs += zip(batch.column("doc_id").to_pylist(), (total + np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), strict=True)
+            total, count = total + len(held[-1]), count + len(held[-1])
+            while count >= _TOGETHER * size:
+                flat = np.concatenate(held)
+                cut = flat[: _TOGETHER * size]
+                upto = (first + _TOGETHER) * size
+                yield rows(shard, first, np.split(cut, _TOGETHER), [d for d in docs if d[1] < upto])
+                first, held, docs = first + _TOGETHER, [flat[len(cut) :]], [d for d in docs if d[1] >= upto]
+                count -= len(cut)
         if count:
             flat = np.concatenate(held)
             yield rows(shard, first, [flat[i : i + size] for i in range(0, len(flat), size)], docs)

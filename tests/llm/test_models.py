@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import data_dir
@@ -88,6 +89,31 @@ def test_coder_round_trip():
     assert len(coded[2]) < 100
 
 
+def test_coder_mixes_frequencies_into_every_id():
+    ids = np.minimum(np.random.default_rng(2).zipf(1.3, 4096), 40_000)
+    assert len(id_coder.encode([ids])[0]) < 4_000
+
+
+def test_words_are_encoded_once_over_all_texts():
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library.encode_special_tokens = True
+    sent = []
+
+    class Counting:
+        def encode(self, words, **how):
+            sent.extend(words)
+            return library.encode(words, **how)
+
+    texts = ["one two\x0btwo", "", " \n", "Two one\u00a0two  <|endoftext|>\tone", "two"] * 50
+    known = token_files.WordTokenizer(Counting())
+    for _ in range(2):
+        ids, sizes = known.encode(pa.array(texts))
+        want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert (ids.tolist(), sizes.tolist()) == (sum(want, []), [len(w) for w in want])
+    assert len(sent) == len(set(sent))
+
+
 def test_written_tokens_equal_library(spark, docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
