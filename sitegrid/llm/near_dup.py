@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from sitegrid.llm.components import components, moved, written
 from sitegrid.llm.text import ascii_lower, bind, whole_text, words
 
-BUCKET_BYTES = 16_000_000  # text per bucket of shingles
+BUCKET_BYTES = 8_000_000  # text per bucket of shingles
 MARKS = 8  # 64-bit words of a text's parity bitmap
 _NULL_ID = -(2**63)
 

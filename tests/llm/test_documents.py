@@ -3,9 +3,11 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,3 +194,16 @@ def test_bitmaps_never_differ_in_more_bits_than_their_sets():
         for b, y in zip(sets, marks, strict=True):
             bits = sum(int(w).bit_count() for w in (x ^ y).view(np.uint64))
             assert bits <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
+def test_a_bucket_of_shingles_needs_little_memory():
+    n = near_dup.BUCKET_BYTES // 5  # a text of short words has a shingle for every five bytes or so
+    rng = np.random.default_rng(4)
+    packed = near_dup._row(0, refs=near_dup._pack(rng.integers(0, 2**40, n), 8), hashes=near_dup._pack(rng.integers(0, n, n), 6))
+    bucket = pa.Table.from_batches([near_dup._rows([packed])])
+    tracemalloc.start()
+    found = near_dup._shared(4)(bucket)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 4
+    assert peak < 200_000_000
