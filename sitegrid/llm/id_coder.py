@@ -52,7 +52,7 @@ class _Lanes:
     def __init__(self, lanes: int):
         self.after = [np.zeros(lanes * BLOCK, np.int32) for _ in (2, 1)]  # what followed a context, and above it if that was right last time
         self.right = np.full(lanes * 8, 0x20002000, np.uint32)  # how often orders 2 and 1 were right, as shares of 2**16
-        self.base, self.states = np.arange(lanes, dtype=np.int32) * BLOCK, np.arange(lanes, dtype=np.int32) * 8
+        self.base, self.states = np.arange(lanes) * BLOCK, np.arange(lanes) * 8
         self.last = self.before = np.zeros(lanes, np.int32)
 
     def predict(self, n: int) -> None:

@@ -9,10 +9,11 @@ are the coded ids. Documents run on from block to block within a shard.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,13 @@ from tokenizers import Tokenizer
 from sitegrid.llm import id_coder
 from sitegrid.llm.text import whole_text
 
-_TOGETHER = 1024  # blocks coded in step
+_TOGETHER = 2048  # blocks coded in step
 _KEPT_WORDS = 400_000
-_WORDS_A_CALL = 500
+_WORDS_A_CALL = 200
 _TEXT_TOGETHER = 8_000_000  # bytes
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_MARKS = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
+_PLAIN = "^[!-~À-ÖØ-öø-ÿ]*$"  # only marks, digits and letters that have one form in Unicode
 _FILE = "shard int, block int, doc_ids array<bigint>, doc_sizes array<bigint>, n_ids int, crc32 bigint, data binary"
 _READ = "doc_id bigint, shard int, place bigint, n_tokens bigint, ids binary"
 
@@ -37,36 +41,67 @@ class WordTokenizer:
     """Ids of whole texts by a tokenizer that treats words between white space by themselves.
 
     A distinct word is encoded once by the library; the first ones are kept, up to a bounded number.
+    With ``folds``, words are taken without regard to case, and marks at their ends by themselves.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, folds: bool = False):
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.tokenizer, self.known = tokenizer, {}
+        self.tokenizer, self.folds = tokenizer, folds
+        self.words, self.lists = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def _parts(self, words: pa.StringArray) -> pa.StringArray:
+        """Two parts of each word: all up to its last letter or digit, and the marks behind."""
+        ends = np.cumsum(np.append(0, pc.binary_length(words).to_numpy()), dtype=np.int64)
+        plain = pc.match_substring_regex(words, _PLAIN) if self.folds else pa.array(np.zeros(len(words), bool))
+        marks = pc.subtract(pc.binary_length(words), pc.binary_length(pc.ascii_rtrim(words, characters=_MARKS)))
+        cuts = ends[1:] - np.where(plain, marks, 0)
+        offsets = np.append(0, np.stack([cuts, ends[1:]], 1)).astype(np.int32)
+        data = words.cast(pa.binary()).buffers()[2]
+        first = words.offset and int(np.frombuffer(words.buffers()[1], np.int32)[words.offset])
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets + np.int32(first)), data)
+        return pc.if_else(pa.array(np.repeat(plain, 2)), pc.ascii_lower(parts), parts)
+
+    def _encoded(self, words: pa.StringArray) -> pa.LargeListArray:
+        """The ids of each word, which the library gets in lines of many words."""
+        cuts = np.append(np.arange(0, len(words), _WORDS_A_CALL), len(words))
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words), " ")
+        ends = np.cumsum(pc.utf8_length(words).to_numpy() + 1, dtype=np.int64)
+        ids, starts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for line, before in zip(lines.to_pylist(), np.append(0, ends)[cuts[:-1]].tolist(), strict=True):
+            found = self.tokenizer.encode([line], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+            starts.append(np.fromiter(chain.from_iterable(found.offsets), np.int64)[::2] + before)
+        upto = np.searchsorted(np.concatenate(starts), ends)
+        return pa.LargeListArray.from_arrays(np.append(0, upto), pa.array(np.concatenate(ids)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        fresh = {}
-        for i in range(0, len(new), _WORDS_A_CALL):
-            found = self.tokenizer.encode(new[i : i + _WORDS_A_CALL], is_pretokenized=True, add_special_tokens=False)
-            upto = np.searchsorted(found.word_ids, np.arange(_WORDS_A_CALL), side="right").tolist()
-            ids = np.array(found.ids, "<u4").tobytes()
-            fresh.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(new[i : i + _WORDS_A_CALL], [0, *upto], upto))
-        self.known.update(islice(fresh.items(), max(0, _KEPT_WORDS - len(self.known))))
-        parts = [self.known.get(w) or fresh.get(w, b"") for w in distinct]
-        ends = np.cumsum([0, *map(len, parts)]) // 4
-        lists = pa.LargeListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(parts), np.uint32)))
+        parts = self._parts(coded.dictionary).dictionary_encode()
+        place = pc.index_in(parts.dictionary, value_set=self.words)
+        new = parts.dictionary.filter(place.is_null())
+        lists = pa.concat_arrays([self.lists, self._encoded(new)])
+        place = pc.replace_with_mask(place, place.is_null(), pa.array(np.arange(len(self.words), len(lists)), pa.int32()))
+        mine = lists.take(place.take(parts.indices))
+        self.words, self.lists = pa.concat_arrays([self.words, new])[:_KEPT_WORDS], lists[:_KEPT_WORDS]
+        ends = np.append(0, np.cumsum(pc.list_value_length(mine).to_numpy()))[::2]
         places = coded.indices.to_numpy()
-        upto = np.concatenate([[0], np.cumsum(np.diff(ends)[places])])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-        return lists.take(coded.indices).flatten().to_numpy(), np.diff(upto)
+        upto = np.append(0, np.cumsum(np.diff(ends)[places]))[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return pa.LargeListArray.from_arrays(ends, mine.flatten()).take(coded.indices).flatten().to_numpy(), np.diff(upto)
+
+
+def _folds(file: str) -> bool:
+    """Whether a tokenizer file ignores case and never joins marks to the letters or digits before them."""
+    form = json.loads(file)
+    steps, cuts = (form["normalizer"] or {}).get("normalizers", []), (form["pre_tokenizer"] or {}).get("pretokenizers", [])
+    patterns = [s.get("pattern") for s in (*steps[1:2], *cuts[:1])]
+    return [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and patterns == [{"Regex": r"\s+"}, {"Regex": _SPLIT}]
 
 
 @lru_cache(maxsize=1)
 def _tokenizer(file: str) -> WordTokenizer:
-    return WordTokenizer(Tokenizer.from_str(file))
+    return WordTokenizer(Tokenizer.from_str(file), _folds(file))
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:

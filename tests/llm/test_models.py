@@ -114,6 +114,21 @@ def test_words_are_encoded_once_over_all_texts():
     assert len(sent) == len(set(sent))
 
 
+def test_case_and_marks_need_no_new_encoding():
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        file = f.read()
+    library = tokenizers.Tokenizer.from_str(file)
+    library.encode_special_tokens = True
+    known = token_files._tokenizer.__wrapped__(file)
+    texts = ["Maple, maple. (MAPLE) maple!", "don't dogs'. 'tis x's' A.'s", "H\u0331. \u1e96. a\u2026. \u4e2d. x\x01. \u0130. ''' 's.", "\u00c9t\u00e9, <|endoftext|>. a\u0301.", ""]
+    for part in (pa.array(["other", *texts])[1:], pa.array(texts)):
+        ids, sizes = known.encode(part)
+        want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert (ids.tolist(), sizes.tolist()) == (sum(want, []), [len(w) for w in want])
+    assert [w for w in known.words.to_pylist() if "maple" in w.lower()] == ["maple", "(maple"]
+
+
 def test_written_tokens_equal_library(spark, docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
