@@ -1,13 +1,14 @@
 """How the tokens of two tokenizers lie over each other in a corpus, and how often each pair does.
 
 1. Texts are cut before single spaces between other characters, where both tokenizers always
-   begin a token. Each distinct part is aligned once by the byte offsets of its tokens.
+   begin a token. Each distinct part is aligned once by the byte offsets of its tokens, and for
+   some texts at a time it is written which parts they have and which ids those link.
 2. The distinct pairs of ids that overlap get a minimal perfect hash: every pair a number below
    the number of pairs. It is stored with the pairs, so that foreign ones are told apart.
 3. Counts are dense vectors indexed by these numbers, one for each group of files, added up in
    a tree.
-4. A second pass aligns the texts again and looks the counts up. Tables of more than ``SLICE``
-   pairs are used slice by slice, so executors never hold more.
+4. A second pass looks the counts of the written links up. Tables of more than ``SLICE`` pairs
+   are used slice by slice, so executors never hold more.
 """
 
 from __future__ import annotations
@@ -32,12 +33,13 @@ from sitegrid.llm.text import whole_text
 
 SLICE = 8_000_000  # pairs whose counts executors hold at once, at 20 bytes each
 CHUNK = 65_536  # counts in a row of a dense vector
-TOGETHER = 1000  # texts aligned at once
+TOGETHER = 500  # texts aligned at once
 _KEPT_PARTS = 300_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE = re.compile(r" (?:(?=\s)|(?<=\s ))")  # a space beside other white space
-_TOTALS = ("n_a", "n_b", "n_groups", "n_links")
-_DOC = "doc_id {id}, text binary, " + ", ".join(f"{c} bigint" for c in _TOTALS) + ", n_best bigint, count_sum bigint, groups string"
+_COLUMNS = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+_ARRAYS = ("parts", "cuts", "sizes", "links")
+_STORED = "docs array<struct<doc_id {id}, " + ", ".join(f"{c} bigint" for c in _COLUMNS[1:-1]) + ", groups_sha256 string>>, " + ", ".join(f"{c} binary" for c in _ARRAYS)
 
 
 def load_tokenizers(spark: SparkSession, byte_level: str, pieces: str) -> Broadcast:
@@ -113,7 +115,8 @@ class Aligner:
                 self._learn(good)
             return
         lines = [" " + " ".join(plain[i : i + 500]) for i in range(0, len(plain), 500)] + [f" {p}" for p in new[len(plain) :]]
-        a = np.fromiter(chain.from_iterable(e.ids for e in self.a.encode_batch_fast(lines, add_special_tokens=False)), np.int64)
+        # Line by line, as the library's own record of a token takes far more room than its id.
+        a = np.concatenate([np.array(self.a.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.int64) for line in lines])
         self._align(a, b, np.cumsum([len(p.encode()) + 1 for p in new]))
         self.known.update(zip(new, range(len(self.groups) - len(new), len(self.groups)), strict=True))
 
@@ -151,32 +154,62 @@ def _texts(batches: Iterable[pa.RecordBatch], aligner: Aligner) -> Iterator[tupl
             yield part, *aligner.parts([t.decode() for t in part.column("text").to_pylist()])
 
 
-def _folded(pairs: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair once, with the sum of its times."""
-    distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, place, np.concatenate(times))
-    return distinct, total
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers with their count, small ones in little room."""
+    planes = np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _counted(tokenizers: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The overlapping pairs of ids in some files and how often they occur; a pair may have several rows."""
+def _unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd"), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def _stored(docs: pa.StructArray, arrays: list[bytes | None]) -> pa.RecordBatch:
+    """One row for some texts."""
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(docs)], docs), *(pa.array([x], pa.binary()) for x in arrays)], ["docs", *_ARRAYS])
+
+
+def _aligned(tokenizers: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Some texts a row: all about them but the counts, and what is needed to look these up.
+
+    ``parts`` are the places of the texts' parts among the row's distinct ones, ``cuts`` where
+    each text's begin; a distinct part has so many of the ``links`` as ``sizes`` says.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*tokenizers.value)
-        pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for _, which, _ in _texts(batches, aligner):
-            used = np.bincount(which, minlength=len(aligner.groups))
-            of_link = np.repeat(used, np.diff(aligner.ends))
-            pairs, times = _folded([pairs, aligner.links[of_link > 0]], [times, of_link[of_link > 0]])
-            if len(pairs) > 1_000_000:
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
-                pairs, times = pairs[:0], times[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
+        for batch, which, cuts in _texts(batches, aligner):
+            used, sizes = np.bincount(which, minlength=len(aligner.groups)) > 0, np.diff(aligner.ends)
+            totals = [pa.array(_per_text(x, which, cuts)) for x in (*aligner.totals, sizes)]
+            names, zeros = [*map(aligner.groups.__getitem__, which.tolist())], pa.array(np.zeros(batch.num_rows, np.int64))
+            groups = [sha256(";".join(names[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+            docs = pa.StructArray.from_arrays([batch.column("doc_id"), *totals, zeros, zeros, pa.array(groups, pa.string())], _COLUMNS)
+            arrays = np.cumsum(used)[which] - 1, cuts, sizes[used], aligner.links[np.repeat(used, sizes)]
+            yield _stored(docs, [*map(_packed, arrays)])
 
     return run
 
 
+def _per_text(of_part: np.ndarray, parts: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(0, np.cumsum(of_part[parts]))[cuts])
+
+
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The linked pairs of ids and how often they occur; a pair may have several rows."""
+    total = pa.table({"pair": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    for batch in batches:
+        for row in zip(*(batch.column(c) for c in ("parts", "sizes", "links")), strict=True):
+            parts, sizes, links = (_unpacked(x.as_py()) for x in row)
+            more = pa.table({"pair": links, "n": np.repeat(np.bincount(parts, minlength=len(sizes)), sizes)})
+            total = pa.concat_tables([total, more]).group_by("pair", use_threads=False).aggregate([("n", "sum")]).select(["pair", "n_sum"]).rename_columns(["pair", "n"])
+            if len(total) > 1_000_000:
+                yield from total.to_batches()
+                total = total[:0]
+    yield from total.to_batches()
+
+
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
     x = keys.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (seed + 1) % 2**64)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
@@ -253,30 +286,22 @@ def summed(pairs: DataFrame, table: Broadcast) -> np.ndarray:
     return out
 
 
-def _looked_up(tokenizers: Broadcast, table: Broadcast, last: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds what a slice of the counts says to each text; the other columns come with the last slice."""
+def _looked_up(table: Broadcast, last: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds what a slice of the counts says to each text; the links are kept for the next slice."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed, counts, best = table.value
-        aligner, looked, of_part = _aligner(*tokenizers.value), None, np.zeros((2, 0), np.int64)
-        for batch, which, cuts in _texts(batches, aligner):
-            if looked is not aligner.known:  # it has begun anew
-                looked, of_part = aligner.known, np.zeros((2, 0), np.int64)
-            have = of_part.shape[1]
-            place = hashed.number(aligner.links[aligner.ends[have] :])
-            values = [np.where(place >= 0, np.append(x, 0)[place], 0) for x in (best, counts)]
-            ends = aligner.ends[have:] - aligner.ends[have]
-            of_part = np.append(of_part, [np.diff(np.append(0, np.cumsum(x))[ends]) for x in values], 1)
-            per_text = lambda x: np.diff(np.append(0, np.cumsum(x[which]))[cuts])
-            sums = [per_text(x) + batch.column(k).to_numpy() for x, k in zip(of_part, ("n_best", "count_sum"), strict=True)]
-            if last:
-                first = [pa.array(per_text(x)) for x in (*aligner.totals, np.diff(aligner.ends))]
-                names = [*map(aligner.groups.__getitem__, which.tolist())]
-                groups = [sha256(";".join(names[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-                columns = [pa.nulls(batch.num_rows, pa.binary()), *first, *map(pa.array, sums), pa.array(groups, pa.string())]
-            else:
-                columns = [batch.column("text"), *(batch.column(k) for k in _TOTALS), *map(pa.array, sums), batch.column("groups")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "text", *_TOTALS, "n_best", "count_sum", "groups"])
+        for batch in batches:
+            for docs, *arrays in zip(*(batch.column(c) for c in ("docs", *_ARRAYS)), strict=True):
+                arrays = [x.as_py() for x in arrays]
+                parts, cuts, sizes, links = map(_unpacked, arrays)
+                place, ends = hashed.number(links), np.append(0, np.cumsum(sizes))
+                columns = docs.values.flatten()
+                for k, values in ((-3, best), (-2, counts)):
+                    found = np.where(place >= 0, np.append(values, 0)[place], 0)
+                    of_part = np.diff(np.append(0, np.cumsum(found))[ends])
+                    columns[k] = pa.array(columns[k].to_numpy() + _per_text(of_part, parts, cuts))
+                yield _stored(pa.StructArray.from_arrays(columns, _COLUMNS), [None] * len(arrays) if last else arrays)
 
     return run
 
@@ -297,14 +322,13 @@ def align(docs: DataFrame, tokenizers: Broadcast, id_col: str = "doc_id", text_c
     """
     spark = docs.sparkSession
     plain = docs.select(docs[id_col].alias("doc_id"), whole_text(docs[text_col]).cast("binary").alias("text"))
-    parts = written(plain.mapInArrow(_counted(tokenizers), "pair bigint, n bigint"))
+    form = _STORED.format(id=plain.schema["doc_id"].dataType.simpleString())
+    rows = written(plain.mapInArrow(_aligned(tokenizers), form))
+    parts = written(rows.select("parts", "sizes", "links").mapInArrow(_counted, "pair bigint, n bigint"))
     distinct = written(parts.select("pair").distinct())
     slices = max(1, -(-distinct.count() // most))
     # All pairs of a B id are in one slice, which then knows the highest count.
     slot = lambda of: F.pmod(F.xxhash64(of.bitwiseAND(0xFFFFFFFF)), F.lit(slices)).alias("slice")
-    zero = F.lit(0).cast("bigint")
-    form = _DOC.format(id=plain.schema["doc_id"].dataType.simpleString())
-    rows = plain.select("*", *(zero.alias(c) for c in _TOTALS), zero.alias("n_best"), zero.alias("count_sum"), F.lit("").alias("groups"))
     for i in range(slices):
         keys = distinct.where(slot(F.col("pair")) == i).toArrow()["pair"].to_numpy()
         hashed = PerfectHash(keys)
@@ -314,6 +338,6 @@ def align(docs: DataFrame, tokenizers: Broadcast, id_col: str = "doc_id", text_c
         highest = np.zeros(int(target.max(initial=0)) + 1, np.int64)
         np.maximum.at(highest, target, counts)
         table = spark.sparkContext.broadcast((hashed, counts, (counts == highest[target]).astype(np.int64)))
-        rows = rows.mapInArrow(_looked_up(tokenizers, table, i == slices - 1), form)
+        rows = rows.mapInArrow(_looked_up(table, i == slices - 1), form)
         rows = rows if i == slices - 1 else written(rows)
-    return rows.drop("text").withColumnRenamed("groups", "groups_sha256")
+    return rows.select(F.inline("docs"))

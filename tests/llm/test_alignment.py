@@ -5,6 +5,7 @@ import json
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -75,3 +76,19 @@ def test_perfect_hash():
     assert sorted(table.number(keys[::2]).tolist()) == list(range(len(keys[::2])))
     assert (table.number(keys[1::2]) == -1).all()
     assert (alignment.PerfectHash(keys[:0]).number(keys[:5]) == -1).all()
+
+
+def test_counts_are_looked_up_without_aligning_again(spark, monkeypatch):
+    seen, align = [], alignment.Aligner._align
+    monkeypatch.setattr(alignment.Aligner, "_align", lambda self, *tokens: (seen.append(1), align(self, *tokens)))
+    files = alignment.load_tokenizers(spark, jobs.tokenizer_file("byte_bpe_50k.json"), jobs.tokenizer_file("piece_bpe_32k.model"))
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, None], "text": [b"a maple, a maple", b""]})
+    stored = list(alignment._aligned(files)([texts]))
+    calls = len(seen)
+    pairs = pa.Table.from_batches(alignment._counted(stored))
+    table = alignment.PerfectHash(np.unique(pairs["pair"].to_numpy()))
+    ones = np.ones(len(pairs), np.int64)
+    (found,) = alignment._looked_up(type("Sent", (), {"value": (table, ones, ones)}), True)(stored)
+    docs = found.column("docs")[0].as_py()
+    assert [(d["doc_id"], d["n_links"] > 0, d["count_sum"] == d["n_links"]) for d in docs] == [(1, True, True), (None, False, True)]
+    assert sum(pairs["n"].to_pylist()) == docs[0]["n_links"] and len(seen) == calls == 1
