@@ -4,7 +4,7 @@ import os
 
 from helpers import assert_same_rows
 from sitegrid.plans.sheets import clean_sheets
-from sitegrid.sources.csv_files import sink_csv
+from sitegrid.sources.csv_files import read_records, sink_csv
 
 ALIASES = "field string, required boolean"
 FILES = "file_id bigint, original_filename string, uploaded_at timestamp_ntz, headers array<string>, keep_columns array<string>, rename_mapping array<struct<source_header:string,target_field:string>>"
@@ -53,3 +53,17 @@ def test_outputs_are_replaced_whole(spark, scratch):
     os.rename(os.path.join(scratch, "processed_c"), os.path.join(aside, "processed_c"))
     sink_csv(rows((1, "newer")), files, scratch)
     assert text("processed_c") == "stays" and text("processed_a:b #2") == "newer"
+
+
+def test_headers_are_found_without_sorting_records(spark, scratch):
+    sheets = os.path.join(scratch, "sheets")
+    write(sheets, "1.csv", '\na,b\n1,"x\n\ny"\n\n,\n2,z\n')
+    write(sheets, "2.csv", "b\n")
+    write(sheets, "3.csv", "c,a\n3,4\n")
+    records, heads = read_records(spark, sheets, max_columns=2)
+    name = lambda r: os.path.basename(r.file_path)
+    assert_same_rows([(name(r), *r.header) for r in heads.collect()], [("1.csv", "a", "b"), ("2.csv", "b", None), ("3.csv", "c", "a")])
+    got = [(name(r), r.record_no, *r.cells) for r in records.collect()]
+    assert_same_rows(got, [("1.csv", 1, "1", "x\n\ny"), ("1.csv", 2, None, None), ("1.csv", 3, "2", "z"), ("3.csv", 1, "3", "4")])
+    for rows in (records, heads):
+        assert "Sort" not in rows._jdf.queryExecution().executedPlan().toString()
