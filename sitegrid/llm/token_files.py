@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,20 @@ import pyarrow.compute as pc
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from sitegrid.llm import id_coder
 from sitegrid.llm.text import whole_text
 
-_TOGETHER = 2048  # blocks coded in step
+_WRITTEN_TOGETHER, _READ_TOGETHER = 1024, 2048  # blocks coded in step
 _KEPT_WORDS = 400_000
 _WORDS_A_CALL = 200
 _TEXT_TOGETHER = 8_000_000  # bytes
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _MARKS = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 _PLAIN = "^[!-~À-ÖØ-öø-ÿ]*$"  # only marks, digits and letters that have one form in Unicode
+_LETTERS = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_AS_BYTES = str.maketrans({c: pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in _LETTERS})
 _FILE = "shard int, block int, doc_ids array<bigint>, doc_sizes array<bigint>, n_ids int, crc32 bigint, data binary"
 _READ = "doc_id bigint, shard int, place bigint, n_tokens bigint, ids binary"
 
@@ -62,6 +65,19 @@ class WordTokenizer:
         return pc.if_else(pa.array(np.repeat(plain, 2)), pc.ascii_lower(parts), parts)
 
     def _encoded(self, words: pa.StringArray) -> pa.LargeListArray:
+        """The ids of each word. Where case is ignored, words of plain letters need no preparation and go to the model itself."""
+        if not self.folds:
+            return self._in_lines(words)
+        plain = pc.match_substring_regex(words, f"^[a-z{_LETTERS}]+$")
+        text = "\n".join(words.filter(plain).to_pylist()).translate(_AS_BYTES)
+        found = list(map(self.tokenizer.model.tokenize, text.split("\n") if text else []))
+        ends = np.cumsum([0, *map(len, found)])
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(found)), np.uint32, ends[-1])
+        both = pa.concat_arrays([pa.LargeListArray.from_arrays(ends, pa.array(ids)), self._in_lines(words.filter(pc.invert(plain)))])
+        first = plain.to_numpy(zero_copy_only=False)
+        return both.take(pa.array(np.where(first, np.cumsum(first) - 1, len(found) + np.cumsum(~first) - 1)))
+
+    def _in_lines(self, words: pa.StringArray) -> pa.LargeListArray:
         """The ids of each word, which the library gets in lines of many words."""
         cuts = np.append(np.arange(0, len(words), _WORDS_A_CALL), len(words))
         lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words), " ")
@@ -146,12 +162,12 @@ def _coded(tokenizer: Broadcast, end_id: int) -> Callable[[Iterable[pa.RecordBat
             sizes = sizes + 1
             docs += zip(batch.column("doc_id").to_pylist(), (total + np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), strict=True)
             total, count = total + len(held[-1]), count + len(held[-1])
-            while count >= _TOGETHER * size:
+            while count >= _WRITTEN_TOGETHER * size:
                 flat = np.concatenate(held)
-                cut = flat[: _TOGETHER * size]
-                upto = (first + _TOGETHER) * size
-                yield rows(shard, first, np.split(cut, _TOGETHER), [d for d in docs if d[1] < upto])
-                first, held, docs = first + _TOGETHER, [flat[len(cut) :]], [d for d in docs if d[1] >= upto]
+                cut = flat[: _WRITTEN_TOGETHER * size]
+                upto = (first + _WRITTEN_TOGETHER) * size
+                yield rows(shard, first, np.split(cut, _WRITTEN_TOGETHER), [d for d in docs if d[1] < upto])
+                first, held, docs = first + _WRITTEN_TOGETHER, [flat[len(cut) :]], [d for d in docs if d[1] >= upto]
                 count -= len(cut)
         if count:
             flat = np.concatenate(held)
@@ -203,9 +219,9 @@ def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[dict] = []
     for batch in batches:
         held += batch.to_pylist()
-        while len(held) >= _TOGETHER:
-            yield from flush(held[:_TOGETHER])
-            held = held[_TOGETHER:]
+        while len(held) >= _READ_TOGETHER:
+            yield from flush(held[:_READ_TOGETHER])
+            held = held[_READ_TOGETHER:]
     if held:
         yield from flush(held)
 

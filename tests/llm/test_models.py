@@ -1,6 +1,7 @@
 """Learned operators: held-out accuracy, penalties that work, codes that round-trip."""
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -94,6 +95,15 @@ def test_coder_mixes_frequencies_into_every_id():
     assert len(id_coder.encode([ids])[0]) < 4_000
 
 
+def test_coding_needs_little_memory():
+    blocks = list(np.random.default_rng(3).integers(0, 40_000, (256, 4096)))
+    tracemalloc.start()
+    id_coder.encode(blocks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * 4 * 256 * 4096  # five numbers of 32 bits an id
+
+
 def test_words_are_encoded_once_over_all_texts():
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
